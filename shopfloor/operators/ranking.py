@@ -35,6 +35,7 @@ def fill_dates(dates: DataFrame, per_date: DataFrame, defaults: dict[str, Column
     number of report dates, not by the data.
     """
     joined = dates.join(per_date, AS_OF, "left")
-    for name, value in defaults.items():
-        joined = joined.withColumn(name, F.coalesce(F.col(name), value))
-    return joined
+    if not defaults:
+        return joined
+    return joined.select(*[F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults
+                           else F.col(c) for c in joined.columns])

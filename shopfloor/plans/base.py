@@ -10,7 +10,7 @@ row is tagged with every report date whose 90-day look-back contains it
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,7 @@ class ReportBase:
     window_takings: DataFrame
     history_lines: DataFrame | None = None
     history_takings: DataFrame | None = None
+    _dates: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
     def lines(self) -> DataFrame:
@@ -70,9 +71,11 @@ class ReportBase:
 
     def dates(self) -> DataFrame:
         """One row per report date."""
-        spark = self.window_lines.sparkSession
-        return spark.range(1).select(
-            F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias(AS_OF))
+        if self._dates is None:
+            spark = self.window_lines.sparkSession
+            object.__setattr__(self, "_dates", spark.range(1).select(
+                F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias(AS_OF)))
+        return self._dates
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Give an all-history result (which no report date changes) every report date."""
@@ -82,12 +85,18 @@ class ReportBase:
 
     @classmethod
     def from_rollups(cls, lines: DataFrame, takings: DataFrame, first: dt.date,
-                     last: dt.date | None = None, lookback: int = LOOKBACK_DAYS) -> "ReportBase":
-        """Build from all-history rollups (lines already carry product attributes)."""
+                     last: dt.date | None = None, lookback: int = LOOKBACK_DAYS,
+                     window_lines: DataFrame | None = None) -> "ReportBase":
+        """Build from all-history rollups (lines already carry product attributes).
+
+        ``window_lines`` may supply the tagged windowed lines precomputed
+        (see ``windowed_lines``); otherwise they are derived from ``lines``.
+        """
         first = as_date(first)
         last = as_date(last) if last is not None else first
-        return cls(first=first, last=last,
-                   window_lines=tag_report_dates(lines, first, last, lookback),
+        if window_lines is None:
+            window_lines = tag_report_dates(lines, first, last, lookback)
+        return cls(first=first, last=last, window_lines=window_lines,
                    window_takings=tag_report_dates(takings, first, last, lookback),
                    history_lines=lines, history_takings=takings)
 
@@ -114,3 +123,17 @@ class ReportBase:
         return cls(first=first, last=last,
                    window_lines=tag_report_dates(lines, first, last, lookback),
                    window_takings=tag_report_dates(takings, first, last, lookback))
+
+
+def windowed_lines(lines: DataFrame, first: dt.date, last: dt.date,
+                   lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """Lines tagged with report dates and summed over the hour of day.
+
+    Windowed questions never look at the hour, so this is the smallest
+    input that answers all of them.
+    """
+    keys = [AS_OF, "has_receipt", "known_product", "sale_date", "product_id",
+            "name_en", "category", "unit", "current_stock"]
+    return tag_report_dates(lines, first, last, lookback).groupBy(*keys).agg(
+        F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("line_count").alias("line_count"))

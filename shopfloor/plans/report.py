@@ -14,21 +14,27 @@ import datetime as dt
 import functools
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.periods import AS_OF
 from shopfloor.operators.facts import line_facts, takings_facts, with_products
-from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date
+from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date, windowed_lines
 from shopfloor.plans.catalog import QUESTIONS, Question
 from shopfloor.sources.tables import RetailTables
 
 ANSWER_COLUMNS = ["as_of", "position", "question_key", "question", "answer"]
 SNAPSHOT_TTL_SECONDS = 1800
+# Questions computed side by side when a report is stored.
+PARALLEL_QUESTIONS = 8
 
 
-def _answer_rows(base: ReportBase, position: int, q: Question) -> DataFrame:
+def answer_part(base: ReportBase, position: int, q: Question) -> DataFrame:
+    """One question's answer rows: one per report date, 'None' where it has no answer."""
     result = q.compute(base)
     if q.order:
         items = result.groupBy(AS_OF).agg(F.sort_array(F.collect_list(F.struct(
@@ -37,20 +43,60 @@ def _answer_rows(base: ReportBase, position: int, q: Question) -> DataFrame:
             F.transform("_items", lambda x: x["_text"]), ", ").alias("answer"))
     else:
         answers = result.select(AS_OF, q.answer().alias("answer"))
-    return answers.select(AS_OF, F.lit(position).alias("position"), "answer")
+    return base.dates().join(answers, AS_OF, "left").select(
+        AS_OF, F.lit(position).alias("position"), F.lit(q.key).alias("question_key"),
+        F.lit(q.question).alias("question"),
+        F.coalesce(F.col("answer"), F.lit("None")).alias("answer"))
+
+
+def answer_parts(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS,
+                 extra: Callable[[DataFrame], DataFrame] | None = None
+                 ) -> list[Callable[[], DataFrame]]:
+    """Builders of each question's answer rows, in report order."""
+    def builder(i: int, q: Question) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
+            part = answer_part(base, i, q)
+            return extra(part) if extra else part
+        return build
+    return [builder(i, q) for i, q in enumerate(questions, 1)]
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union many DataFrames as a balanced tree, which keeps plan analysis cheap."""
+    while len(frames) > 1:
+        frames = [functools.reduce(DataFrame.unionByName, frames[i:i + 2])
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
 
 
 def report_answers(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS) -> DataFrame:
     """One row per report date and question: position, key, sentence and answer text."""
-    parts = [_answer_rows(base, i, q) for i, q in enumerate(questions, 1)]
-    answers = functools.reduce(DataFrame.unionByName, parts)
-    grid = base.dates().withColumn("_q", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(q.key).alias("question_key"),
-                 F.lit(q.question).alias("question"))
-        for i, q in enumerate(questions, 1)]))).select(AS_OF, "_q.*")
-    return grid.join(answers, [AS_OF, "position"], "left").select(
-        AS_OF, "position", "question_key", "question",
-        F.coalesce(F.col("answer"), F.lit("None")).alias("answer"))
+    return union_all([build() for build in answer_parts(base, questions)])
+
+
+def write_answers(parts: list[Callable[[], DataFrame]], path: str, staging: str,
+                  partition_by: list[str] | None = None,
+                  parallelism: int = PARALLEL_QUESTIONS) -> None:
+    """Build and write answer parts to ``path`` as one table.
+
+    Each part is built and run as a small job of its own; they run side by
+    side from a thread pool and land in their own staging folders, so that
+    concurrent writers never share an output folder. One last job gathers
+    them. Any failing part raises before ``path`` is written.
+    """
+    def stage(item: tuple[int, Callable[[], DataFrame]]) -> SparkSession:
+        i, build = item
+        part = build()
+        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, f"part={i}"))
+        return part.sparkSession
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        spark = list(pool.map(stage, enumerate(parts, 1)))[0]
+    gathered = spark.read.parquet(staging).drop("part")
+    writer = gathered.repartition(1).write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def report_document(answers: DataFrame, wrapper: str = "{report}") -> DataFrame:
@@ -64,31 +110,40 @@ def report_document(answers: DataFrame, wrapper: str = "{report}") -> DataFrame:
 
 def persist_base(tables: RetailTables, work: str, first: dt.date, last: dt.date | None = None,
                  lookback: int = LOOKBACK_DAYS) -> ReportBase:
-    """Write the all-history rollups under ``work`` and build a base that reads them back."""
+    """Write the rollups under ``work`` and build a base that reads them back.
+
+    Three small tables are written: all-history lines by (date, hour,
+    product), takings by (date, hour), and the windowed lines of the report
+    dates without the hour. Reading them back cuts the lineage, so a lost
+    executor costs a re-read, not a rescan of the facts.
+    """
     spark = tables.products.sparkSession
+    last = last or first
     lines = with_products(line_facts(tables.sale_items, tables.receipts), tables.products)
     lines.write.mode("overwrite").parquet(os.path.join(work, "lines"))
     takings_facts(tables.receipts).write.mode("overwrite").parquet(os.path.join(work, "takings"))
+    stored = spark.read.parquet(os.path.join(work, "lines"))
+    windowed_lines(stored, first, last, lookback).write.mode("overwrite") \
+        .parquet(os.path.join(work, "windowed"))
     return ReportBase.from_rollups(
-        spark.read.parquet(os.path.join(work, "lines")),
-        spark.read.parquet(os.path.join(work, "takings")), first, last, lookback)
+        stored, spark.read.parquet(os.path.join(work, "takings")), first, last, lookback,
+        window_lines=spark.read.parquet(os.path.join(work, "windowed")))
 
 
 def _commits_path(location: str) -> str:
     return os.path.join(location, "commits")
 
 
-def store_report(answers: DataFrame, location: str, computed_at: dt.datetime) -> DataFrame:
+def store_report(spark: SparkSession, parts: list[Callable[[], DataFrame]],
+                 location: str) -> DataFrame:
     """Write the answers as a new run, then record the run as committed.
 
     Commits are appended, never rewritten: the current report for a date is
     its latest committed run, so an interrupted run changes nothing.
     """
-    spark = answers.sparkSession
     run_id = uuid.uuid4().hex
     run_path = os.path.join(location, "runs", run_id)
-    answers.withColumn("computed_at", F.lit(computed_at).cast("timestamp_ntz")) \
-        .write.mode("error").parquet(run_path)
+    write_answers(parts, run_path, os.path.join(location, "staging", run_id))
     stored = spark.read.parquet(run_path)
     commits = stored.select(AS_OF, "computed_at").distinct() \
         .withColumn("run_id", F.lit(run_id))
@@ -118,7 +173,9 @@ def build_report(tables: RetailTables, location: str, report_date: dt.date | str
     computed_at = computed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = os.path.join(location, "work", uuid.uuid4().hex)
     base = persist_base(tables, work, report_date)
-    return store_report(report_answers(base, questions), location, computed_at)
+    stamp = F.lit(computed_at).cast("timestamp_ntz")
+    parts = answer_parts(base, questions, lambda part: part.withColumn("computed_at", stamp))
+    return store_report(tables.products.sparkSession, parts, location)
 
 
 def refresh_snapshot(tables: RetailTables, location: str, report_date: dt.date | str,
@@ -150,7 +207,9 @@ def backfill_reports(tables: RetailTables, location: str, first: dt.date | str,
     first, last = as_date(first), as_date(last)
     work = os.path.join(location, "work", uuid.uuid4().hex)
     base = persist_base(tables, work, first, last)
-    path = os.path.join(location, "history", uuid.uuid4().hex)
-    report_answers(base).write.partitionBy(AS_OF).parquet(path)
+    run_id = uuid.uuid4().hex
+    path = os.path.join(location, "history", run_id)
+    write_answers(answer_parts(base), path, os.path.join(location, "staging", run_id),
+                  partition_by=[AS_OF])
     spark = tables.products.sparkSession
     return spark.read.parquet(path)
