@@ -114,7 +114,7 @@ def load_sales_history(spark: SparkSession, location: str,
     raw = read_retail_tables(spark, location)
     target = _out(spark, output, "sales")
     receipts, items, quarantine = maintenance.load_sales_history(
-        raw.receipts, raw.sale_items, raw.products)
+        raw.receipts, raw.sale_items, raw.products, staging=os.path.join(target, "_checked"))
     write_table(quarantine, target, "quarantine")
     write_retail_tables(RetailTables(raw.products, receipts, items), target)
     return read_table(spark, target, "receipts").select(
@@ -209,7 +209,8 @@ def invoice_order_requests(spark: SparkSession, location: str,
                            output: str | None = None) -> DataFrame:
     """Write validation, invoice lines, invoice summaries and outbox; return summaries."""
     target = _out(spark, output, "invoices")
-    for name, df in orders.invoice_requests(_requests(spark, location)).items():
+    stage = os.path.join(target, "_stamped")
+    for name, df in orders.invoice_requests(_requests(spark, location), staging=stage).items():
         df.write.mode("overwrite").parquet(os.path.join(target, name))
     return spark.read.parquet(os.path.join(target, "invoices"))
 

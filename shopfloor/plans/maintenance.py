@@ -53,14 +53,16 @@ def price_sale_lines(sale_items: DataFrame, products: DataFrame) -> DataFrame:
         F.col("price").cast("decimal(10,2)").alias("sold_price"))
 
 
-def load_sales_history(receipts: DataFrame, sale_items: DataFrame,
-                       products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_sales_history(receipts: DataFrame, sale_items: DataFrame, products: DataFrame,
+                       staging: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keyed tables from raw headers and lines: (receipts, sale_items, quarantine).
 
     Each item_id is loaded once. A line whose non-NULL sale_id or product_id
     matches no receipt or product is quarantined with the reason; NULL
     foreign keys are allowed. Receipt totals are rolled up from the loaded
-    lines, replacing the stored ones.
+    lines, replacing the stored ones. With ``staging`` the checked lines are
+    written there once and read back, so storing all three results reads the
+    raw lines a single time.
     """
     items = sale_items.dropDuplicates(["item_id"])
     sale_keys = receipts.select(F.col("sale_id").alias("_sale_key")).distinct()
@@ -75,6 +77,9 @@ def load_sales_history(receipts: DataFrame, sale_items: DataFrame,
         .when(F.col("product_id").isNotNull() & F.col("_product_key").isNull(),
               "product_fk_missing")
     checked = checked.withColumn("reject_reason", reason)
+    if staging:
+        checked.write.mode("overwrite").parquet(staging)
+        checked = checked.sparkSession.read.parquet(staging)
     loaded = conform(checked.where(F.col("reject_reason").isNull()), "sale_items")
     quarantine = checked.where(F.col("reject_reason").isNotNull()) \
         .select(*SCHEMAS["sale_items"].fieldNames(), "reject_reason")

@@ -146,9 +146,14 @@ def read_retail_tables(spark: SparkSession, location: str) -> RetailTables:
 
 
 def write_retail_tables(tables: RetailTables, location: str, mode: str = "overwrite") -> None:
-    """Write the three tables; receipts are partitioned by month of sale."""
+    """Write the three tables; receipts are partitioned by month of sale.
+
+    Receipts are range-partitioned and sorted by time before the write, so
+    each task writes few months, each month few files, and Parquet row-group
+    statistics let time-bounded reads skip most of a month.
+    """
     write_table(tables.products, location, "products", mode)
-    months = tables.receipts.withColumn(
-        "sale_month", F.date_format("sale_time", "yyyy-MM"))
+    months = tables.receipts.repartitionByRange("sale_time").sortWithinPartitions("sale_time") \
+        .withColumn("sale_month", F.date_format("sale_time", "yyyy-MM"))
     write_table(months, location, "receipts", mode, partition_by=["sale_month"])
     write_table(tables.sale_items, location, "sale_items", mode)
