@@ -127,13 +127,20 @@ class ReportBase:
 
 def windowed_lines(lines: DataFrame, first: dt.date, last: dt.date,
                    lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Lines tagged with report dates and summed over the hour of day.
+    """Lines summed over the hour of day, then tagged with report dates.
 
     Windowed questions never look at the hour, so this is the smallest
-    input that answers all of them.
+    input that answers all of them. Summing to days before tagging keeps the
+    fan-out (one copy per report date whose look-back holds the day) on the
+    smallest rows.
     """
-    keys = [AS_OF, "has_receipt", "known_product", "sale_date", "product_id",
+    keys = ["has_receipt", "known_product", "sale_date", "product_id",
             "name_en", "category", "unit", "current_stock"]
-    return tag_report_dates(lines, first, last, lookback).groupBy(*keys).agg(
-        F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("line_count").alias("line_count"))
+    daily = lines.where(F.col("sale_date").isNotNull()
+                        & (F.col("sale_date") >= F.lit(first - dt.timedelta(days=lookback)))
+                        & (F.col("sale_date") <= F.lit(last))) \
+        .groupBy(*keys).agg(
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+            F.sum("line_count").alias("line_count"))
+    return tag_report_dates(daily, first, last, lookback)
