@@ -26,3 +26,14 @@ def with_serial_ids(df: DataFrame, order: list[str], id_col: str,
     return ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
         .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos") - 1).cast("bigint")) \
         .drop("_part", "_pos", "_offset")
+
+
+def assign_serial_ids(new: DataFrame, existing: DataFrame, key: str,
+                      order: list[str]) -> DataFrame:
+    """Give ``new`` rows keys after the largest ``key`` of ``existing``, in ``order``.
+
+    Child rows can then refer to the new keys. The current maximum is one
+    scalar read from ``existing``.
+    """
+    top = existing.agg(F.max(key)).first()[0]
+    return with_serial_ids(new, order, key, start=int(top or 0) + 1)

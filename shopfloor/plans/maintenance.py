@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.facts import line_facts
-from shopfloor.operators.keys import with_serial_ids
+from shopfloor.operators.keys import assign_serial_ids
 from shopfloor.sources.tables import SCHEMAS, RetailTables, conform
 
 TOTAL = "decimal(18,2)"
@@ -192,12 +192,6 @@ def assemble_pos_orders(receipts: DataFrame, sale_items: DataFrame) -> DataFrame
         F.lit("paid").alias("state"))
 
 
-def _max_id(df: DataFrame, col: str) -> int:
-    """The largest id of a dimension, 0 when empty (one scalar to the driver)."""
-    value = df.agg(F.max(col)).first()[0]
-    return int(value or 0)
-
-
 def sync_pos_catalog(feed: DataFrame, categories: DataFrame,
                      products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Create POS categories and products named by the feed but missing; never update.
@@ -209,7 +203,7 @@ def sync_pos_catalog(feed: DataFrame, categories: DataFrame,
     first_cat = feed.where(F.col("cat").isNotNull()).groupBy(F.col("cat").alias("name")) \
         .agg(F.min("position").alias("position"))
     new_cats = first_cat.join(categories.select("name"), "name", "left_anti")
-    new_cats = with_serial_ids(new_cats, ["position"], "id", start=_max_id(categories, "id") + 1)
+    new_cats = assign_serial_ids(new_cats, categories, "id", ["position"])
     all_cats = categories.unionByName(new_cats.select("id", "name"))
     cat_ids = all_cats.groupBy(F.col("name").alias("cat")).agg(F.min("id").alias("pos_categ_id"))
 
@@ -218,8 +212,7 @@ def sync_pos_catalog(feed: DataFrame, categories: DataFrame,
         .select("name", "r.*")
     new_products = first_row.join(products.select("name"), "name", "left_anti") \
         .join(cat_ids, "cat", "left")
-    new_products = with_serial_ids(new_products, ["position"], "id",
-                                   start=_max_id(products, "id") + 1)
+    new_products = assign_serial_ids(new_products, products, "id", ["position"])
     created = new_products.select(
         "id", "name", F.col("local").alias("default_code"), "pos_categ_id",
         F.col("price").alias("list_price"), F.lit(True).alias("available_in_pos"))

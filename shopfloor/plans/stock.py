@@ -23,13 +23,23 @@ NO_RECENT = "No (No recent sales)"
 CRITICAL = "Yes (Critical)"
 
 
-def product_pace(base: ReportBase, selector: Column | None, days: int = 30) -> DataFrame:
-    """Per report date and product id with a line in current(days): units and lines."""
+def product_pace(base: ReportBase, selector: Column | None, days: int = 30,
+                 products: DataFrame | None = None) -> DataFrame:
+    """Per report date and product id with a line in current(days): units and lines.
+
+    Given ``products``, every matching product gets a row, with 0 units and
+    lines when it did not sell.
+    """
     rows = base.window_lines.where(joined() & matches(selector) & current(days))
     # name and stock depend on product_id alone, so grouping by them adds no groups
-    return rows.groupBy(AS_OF, "product_id", "name_en", "current_stock").agg(
-        F.sum("units").alias("units_30d"),
-        F.sum("line_count").alias("line_count"))
+    keys = [AS_OF, "product_id", "name_en", "current_stock"]
+    pace = rows.groupBy(*keys).agg(F.sum("units").alias("units_30d"),
+                                   F.sum("line_count").alias("line_count"))
+    if products is None:
+        return pace
+    dims = base.replicate(products.where(matches(selector)).select(*keys[1:]))
+    return dims.join(pace.drop("name_en", "current_stock"), [AS_OF, "product_id"], "left") \
+        .fillna(0, ["units_30d", "line_count"])
 
 
 def cover_below(stock: Column, units: Column, days: int, threshold: int) -> Column:
@@ -51,16 +61,25 @@ def restock_alert(units: Column, stock: Column, threshold: int = 3) -> Column:
         .otherwise("No")
 
 
-def eggs_restock_alert(base: ReportBase, threshold: int = 3) -> DataFrame:
-    pace = product_pace(base, name_has("eggs"))
+def eggs_restock_alert(base: ReportBase, threshold: int = 3,
+                       products: DataFrame | None = None) -> DataFrame:
+    """Per egg product sold in current(30): is stock below ``threshold`` days of sales?
+
+    Given ``products``, egg products that did not sell are listed too, as
+    'No (No recent sales)'.
+    """
+    pace = product_pace(base, name_has("eggs"), products=products)
     return pace.select(AS_OF, "product_id", "name_en", "units_30d", "current_stock",
                        restock_alert(F.col("units_30d"), F.col("current_stock"),
                                      threshold).alias("alert"))
 
 
-def bread_reorder_flag(base: ReportBase) -> DataFrame:
-    """Stock below one and a half days of sales: stock < 1.5 × units / 30, i.e. stock × 60 < 3 × units."""
-    pace = product_pace(base, name_has("bread"))
+def bread_reorder_flag(base: ReportBase, products: DataFrame | None = None) -> DataFrame:
+    """Stock below one and a half days of sales: stock < 1.5 × units / 30, i.e. stock × 60 < 3 × units.
+
+    Given ``products``, bread products that did not sell are listed too.
+    """
+    pace = product_pace(base, name_has("bread"), products=products)
     stock, units = F.col("current_stock").cast("bigint"), F.col("units_30d")
     return pace.select(AS_OF, "product_id", "units_30d", "current_stock",
                        F.coalesce(stock * 60 < units * 3, F.lit(False)).alias("reorder"))

@@ -94,6 +94,36 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Column defaults applied when a column is omitted from incoming rows: stock
+# starts at 0, a receipt total at 0.00 and a sale time at the load time.
+COLUMN_DEFAULTS = {
+    "products": {"current_stock": 0},
+    "receipts": {"total_amount": "0.00", "sale_time": "now"},
+}
+
+
+def with_defaults(df: DataFrame, name: str, now=None) -> DataFrame:
+    """Fill columns of table ``name`` that ``df`` omits, then conform to the schema.
+
+    Only absent columns get their default; an explicit NULL stays NULL.
+    Declared columns without a default are added as NULL. ``now`` is the
+    time given to an omitted sale time.
+    """
+    present = set(df.columns)
+    for field in SCHEMAS[name].fields:
+        if field.name in present:
+            continue
+        default = COLUMN_DEFAULTS.get(name, {}).get(field.name)
+        if default == "now":
+            value = F.lit(now).cast(field.dataType) if now is not None else F.localtimestamp()
+        elif default is not None:
+            value = F.lit(default)
+        else:
+            value = F.lit(None)
+        df = df.withColumn(field.name, value.cast(field.dataType))
+    return conform(df, name)
+
+
 def table_path(location: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables."""
     return f"{location.rstrip('/')}/{name}.parquet"
