@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.plans import adhoc, insights, maintenance, orders, report, stock
+from shopfloor.plans import adhoc, insights, maintenance, orders, report, stock, summaries
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date
 from shopfloor.session import scratch_location
 from shopfloor.sources.tables import (
@@ -45,6 +45,21 @@ def stock_cover_by_product(spark: SparkSession, location: str,
     return stock.stock_cover_by_product(base, tables.products).drop("as_of")
 
 
+def restock_list(spark: SparkSession, location: str,
+                 report_date: dt.date | str = DEFAULT_REPORT_DATE, threshold: int = 3) -> DataFrame:
+    """Products whose stock covers fewer than ``threshold`` days, most urgent first."""
+    tables = read_retail_tables(spark, location)
+    base = ReportBase.from_tables(tables, as_date(report_date), lookback=30, history=False)
+    return stock.restock_list(base, threshold).drop("as_of").orderBy("rank")
+
+
+def category_revenue_share(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue and percent of all-history revenue per product category."""
+    tables = read_retail_tables(spark, location)
+    base = ReportBase.from_tables(tables, DEFAULT_REPORT_DATE, lookback=0)
+    return summaries.category_revenue_share(base).drop("as_of")
+
+
 # Report ---------------------------------------------------------------------
 
 def build_daily_report(spark: SparkSession, location: str,

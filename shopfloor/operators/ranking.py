@@ -7,11 +7,16 @@ task and date cross the network however many candidates there are.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.periods import AS_OF
 
+if TYPE_CHECKING:
+    from shopfloor.plans.base import ReportBase
+
 
 def top_k(df: DataFrame, order: list[Column], k: int = 1,
           rank_col: str | None = None, by: str = AS_OF) -> DataFrame:
@@ -39,3 +44,19 @@ def fill_dates(dates: DataFrame, per_date: DataFrame, defaults: dict[str, Column
         return joined
     return joined.select(*[F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults
                            else F.col(c) for c in joined.columns])
+
+
+def per_date(base: "ReportBase", rows: DataFrame, aggs: list[Column],
+             defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Aggregate ``rows`` once per report date, with ``defaults`` for empty dates.
+
+    For a single report date this is a global aggregate, which always yields
+    exactly one row, so no join with the report dates is needed.
+    """
+    defaults = defaults or {}
+    if base.first == base.last:
+        out = rows.agg(*aggs)
+        return out.select(F.lit(base.first).alias(AS_OF), *[
+            F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults else F.col(c)
+            for c in out.columns])
+    return fill_dates(base.dates(), rows.groupBy(AS_OF).agg(*aggs), defaults)

@@ -9,7 +9,7 @@ from shopfloor.functions.numbers import hour_label, hour_range_label
 from shopfloor.functions.periods import (
     AS_OF, current, is_midweek, is_weekend, month_to_date, previous, previous_month)
 from shopfloor.functions.selectors import category_is, matches, name_has
-from shopfloor.operators.ranking import fill_dates, top_k
+from shopfloor.operators.ranking import per_date, top_k
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
 from shopfloor.plans.sales import rank_products
@@ -28,32 +28,26 @@ def compare_day_types(base: ReportBase, selector: Column | None, side: Column,
     """
     a_avg, b_avg = f"{names[0]}_avg", f"{names[1]}_avg"
     cond = joined() & matches(selector) & F.col("sale_date").isNotNull()
+    aggs = [F.sum(F.when(side, F.col("units"))).alias("a_units"),
+            F.count(F.when(side, 1)).alias("a_dates"),
+            F.sum(F.when(~side, F.col("units"))).alias("b_units"),
+            F.count(F.when(~side, 1)).alias("b_dates")]
     if days is not None:
         per_day = base.window_lines.where(cond & current(days)) \
             .groupBy(AS_OF, "sale_date").agg(F.sum("units").alias("units"))
-        keys = [AS_OF]
+        sides = per_date(base, per_day, aggs, {"a_dates": F.lit(0), "b_dates": F.lit(0)})
     else:
         per_day = base.lines.where(cond).groupBy("sale_date").agg(F.sum("units").alias("units"))
-        keys = []
-    on_side = side
-    sides = per_day.groupBy(*keys).agg(
-        F.sum(F.when(on_side, F.col("units"))).alias("a_units"),
-        F.count(F.when(on_side, 1)).alias("a_dates"),
-        F.sum(F.when(~on_side, F.col("units"))).alias("b_units"),
-        F.count(F.when(~on_side, 1)).alias("b_dates"))
+        sides = base.replicate(per_day.agg(*aggs))
     a_units, a_dates = F.col("a_units"), F.col("a_dates")
     b_units, b_dates = F.col("b_units"), F.col("b_dates")
     lhs, rhs = a_units * b_dates, b_units * a_dates
     verdict = (lhs > rhs) if higher else (lhs < rhs)
-    result = sides.select(
-        *keys,
+    return sides.select(
+        AS_OF,
         F.when(a_dates > 0, a_units / a_dates).cast("double").alias(a_avg),
         F.when(b_dates > 0, b_units / b_dates).cast("double").alias(b_avg),
         F.coalesce((a_dates > 0) & (b_dates > 0) & verdict, F.lit(False)).alias("verdict"))
-    if days is None:
-        result = base.replicate(result)
-    result = fill_dates(base.dates(), result, {"verdict": F.lit(False)})
-    return result
 
 
 def morning_best_seller(base: ReportBase) -> DataFrame:
@@ -96,12 +90,11 @@ def compare_months(base: ReportBase, selector: Column | None, missing_zero: bool
     otherwise it is NULL and the verdict is false.
     """
     rows = base.window_lines.where(joined() & matches(selector))
-    per_date = rows.groupBy(AS_OF).agg(
-        F.sum(F.when(month_to_date(), F.col("units"))).alias("cur_units"),
-        F.sum(F.when(previous_month(), F.col("units"))).alias("prev_units"))
     defaults = {"cur_units": F.lit(0).cast("bigint"),
                 "prev_units": F.lit(0).cast("bigint")} if missing_zero else {}
-    result = fill_dates(base.dates(), per_date, defaults)
+    result = per_date(base, rows, [
+        F.sum(F.when(month_to_date(), F.col("units"))).alias("cur_units"),
+        F.sum(F.when(previous_month(), F.col("units"))).alias("prev_units")], defaults)
     return result.withColumn(
         "increased", F.coalesce(F.col("cur_units") > F.col("prev_units"), F.lit(False)))
 

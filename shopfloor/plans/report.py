@@ -34,7 +34,7 @@ PARALLEL_QUESTIONS = 8
 
 
 def answer_part(base: ReportBase, position: int, q: Question) -> DataFrame:
-    """One question's answer rows: one per report date, 'None' where it has no answer."""
+    """One question's answers as (as_of, position, answer); dates without one are absent."""
     result = q.compute(base)
     if q.order:
         items = result.groupBy(AS_OF).agg(F.sort_array(F.collect_list(F.struct(
@@ -43,21 +43,30 @@ def answer_part(base: ReportBase, position: int, q: Question) -> DataFrame:
             F.transform("_items", lambda x: x["_text"]), ", ").alias("answer"))
     else:
         answers = result.select(AS_OF, q.answer().alias("answer"))
-    return base.dates().join(answers, AS_OF, "left").select(
-        AS_OF, F.lit(position).alias("position"), F.lit(q.key).alias("question_key"),
-        F.lit(q.question).alias("question"),
+    return answers.select(AS_OF, F.lit(position).alias("position"), "answer")
+
+
+def complete_answers(base: ReportBase, answers: DataFrame,
+                     questions: tuple[Question, ...] = QUESTIONS) -> DataFrame:
+    """Every (report date, question) with its key and wording; 'None' where unanswered.
+
+    The grid of dates and questions is bounded by the number of report dates
+    times the number of questions, so it is broadcast.
+    """
+    grid = base.dates().withColumn("_q", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(q.key).alias("question_key"),
+                 F.lit(q.question).alias("question"))
+        for i, q in enumerate(questions, 1)]))).select(AS_OF, "_q.*")
+    return answers.join(F.broadcast(grid), [AS_OF, "position"], "right").select(
+        AS_OF, "position", "question_key", "question",
         F.coalesce(F.col("answer"), F.lit("None")).alias("answer"))
 
 
-def answer_parts(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS,
-                 extra: Callable[[DataFrame], DataFrame] | None = None
+def answer_parts(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS
                  ) -> list[Callable[[], DataFrame]]:
     """Builders of each question's answer rows, in report order."""
     def builder(i: int, q: Question) -> Callable[[], DataFrame]:
-        def build() -> DataFrame:
-            part = answer_part(base, i, q)
-            return extra(part) if extra else part
-        return build
+        return lambda: answer_part(base, i, q)
     return [builder(i, q) for i, q in enumerate(questions, 1)]
 
 
@@ -71,28 +80,34 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def report_answers(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS) -> DataFrame:
     """One row per report date and question: position, key, sentence and answer text."""
-    return union_all([build() for build in answer_parts(base, questions)])
+    answers = union_all([build() for build in answer_parts(base, questions)])
+    return complete_answers(base, answers, questions)
 
 
-def write_answers(parts: list[Callable[[], DataFrame]], path: str, staging: str,
-                  partition_by: list[str] | None = None,
+def write_answers(base: ReportBase, parts: list[Callable[[], DataFrame]], path: str,
+                  staging: str, questions: tuple[Question, ...] = QUESTIONS,
+                  extra: dict | None = None, partition_by: list[str] | None = None,
                   parallelism: int = PARALLEL_QUESTIONS) -> None:
-    """Build and write answer parts to ``path`` as one table.
+    """Build, run and store every question's answers as one table at ``path``.
 
     Each part is built and run as a small job of its own; they run side by
     side from a thread pool and land in their own staging folders, so that
     concurrent writers never share an output folder. One last job gathers
-    them. Any failing part raises before ``path`` is written.
+    them, fills unanswered questions with 'None' and adds the ``extra``
+    literal columns. Any failing part raises before ``path`` is written.
     """
-    def stage(item: tuple[int, Callable[[], DataFrame]]) -> SparkSession:
+    def stage(item: tuple[int, Callable[[], DataFrame]]) -> None:
         i, build = item
-        part = build()
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, f"part={i}"))
-        return part.sparkSession
+        build().coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, f"part={i}"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        spark = list(pool.map(stage, enumerate(parts, 1)))[0]
-    gathered = spark.read.parquet(staging).drop("part")
+        list(pool.map(stage, enumerate(parts, 1)))
+    spark = base.window_lines.sparkSession
+    staged = spark.read.schema("as_of date, position int, answer string, part int") \
+        .parquet(staging).drop("part")
+    gathered = complete_answers(base, staged, questions)
+    for name, value in (extra or {}).items():
+        gathered = gathered.withColumn(name, value)
     writer = gathered.repartition(1).write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -134,8 +149,8 @@ def _commits_path(location: str) -> str:
     return os.path.join(location, "commits")
 
 
-def store_report(spark: SparkSession, parts: list[Callable[[], DataFrame]],
-                 location: str) -> DataFrame:
+def store_report(base: ReportBase, location: str, computed_at: dt.datetime,
+                 questions: tuple[Question, ...] = QUESTIONS) -> DataFrame:
     """Write the answers as a new run, then record the run as committed.
 
     Commits are appended, never rewritten: the current report for a date is
@@ -143,7 +158,10 @@ def store_report(spark: SparkSession, parts: list[Callable[[], DataFrame]],
     """
     run_id = uuid.uuid4().hex
     run_path = os.path.join(location, "runs", run_id)
-    write_answers(parts, run_path, os.path.join(location, "staging", run_id))
+    stamp = F.lit(computed_at).cast("timestamp_ntz")
+    write_answers(base, answer_parts(base, questions), run_path,
+                  os.path.join(location, "staging", run_id), questions, {"computed_at": stamp})
+    spark = base.window_lines.sparkSession
     stored = spark.read.parquet(run_path)
     commits = stored.select(AS_OF, "computed_at").distinct() \
         .withColumn("run_id", F.lit(run_id))
@@ -173,9 +191,7 @@ def build_report(tables: RetailTables, location: str, report_date: dt.date | str
     computed_at = computed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = os.path.join(location, "work", uuid.uuid4().hex)
     base = persist_base(tables, work, report_date)
-    stamp = F.lit(computed_at).cast("timestamp_ntz")
-    parts = answer_parts(base, questions, lambda part: part.withColumn("computed_at", stamp))
-    return store_report(tables.products.sparkSession, parts, location)
+    return store_report(base, location, computed_at, questions)
 
 
 def refresh_snapshot(tables: RetailTables, location: str, report_date: dt.date | str,
@@ -209,7 +225,7 @@ def backfill_reports(tables: RetailTables, location: str, first: dt.date | str,
     base = persist_base(tables, work, first, last)
     run_id = uuid.uuid4().hex
     path = os.path.join(location, "history", run_id)
-    write_answers(answer_parts(base), path, os.path.join(location, "staging", run_id),
+    write_answers(base, answer_parts(base), path, os.path.join(location, "staging", run_id),
                   partition_by=[AS_OF])
     spark = tables.products.sparkSession
     return spark.read.parquet(path)

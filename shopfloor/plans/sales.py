@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.numbers import MONEY, money_sum
 from shopfloor.functions.periods import AS_OF, on_day
 from shopfloor.functions.selectors import matches, name_has
-from shopfloor.operators.ranking import fill_dates, top_k
+from shopfloor.operators.ranking import per_date, top_k
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined, with_product, with_receipt
 
@@ -21,9 +21,9 @@ def day_revenue(base: ReportBase, selector: Column | None, days_before: int = 1,
     with a NULL or unknown product count too.
     """
     cond = on_day(days_before) & (joined() & matches(selector) if product_join else with_receipt())
-    per_date = base.window_lines.where(cond).groupBy(AS_OF).agg(
-        money_sum(F.col("revenue")).alias("revenue"))
-    return fill_dates(base.dates(), per_date, {"revenue": F.lit(0).cast(MONEY)})
+    return per_date(base, base.window_lines.where(cond),
+                    [money_sum(F.col("revenue")).alias("revenue")],
+                    {"revenue": F.lit(0).cast(MONEY)})
 
 
 def rank_products(base: ReportBase, *, days_before: int | None = None,

@@ -8,13 +8,13 @@ rounded quotient.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numbers import ratio, round_to
 from shopfloor.functions.periods import AS_OF, current, is_weekend, week_start
 from shopfloor.functions.selectors import category_is, matches, name_has, unit_is
-from shopfloor.operators.ranking import fill_dates, top_k
+from shopfloor.operators.ranking import per_date, top_k
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
 from shopfloor.plans.patterns import compare_day_types
@@ -91,10 +91,8 @@ def butter_weekend_demand(base: ReportBase, weeks: int = 8) -> DataFrame:
                                    & current(7 * weeks) & is_weekend())
     per_week = rows.groupBy(AS_OF, week_start(F.col("sale_date")).alias("week")) \
         .agg(F.sum("units").alias("units"))
-    per_date = per_week.groupBy(AS_OF).agg(
-        round_to(ratio(F.sum("units"), F.count(F.lit(1))), 0).cast("bigint")
-        .alias("weekend_units"))
-    return fill_dates(base.dates(), per_date, {})
+    return per_date(base, per_week, [
+        round_to(ratio(F.sum("units"), F.count("units")), 0).cast("bigint").alias("weekend_units")])
 
 
 def milk_days_of_cover(base: ReportBase) -> DataFrame:
@@ -107,16 +105,15 @@ def milk_days_of_cover(base: ReportBase) -> DataFrame:
     sel = (name_has("milk") | name_has("Doodh") | category_is("Dairy")) & unit_is("packet")
     pace = product_pace(base, sel)
     stock = F.col("current_stock").cast("bigint")
-    per_date = pace.groupBy(AS_OF).agg(
+    totals = per_date(base, pace, [
         F.sum("units_30d").alias("units"),
         F.sum(stock * F.col("line_count")).alias("weighted_stock"),
-        F.sum(stock).alias("stock"))
+        F.sum(stock).alias("stock")])
     units = F.col("units")
-    result = per_date.select(
+    return totals.select(
         AS_OF,
         round_to(cover_days(F.col("weighted_stock"), units), 1).alias("cover_days_line_weighted"),
         round_to(cover_days(F.col("stock"), units), 1).alias("cover_days"))
-    return fill_dates(base.dates(), result, {})
 
 
 def rank_cover(base: ReportBase, longest: bool) -> DataFrame:
@@ -149,9 +146,9 @@ def milk_weekend_lift_90d(base: ReportBase) -> DataFrame:
 
 def units_sold(base: ReportBase, selector: Column | None, days: int) -> DataFrame:
     """Units of matching lines in current(days); 0 if none."""
-    per_date = base.window_lines.where(joined() & matches(selector) & current(days)) \
-        .groupBy(AS_OF).agg(F.sum("units").alias("units"))
-    return fill_dates(base.dates(), per_date, {"units": F.lit(0).cast("bigint")})
+    rows = base.window_lines.where(joined() & matches(selector) & current(days))
+    return per_date(base, rows, [F.sum("units").alias("units")],
+                    {"units": F.lit(0).cast("bigint")})
 
 
 def eggs_units_last_7d(base: ReportBase) -> DataFrame:
@@ -161,10 +158,10 @@ def eggs_units_last_7d(base: ReportBase) -> DataFrame:
 def demand(base: ReportBase, selector: Column | None, days: int, horizon: int,
            scale: int) -> DataFrame:
     """Units of matching lines in current(days) × horizon / days; NULL if none."""
-    per_date = base.window_lines.where(joined() & matches(selector) & current(days)) \
-        .groupBy(AS_OF).agg(F.sum("units").alias("units"))
+    rows = base.window_lines.where(joined() & matches(selector) & current(days))
+    totals = per_date(base, rows, [F.sum("units").alias("units")])
     value = round_to(ratio(F.col("units") * horizon, F.lit(days)), scale)
-    return fill_dates(base.dates(), per_date.select(AS_OF, value.alias("demand")), {})
+    return totals.select(AS_OF, value.alias("demand"))
 
 
 def bread_daily_velocity(base: ReportBase) -> DataFrame:
@@ -186,3 +183,18 @@ def stock_cover_by_product(base: ReportBase, products: DataFrame) -> DataFrame:
     return merged.select(AS_OF, "product_id", "name_en", "current_stock", "units_30d",
                          round_to(cover_days(stock, units), 1).alias("cover_days"),
                          restock_alert(units, stock).alias("alert"))
+
+
+def restock_list(base: ReportBase, threshold: int = 3) -> DataFrame:
+    """Every product sold in current(30) whose stock covers fewer than ``threshold`` days.
+
+    Ranked by exact cover, lowest first, ties by product id.
+    """
+    pace = product_pace(base, None)
+    below = pace.where(F.coalesce(
+        cover_below(F.col("current_stock"), F.col("units_30d"), 30, threshold), F.lit(False)))
+    cover = cover_days(F.col("current_stock"), F.col("units_30d"))
+    ranked = below.withColumn("cover", cover).withColumn("rank", F.row_number().over(
+        Window.partitionBy(AS_OF).orderBy(F.col("cover").asc(), F.col("product_id").asc())))
+    return ranked.select(AS_OF, F.col("rank").cast("int").alias("rank"), "product_id", "name_en",
+                         "current_stock", "units_30d", round_to(F.col("cover"), 1).alias("cover_days"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numbers import MONEY, money_sum, percent_change, percent_of, ratio, round_to
 from shopfloor.functions.periods import AS_OF, month_to_date, on_day, week_start, week_to_date
 from shopfloor.functions.selectors import category_is, matches, name_has
-from shopfloor.operators.ranking import fill_dates, top_k
+from shopfloor.operators.ranking import per_date, top_k
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined, with_product, with_receipt
 from shopfloor.plans.trends import compare_takings
@@ -98,18 +98,32 @@ def dairy_revenue_split(base: ReportBase, category: str = "Dairy") -> DataFrame:
 
 
 def units_this_week(base: ReportBase) -> DataFrame:
-    per_date = base.window_lines.where(with_receipt() & week_to_date()) \
-        .groupBy(AS_OF).agg(F.sum("units").alias("units"))
-    return fill_dates(base.dates(), per_date, {"units": F.lit(0).cast("bigint")})
+    rows = base.window_lines.where(with_receipt() & week_to_date())
+    return per_date(base, rows, [F.sum("units").alias("units")],
+                    {"units": F.lit(0).cast("bigint")})
 
 
 def today_summary(base: ReportBase) -> DataFrame:
     """'<name>: <units> units' per name sold on the report date, in name order."""
     per_name = base.window_lines.where(joined() & on_day(0)) \
         .groupBy(AS_OF, "name_en").agg(F.sum("units").alias("units"))
-    entries = per_name.groupBy(AS_OF).agg(F.sort_array(F.collect_list(F.struct(
+    entries = per_date(base, per_name, [F.sort_array(F.collect_list(F.struct(
         "name_en", F.concat(F.col("name_en"), F.lit(": "), F.col("units").cast("string"),
-                            F.lit(" units")).alias("entry")))).alias("entries"))
-    summary = entries.select(AS_OF, F.array_join(
-        F.transform("entries", lambda e: e["entry"]), ", ").alias("summary"))
-    return fill_dates(base.dates(), summary, {"summary": F.lit("No sales today")})
+                            F.lit(" units")).alias("entry")))).alias("entries")])
+    text = F.array_join(F.transform("entries", lambda e: e["entry"]), ", ")
+    return entries.select(AS_OF, F.when(F.coalesce(F.size("entries"), F.lit(0)) > 0, text)
+                          .otherwise(F.lit("No sales today")).alias("summary"))
+
+
+def category_revenue_share(base: ReportBase) -> DataFrame:
+    """Revenue and percent of all-history revenue per product category (no receipt join).
+
+    A NULL category is a group of its own; shares are NULL when total revenue is 0.
+    """
+    per_category = base.lines.where(with_product()).groupBy("category") \
+        .agg(money_sum(F.col("revenue")).alias("revenue"))
+    # one row per category: the total over them all is a window on a handful of rows
+    total = F.sum("revenue").over(Window.partitionBy())
+    shares = per_category.select(
+        "category", "revenue", percent_of(F.col("revenue"), total, 1).alias("share_pct"))
+    return base.replicate(shares)

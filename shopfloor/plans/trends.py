@@ -9,7 +9,7 @@ from shopfloor.functions.numbers import MONEY, money_sum, ratio, round_to
 from shopfloor.functions.periods import AS_OF, current, on_day, previous
 from shopfloor.functions.selectors import category_is, matches, name_has, unit_is
 from shopfloor.operators.keys import with_serial_ids
-from shopfloor.operators.ranking import fill_dates, top_k
+from shopfloor.operators.ranking import per_date, top_k
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
 
@@ -22,28 +22,27 @@ def _zero() -> Column:
 def compare_revenue(base: ReportBase, selector: Column | None, days: int) -> DataFrame:
     """Revenue of matching lines in current(days) and previous(days); 0.00 if none."""
     rows = base.window_lines.where(joined() & matches(selector))
-    per_date = rows.groupBy(AS_OF).agg(
+    return per_date(base, rows, [
         money_sum(F.when(current(days), F.col("revenue"))).alias("cur_revenue"),
-        money_sum(F.when(previous(days), F.col("revenue"))).alias("prev_revenue"))
-    return fill_dates(base.dates(), per_date, {"cur_revenue": _zero(), "prev_revenue": _zero()})
+        money_sum(F.when(previous(days), F.col("revenue"))).alias("prev_revenue")],
+        {"cur_revenue": _zero(), "prev_revenue": _zero()})
 
 
 def compare_takings(base: ReportBase, days: int) -> DataFrame:
     """Receipt takings in current(days) and previous(days), exact; 0.00 if none."""
-    per_date = base.window_takings.groupBy(AS_OF).agg(
+    return per_date(base, base.window_takings, [
         money_sum(F.when(current(days), F.col("takings"))).alias("cur_takings"),
-        money_sum(F.when(previous(days), F.col("takings"))).alias("prev_takings"))
-    return fill_dates(base.dates(), per_date, {"cur_takings": _zero(), "prev_takings": _zero()})
+        money_sum(F.when(previous(days), F.col("takings"))).alias("prev_takings")],
+        {"cur_takings": _zero(), "prev_takings": _zero()})
 
 
 def compare_days(base: ReportBase, selector: Column | None) -> DataFrame:
     """Revenue of matching lines on the report date and the day before."""
     rows = base.window_lines.where(joined() & matches(selector))
-    per_date = rows.groupBy(AS_OF).agg(
+    return per_date(base, rows, [
         money_sum(F.when(on_day(0), F.col("revenue"))).alias("today_revenue"),
-        money_sum(F.when(on_day(1), F.col("revenue"))).alias("yesterday_revenue"))
-    return fill_dates(base.dates(), per_date,
-                      {"today_revenue": _zero(), "yesterday_revenue": _zero()})
+        money_sum(F.when(on_day(1), F.col("revenue"))).alias("yesterday_revenue")],
+        {"today_revenue": _zero(), "yesterday_revenue": _zero()})
 
 
 def eggs_week_over_week(base: ReportBase) -> DataFrame:
@@ -68,10 +67,10 @@ def brand_head_to_head(base: ReportBase, brand_a: str = "Pomdale",
     sel_a = matches(name_has(brand_a))
     sel_b = matches(name_has(brand_b) & name_has(product_b))
     rows = base.window_lines.where(joined() & current(7) & (sel_a | sel_b))
-    per_date = rows.groupBy(AS_OF).agg(
+    cmp = per_date(base, rows, [
         money_sum(F.when(sel_a, F.col("revenue"))).alias("a_exact"),
-        money_sum(F.when(sel_b, F.col("revenue"))).alias("b_exact"))
-    cmp = fill_dates(base.dates(), per_date, {"a_exact": _zero(), "b_exact": _zero()})
+        money_sum(F.when(sel_b, F.col("revenue"))).alias("b_exact")],
+        {"a_exact": _zero(), "b_exact": _zero()})
     return cmp.select(
         AS_OF,
         round_to(F.col("a_exact"), 0).alias("a_revenue"),

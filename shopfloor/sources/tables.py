@@ -135,14 +135,28 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one declared table from ``location`` (a folder of Parquet tables)."""
-    return conform(spark.read.parquet(table_path(location, name)), name)
+def read_table(spark: SparkSession, location: str, name: str,
+               fmt: str = "parquet") -> DataFrame:
+    """Read one declared table from ``location`` (a folder of tables in ``fmt``).
+
+    Text formats (csv, json) are read with the declared schema rather than
+    an inferred one.
+    """
+    path = table_path(location, name) if fmt == "parquet" else f"{location.rstrip('/')}/{name}.{fmt}"
+    reader = spark.read.format(fmt)
+    if fmt in ("csv", "json"):
+        reader = reader.schema(SCHEMAS[name])
+        if fmt == "csv":
+            reader = reader.option("header", "true")
+    return conform(reader.load(path), name)
 
 
 def write_table(df: DataFrame, location: str, name: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as table ``name`` under ``location``; returns its path."""
+    """Write ``df`` as Parquet table ``name`` under ``location``; returns its path.
+
+    ``mode`` is 'overwrite' to replace the table or 'append' to add rows.
+    """
     path = table_path(location, name)
     writer = df.write.mode(mode)
     if partition_by:
@@ -166,15 +180,30 @@ class RetailTables:
         self.sale_items.createOrReplaceTempView(f"{prefix}sale_items")
 
 
-def read_retail_tables(spark: SparkSession, location: str) -> RetailTables:
+def read_retail_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> RetailTables:
     """Read products, receipts and sale_items with their declared types."""
     return RetailTables(
-        products=read_table(spark, location, "products"),
-        receipts=read_table(spark, location, "receipts"),
-        sale_items=read_table(spark, location, "sale_items"),
+        products=read_table(spark, location, "products", fmt),
+        receipts=read_table(spark, location, "receipts", fmt),
+        sale_items=read_table(spark, location, "sale_items", fmt),
     )
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, partition_column: str,
+                    lower: int, upper: int, partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a declared table from a database in ``partitions`` parallel key ranges.
+
+    ``partition_column`` should be a numeric key (product_id, sale_id,
+    item_id); ``lower`` and ``upper`` span its values. Each range is one
+    query and one task, so no single connection carries the whole table.
+    """
+    df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower,
+                         upperBound=upper, numPartitions=partitions,
+                         properties=properties or {})
+    return conform(df, name)
+
+
 def write_retail_tables(tables: RetailTables, location: str, mode: str = "overwrite") -> None:
     """Write the three tables; receipts are partitioned by month of sale.
 
