@@ -201,22 +201,27 @@ def _requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parse_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """One row per item of each order request, with lenient defaults."""
     return orders.parse_order_items(_requests(spark, location))
 
 
 def validate_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Each order request's validity and the first rule its payload breaks."""
     return orders.validate_orders(_requests(spark, location))
 
 
 def stamp_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Order label, customer defaults and items (or the default basket) per request."""
     return orders.stamp_orders(_requests(spark, location)).drop("placed_at")
 
 
 def invoice_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Numbered invoice lines per order request."""
     return orders.invoice_lines(orders.stamp_orders(_requests(spark, location)))
 
 
 def invoice_outbox(spark: SparkSession, location: str) -> DataFrame:
+    """One unsent invoice message per order request."""
     return orders.invoice_outbox(orders.stamp_orders(_requests(spark, location)))
 
 
@@ -234,14 +239,17 @@ def invoice_order_requests(spark: SparkSession, location: str,
 
 def run_adhoc_sql(spark: SparkSession, location: str, text: str = ADHOC_EXAMPLE,
                   limit: int = adhoc.DEFAULT_ROW_LIMIT) -> DataFrame:
+    """Run read-only SQL over the sales tables; five rows unless told otherwise."""
     return adhoc.run_sql(read_retail_tables(spark, location), text, limit)
 
 
 def describe_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Columns and types of the three sales tables."""
     return adhoc.describe(read_retail_tables(spark, location))
 
 
 def last_query_per_request(spark: SparkSession, location: str) -> DataFrame:
+    """Input and result of each assistant request's last SQL step."""
     return adhoc.last_query(read_table(spark, location, "agent_traces"))
 
 
@@ -264,6 +272,7 @@ def ingest_pos_order_stream(spark: SparkSession, location: str, output: str | No
 
 def stream_hourly_takings(spark: SparkSession, location: str,
                           output: str | None = None) -> DataFrame:
+    """Live takings per clock hour from the POS feed, as of the latest batch."""
     target = _out(spark, output, "pos_hourly")
     rollup = pos_feed.hourly_takings(pos_feed.counted_orders(_feed(spark, location)))
     pos_feed.start_changelog(rollup, os.path.join(target, "log"),
@@ -273,6 +282,7 @@ def stream_hourly_takings(spark: SparkSession, location: str,
 
 def stream_product_units_daily(spark: SparkSession, location: str,
                                output: str | None = None) -> DataFrame:
+    """Live units and revenue per product and day from the POS feed."""
     target = _out(spark, output, "pos_daily")
     rollup = pos_feed.product_units_daily(pos_feed.counted_orders(_feed(spark, location)))
     pos_feed.start_changelog(rollup, os.path.join(target, "log"),
@@ -283,19 +293,23 @@ def stream_product_units_daily(spark: SparkSession, location: str,
 # Insights -------------------------------------------------------------------
 
 def approx_daily_distinct_products(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct products sold per day."""
     return insights.daily_distinct_products(read_retail_tables(spark, location))
 
 
 def approx_receipt_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile of receipt totals per month."""
     return insights.monthly_receipt_quantiles(read_retail_tables(spark, location))
 
 
 def frequent_product_sets(spark: SparkSession, location: str) -> DataFrame:
+    """Sets of two or three products bought together on many receipts."""
     return insights.frequent_product_sets(read_retail_tables(spark, location))
 
 
 def demand_forecast(spark: SparkSession, location: str,
                     report_date: dt.date | str = DEFAULT_FORECAST_DATE) -> DataFrame:
+    """Units forecast per product for the seven days after the report date."""
     return insights.demand_forecast(read_retail_tables(spark, location), as_date(report_date))
 
 

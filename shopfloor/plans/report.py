@@ -1,11 +1,11 @@
 """The daily report: 49 answers, its text, a stored snapshot and a backfill.
 
-``report_answers`` computes every question for every report date of a
-``ReportBase`` in one Spark plan. ``build_report`` persists the rollups
-first, so the 49 branches read two small tables instead of rescanning the
-facts, and stores the answers as a new run. A run becomes current only
-after all of its answers are written: a failing question leaves the previous
-report in place.
+``report_answers`` gives every question's answer for every report date of a
+``ReportBase`` as one DataFrame. ``build_report`` first persists the rollups,
+so the questions read small tables instead of rescanning the facts, then
+runs each question as a small job of its own and stores the answers as a new
+run. A run becomes current only after all of its answers are written: a
+failing question leaves the previous report in place.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ import datetime as dt
 import functools
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

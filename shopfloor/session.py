@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution picks join strategies and
-# partition counts at run time, and skewed shuffle partitions are split.
+# partition counts at run time and splits skewed shuffle partitions; runtime
+# bloom filters shrink the big side of a join against a selective one (such
+# as all sale lines against one month of receipts) before it is shuffled.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
