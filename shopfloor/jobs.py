@@ -243,9 +243,12 @@ def run_adhoc_sql(spark: SparkSession, location: str, text: str = ADHOC_EXAMPLE,
     return adhoc.run_sql(read_retail_tables(spark, location), text, limit)
 
 
-def describe_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Columns and types of the three sales tables."""
-    return adhoc.describe(read_retail_tables(spark, location))
+def describe_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Columns and types of the three sales tables; three sample rows each are written aside."""
+    tables = read_retail_tables(spark, location)
+    target = _out(spark, output, "describe")
+    adhoc.sample_rows(tables).write.mode("overwrite").parquet(os.path.join(target, "samples"))
+    return adhoc.describe(tables)
 
 
 def last_query_per_request(spark: SparkSession, location: str) -> DataFrame:
