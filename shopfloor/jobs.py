@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.plans import adhoc, insights, maintenance, orders, report, stock, summaries
+from shopfloor.plans import (
+    adhoc, insights, maintenance, orders, patterns, report, stock, summaries)
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date
 from shopfloor.session import scratch_location
 from shopfloor.sources.tables import (
@@ -53,6 +54,13 @@ def restock_list(spark: SparkSession, location: str,
     return stock.restock_list(base, threshold).drop("as_of").orderBy("rank")
 
 
+def weekday_hour_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Units, revenue and selling dates per weekday and hour over all history."""
+    tables = read_retail_tables(spark, location)
+    base = ReportBase.from_tables(tables, DEFAULT_REPORT_DATE, lookback=0)
+    return patterns.weekday_hour_sales(base)
+
+
 def category_revenue_share(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and percent of all-history revenue per product category."""
     tables = read_retail_tables(spark, location)

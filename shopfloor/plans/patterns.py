@@ -139,3 +139,21 @@ def peak_takings_hour(base: ReportBase) -> DataFrame:
     return base.replicate(best.select(
         F.col("sale_hour").cast("int").alias("peak_hour"),
         hour_range_label(F.col("sale_hour")).alias("label"), "takings"))
+
+
+def weekday_hour_sales(base: ReportBase) -> DataFrame:
+    """Units, revenue and selling dates per (ISO weekday, hour) over all history.
+
+    Weekday runs from 1 (Monday) to 7 (Sunday). ``selling_days`` counts the
+    dates with at least one line in that weekday and hour, so units per
+    selling day is ``units / selling_days``.
+    """
+    rows = base.lines.where(joined() & F.col("sale_date").isNotNull())
+    per_day = rows.groupBy("sale_date", "sale_hour").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    return per_day.groupBy((F.weekday("sale_date") + 1).alias("weekday"), "sale_hour").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("selling_days"),
+    ).select(F.col("weekday").cast("int").alias("weekday"),
+             F.col("sale_hour").cast("int").alias("hour"), "units", "revenue", "selling_days")
