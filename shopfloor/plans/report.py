@@ -24,6 +24,7 @@ from shopfloor.functions.periods import AS_OF
 from shopfloor.operators.facts import line_facts, takings_facts, with_products
 from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date, windowed_lines
 from shopfloor.plans.catalog import QUESTIONS, Question
+from shopfloor.session import remove_own_folder
 from shopfloor.sources.tables import RetailTables
 
 ANSWER_COLUMNS = ["as_of", "position", "question_key", "question", "answer"]
@@ -111,6 +112,7 @@ def write_answers(base: ReportBase, parts: list[Callable[[], DataFrame]], path:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    remove_own_folder(spark, staging)
 
 
 def report_document(answers: DataFrame, wrapper: str = "{report}") -> DataFrame:
@@ -190,7 +192,9 @@ def build_report(tables: RetailTables, location: str, report_date: dt.date | str
     computed_at = computed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = os.path.join(location, "work", uuid.uuid4().hex)
     base = persist_base(tables, work, report_date)
-    return store_report(base, location, computed_at, questions)
+    stored = store_report(base, location, computed_at, questions)
+    remove_own_folder(tables.products.sparkSession, work)
+    return stored
 
 
 def refresh_snapshot(tables: RetailTables, location: str, report_date: dt.date | str,
@@ -227,4 +231,5 @@ def backfill_reports(tables: RetailTables, location: str, first: dt.date | str,
     write_answers(base, answer_parts(base), path, os.path.join(location, "staging", run_id),
                   partition_by=[AS_OF])
     spark = tables.products.sparkSession
+    remove_own_folder(spark, work)
     return spark.read.parquet(path)

@@ -51,3 +51,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return os.path.join(shared_dir(spark), "shopfloor", name, uuid.uuid4().hex)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself earlier in the same run.
+
+    Only for intermediate folders under a fresh run id; never for a path that
+    came from a caller, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

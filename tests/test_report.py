@@ -113,3 +113,11 @@ def test_report_writes_partitioned_history(spark, shop, tmp_path):
     run = os.listdir(history)[0]
     assert sorted(d for d in os.listdir(os.path.join(history, run)) if d.startswith("as_of=")) == \
         ["as_of=2025-11-25", "as_of=2025-11-26"]
+
+
+def test_report_removes_its_intermediate_folders(spark, shop, tmp_path):
+    out = str(tmp_path)
+    jobs.build_daily_report(spark, shop, REPORT_DATE, output=out).collect()
+    assert os.listdir(os.path.join(out, "work")) == []
+    assert os.listdir(os.path.join(out, "staging")) == []
+    assert len(os.listdir(os.path.join(out, "runs"))) == 1
