@@ -97,3 +97,18 @@ def test_unsold_products_can_be_listed(spark):
     assert [(r.product_id, r.units_30d, r.alert) for r in rows] == [(3, 0, "No (No recent sales)")]
     flags = stock.bread_reorder_flag(b, products=t.products).collect()
     assert [(r.product_id, r.reorder) for r in flags] == [(5, False)]
+
+
+def test_time_bound_and_columns_reach_the_scan(spark):
+    df = questions.eggs_revenue_yesterday(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    receipts_scan = [line for line in plan.splitlines() if "receipts.parquet" in line][0]
+    assert "GreaterThanOrEqual(sale_" in receipts_scan.split("PushedFilters:")[-1]
+    items_schema = [line for line in plan.splitlines() if "sale_items.parquet" in line][0]
+    assert "item_id" not in items_schema.split("ReadSchema:")[-1]
+
+
+def test_top_k_runs_as_a_per_task_limit(spark):
+    df = questions.top_sellers(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
