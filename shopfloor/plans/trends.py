@@ -134,25 +134,39 @@ def fastest_growing_product(base: ReportBase, days: int = 30) -> DataFrame:
     ).where(F.col("name_en").isNotNull())
 
 
+def _smallest_unseen(base: ReportBase, all_names: DataFrame, windowed: DataFrame) -> DataFrame:
+    """Per report date, the smallest of ``all_names`` without a row in ``windowed``.
+
+    For one report date this is an anti join and a minimum. For several,
+    names are numbered in code point order so that the answer is the first
+    number missing among each date's windowed names; no name list is ever
+    paired with every report date.
+    """
+    if base.first == base.last:
+        return all_names.join(windowed.select("name_en"), "name_en", "left_anti") \
+            .agg(F.min("name_en").alias("unseen_name")) \
+            .select(F.lit(base.first).alias(AS_OF), "unseen_name")
+    names = with_serial_ids(all_names, ["name_en"], "idx")
+    numbered = windowed.join(names, "name_en").select(AS_OF, "idx")
+    seen = numbered.select(AS_OF, F.col("idx").alias("cand"))
+    after = numbered.select(AS_OF, (F.col("idx") + 1).alias("cand"))
+    gaps = after.unionByName(base.dates().select(AS_OF, F.lit(0).cast("bigint").alias("cand"))) \
+        .join(seen, [AS_OF, "cand"], "left_anti")
+    return gaps.groupBy(AS_OF).agg(F.min("cand").alias("idx")) \
+        .join(names, "idx").select(AS_OF, F.col("name_en").alias("unseen_name"))
+
+
 def biggest_drop_product(base: ReportBase, days: int = 7) -> DataFrame:
     """Name whose revenue fell most from previous(days) to current(days).
 
     Every name that ever sold competes; a name without lines in either
-    period has a drop of 0. Names are numbered in code point order so that,
-    per report date, the smallest name without windowed lines is the first
-    number missing among the windowed ones. No name list is ever paired
-    with every report date.
+    period has a drop of 0, so the smallest such name competes with a drop
+    of 0 against the names that did sell.
     """
     drop = _name_revenue(base, days).withColumn("drop", F.col("prev") - F.col("cur"))
-    names = with_serial_ids(base.lines.where(joined()).select("name_en").distinct(),
-                            ["name_en"], "idx")
-    windowed = drop.join(names, "name_en").select(AS_OF, "idx", "name_en", "drop")
-    seen = windowed.select(AS_OF, F.col("idx").alias("cand"))
-    after = windowed.select(AS_OF, (F.col("idx") + 1).alias("cand"))
-    gaps = after.unionByName(base.dates().select(AS_OF, F.lit(0).cast("bigint").alias("cand"))) \
-        .join(seen, [AS_OF, "cand"], "left_anti")
-    unseen = gaps.groupBy(AS_OF).agg(F.min("cand").alias("idx")) \
-        .join(names, "idx").select(AS_OF, F.col("name_en").alias("unseen_name"))
+    all_names = base.lines.where(joined()).select("name_en").distinct()
+    windowed = drop.select(AS_OF, "name_en", "drop")
+    unseen = _smallest_unseen(base, all_names, windowed)
     zero_seen = windowed.where(F.col("drop") == 0).groupBy(AS_OF) \
         .agg(F.min("name_en").alias("zero_name"))
     best = top_k(windowed, [F.col("drop").desc(), F.col("name_en").asc()]) \

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopfloor.operators.keys import assign_serial_ids
 from shopfloor.plans import questions, stock
