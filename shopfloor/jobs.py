@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.plans import (
     adhoc, insights, maintenance, orders, patterns, report, stock, summaries)
-from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date
+from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
 from shopfloor.session import scratch_location
 from shopfloor.sources.tables import (
     RetailTables, read_retail_tables, read_table, write_retail_tables, write_table)
@@ -64,7 +64,7 @@ def weekday_hour_sales(spark: SparkSession, location: str) -> DataFrame:
 def category_revenue_share(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and percent of all-history revenue per product category."""
     tables = read_retail_tables(spark, location)
-    base = ReportBase.from_tables(tables, DEFAULT_REPORT_DATE, lookback=0)
+    base = product_only_base(tables, DEFAULT_REPORT_DATE)
     return summaries.category_revenue_share(base).drop("as_of")
 
 

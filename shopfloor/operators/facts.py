@@ -84,6 +84,23 @@ def line_facts(sale_items: DataFrame, receipts: DataFrame,
     )
 
 
+def product_line_facts(sale_items: DataFrame) -> DataFrame:
+    """Sale lines summed by product_id alone, without consulting receipts.
+
+    Enough for questions that join lines to products only; the receipt flag,
+    date and hour are NULL. Skipping the receipts join saves a shuffle of
+    every sale line.
+    """
+    return sale_items.groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(F.col("quantity") * F.col("sold_price")).cast(MONEY).alias("revenue"),
+        F.count(F.lit(1)).alias("line_count"),
+    ).select(F.lit(None).cast("boolean").alias("has_receipt"),
+             F.lit(None).cast("date").alias("sale_date"),
+             F.lit(None).cast("int").alias("sale_hour"),
+             "product_id", "units", "revenue", "line_count")
+
+
 def with_products(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Attach product attributes; ``known_product`` marks a matched product_id.
 

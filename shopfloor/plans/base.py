@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.periods import AS_OF
-from shopfloor.operators.facts import line_facts, takings_facts, with_products
+from shopfloor.operators.facts import (
+    line_facts, product_line_facts, takings_facts, with_products)
 from shopfloor.sources.tables import RetailTables
 
 # The longest look-back of any report question: the 90 days before the report
@@ -125,6 +126,18 @@ class ReportBase:
                    window_takings=tag_report_dates(takings, first, last, lookback))
 
 
+def product_only_base(tables: RetailTables, report_date: dt.date) -> ReportBase:
+    """A base for questions that join lines to products only, never to receipts.
+
+    Its lines carry no receipt flag, date or hour, and it has no windows or
+    takings: only ``with_product()`` questions may read it.
+    """
+    lines = with_products(product_line_facts(tables.sale_items), tables.products)
+    empty = lines.where(F.lit(False))
+    return ReportBase(first=report_date, last=report_date, window_lines=empty,
+                      window_takings=empty, history_lines=lines, history_takings=empty)
+
+
 def windowed_lines(lines: DataFrame, first: dt.date, last: dt.date,
                    lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Lines summed over the hour of day, then tagged with report dates.

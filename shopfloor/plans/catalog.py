@@ -29,6 +29,8 @@ class Question:
     lookback: int | None = None
     history: bool = False
     order: tuple[str, ...] = ()
+    # False when the question joins lines to products only, never to receipts
+    receipts: bool = True
 
 
 def _money() -> Column:
@@ -142,7 +144,8 @@ QUESTIONS: tuple[Question, ...] = (
     Question("trending_product", "Which product is trending up this week?",
              patterns.trending_product, ("name_en", "gain"), _text("name_en"), lookback=14),
     Question("slowest_seller", "Which product sells the fewest units overall?",
-             patterns.slowest_seller, NAME_UNITS, _text("name_en"), history=True),
+             patterns.slowest_seller, NAME_UNITS, _text("name_en"), history=True,
+             receipts=False),
     Question("peak_takings_hour", "In which hour of the day are takings highest?",
              patterns.peak_takings_hour, ("peak_hour", "label", "takings"), _text("label"),
              history=True),
@@ -185,9 +188,11 @@ QUESTIONS: tuple[Question, ...] = (
              summaries.worst_day_this_month, ("sale_date", "takings", "label"), _text("label"),
              lookback=31),
     Question("milk_revenue_share", "What share of revenue comes from milk and cream?",
-             summaries.milk_revenue_share, ("share_pct", "label"), _text("label"), history=True),
+             summaries.milk_revenue_share, ("share_pct", "label"), _text("label"), history=True,
+             receipts=False),
     Question("eggs_revenue_share", "What share of revenue comes from eggs?",
-             summaries.eggs_revenue_share, ("share_pct", "label"), _text("label"), history=True),
+             summaries.eggs_revenue_share, ("share_pct", "label"), _text("label"), history=True,
+             receipts=False),
     Question("average_daily_takings", "What are the average takings per trading day?",
              summaries.average_daily_takings, ("avg_takings",),
              lambda: money_text(F.col("avg_takings")), history=True),
@@ -198,7 +203,7 @@ QUESTIONS: tuple[Question, ...] = (
              summaries.dairy_revenue_split, ("in_pct", "out_pct"),
              lambda: F.concat(F.lit("dairy "), F.col("in_pct").cast("string"),
                               F.lit("%, other "), F.col("out_pct").cast("string"), F.lit("%")),
-             history=True),
+             history=True, receipts=False),
     Question("units_this_week", "How many units have sold so far this week?",
              summaries.units_this_week, ("units",), _text("units"), lookback=6),
     Question("today_summary", "What has sold today?",

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date
+from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
 from shopfloor.plans.catalog import BY_KEY
 from shopfloor.sources.tables import read_retail_tables
 
@@ -21,8 +21,11 @@ def answer_question(spark: SparkSession, location: str, key: str,
     """Answer report question ``key`` for one report date."""
     q = BY_KEY[key]
     tables = read_retail_tables(spark, location)
-    base = ReportBase.from_tables(tables, as_date(report_date), lookback=q.lookback or 0,
-                                  history=q.history or q.lookback is None)
+    if not q.receipts:
+        base = product_only_base(tables, as_date(report_date))
+    else:
+        base = ReportBase.from_tables(tables, as_date(report_date), lookback=q.lookback or 0,
+                                      history=q.history or q.lookback is None)
     result = q.compute(base).select(*q.columns)
     return result.orderBy(*q.order) if q.order else result
 
