@@ -31,6 +31,7 @@ FIRST = [
 ]
 SECOND = [
     order(1, "2025-10-01 09:15:00", [(11, 3, 2, D2("86.00")), (12, None, 1, D2("10.00"))]),
+    order(3, "2025-10-01 10:05:00", [], state="draft"),
     order(7, "2025-10-01 09:05:00", [(71, 3, 1, D2("86.00"))]),
     order(8, "2025-10-02 12:00:00", [(81, 3, 3, D2("86.00"))]),
 ]
@@ -63,9 +64,10 @@ def test_ingest_restarts_without_duplicates(spark, tmp_path):
     items = spark.read.parquet(os.path.join(out, "sale_items")).collect()
     assert sorted(r.item_id for r in items) == [11, 12, 21, 71, 81]
     assert [r.product_id for r in items if r.item_id == 12] == [None]
-    rejects = {r.order_id: r.reject_reason for r in
-               spark.read.parquet(os.path.join(out, "quarantine")).collect()}
-    assert rejects == {3: "not_paid", 4: "bad_date_order", 5: "bad_date_order"}
+    rejected = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert sorted(r.order_id for r in rejected) == [3, 4, 5]
+    assert {r.order_id: r.reject_reason for r in rejected} == \
+        {3: "not_paid", 4: "bad_date_order", 5: "bad_date_order"}
 
 
 def test_hourly_takings_survive_restart(spark, tmp_path):
