@@ -31,6 +31,8 @@ class Question:
     order: tuple[str, ...] = ()
     # False when the question joins lines to products only, never to receipts
     receipts: bool = True
+    # True when the first value is money, shown as '₹ 1,912.00'
+    currency: bool = False
 
 
 def _money() -> Column:
@@ -54,17 +56,17 @@ NAME_UNITS = ("name_en", "units")
 
 QUESTIONS: tuple[Question, ...] = (
     Question("eggs_revenue_yesterday", "How much revenue did eggs bring in yesterday?",
-             sales.eggs_revenue_yesterday, REVENUE, _money, lookback=1),
+             sales.eggs_revenue_yesterday, REVENUE, _money, lookback=1, currency=True),
     Question("bread_revenue_yesterday", "How much revenue did bread bring in yesterday?",
-             sales.bread_revenue_yesterday, REVENUE, _money, lookback=1),
+             sales.bread_revenue_yesterday, REVENUE, _money, lookback=1, currency=True),
     Question("butter_revenue_yesterday", "How much revenue did butter bring in yesterday?",
-             sales.butter_revenue_yesterday, REVENUE, _money, lookback=1),
+             sales.butter_revenue_yesterday, REVENUE, _money, lookback=1, currency=True),
     Question("brand_revenue_yesterday", "How much revenue did the Pomdale brand bring in yesterday?",
-             sales.brand_revenue_yesterday, REVENUE, _money, lookback=1),
+             sales.brand_revenue_yesterday, REVENUE, _money, lookback=1, currency=True),
     Question("product_revenue_yesterday", "How much revenue did Tavro Toned Milk bring in yesterday?",
-             sales.product_revenue_yesterday, REVENUE, _money, lookback=1),
+             sales.product_revenue_yesterday, REVENUE, _money, lookback=1, currency=True),
     Question("total_revenue_yesterday", "What was the total revenue yesterday?",
-             sales.total_revenue_yesterday, REVENUE, _money, lookback=1),
+             sales.total_revenue_yesterday, REVENUE, _money, lookback=1, currency=True),
     Question("best_seller_yesterday", "Which product sold the most units yesterday?",
              sales.best_seller_yesterday, NAME_UNITS, _text("name_en"), lookback=1),
     Question("worst_seller_yesterday", "Which product sold the fewest units yesterday?",
@@ -195,10 +197,10 @@ QUESTIONS: tuple[Question, ...] = (
              receipts=False),
     Question("average_daily_takings", "What are the average takings per trading day?",
              summaries.average_daily_takings, ("avg_takings",),
-             lambda: money_text(F.col("avg_takings")), history=True),
+             lambda: money_text(F.col("avg_takings")), history=True, currency=True),
     Question("average_weekly_takings", "What are the average takings per trading week?",
              summaries.average_weekly_takings, ("avg_takings",),
-             lambda: money_text(F.col("avg_takings")), history=True),
+             lambda: money_text(F.col("avg_takings")), history=True, currency=True),
     Question("dairy_revenue_split", "How is revenue split between dairy and everything else?",
              summaries.dairy_revenue_split, ("in_pct", "out_pct"),
              lambda: F.concat(F.lit("dairy "), F.col("in_pct").cast("string"),

@@ -20,7 +20,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions.numbers import money_text
 from shopfloor.functions.periods import AS_OF
+from shopfloor.operators.ranking import top_k
 from shopfloor.operators.facts import line_facts, takings_facts, with_products
 from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date, windowed_lines
 from shopfloor.plans.catalog import QUESTIONS, Question
@@ -33,8 +35,35 @@ SNAPSHOT_TTL_SECONDS = 1800
 PARALLEL_QUESTIONS = 8
 
 
-def answer_part(base: ReportBase, position: int, q: Question) -> DataFrame:
-    """One question's answers as (as_of, position, answer); dates without one are absent."""
+def first_cell_answer(base: ReportBase, q: Question) -> DataFrame:
+    """The first value of a question's first row, rendered as a plain text display would.
+
+    The value is the first column after the ordering key (so a ranking shows
+    its top name). Money shows as '₹ 1,912.00' (zero included); other values
+    show as text, and a missing row, NULL or zero shows as 'None'.
+    """
+    result = q.compute(base)
+    first = result
+    if q.order:
+        first = top_k(result, [F.col(c).asc() for c in q.order])
+    value = F.col([c for c in q.columns if c not in q.order][0])
+    if q.currency:
+        text = money_text(F.coalesce(value, F.lit(0)))
+    else:
+        is_zero = F.coalesce(value.cast("string").rlike(r"^-?0+(\.0+)?$"), F.lit(False))
+        text = F.when(is_zero, F.lit(None)).otherwise(value.cast("string"))
+    return first.select(AS_OF, text.alias("answer"))
+
+
+def answer_part(base: ReportBase, position: int, q: Question,
+                first_cell: bool = False) -> DataFrame:
+    """One question's answers as (as_of, position, answer); dates without one are absent.
+
+    With ``first_cell`` only the first value is shown (see ``first_cell_answer``).
+    """
+    if first_cell:
+        return first_cell_answer(base, q).select(
+            AS_OF, F.lit(position).alias("position"), "answer")
     result = q.compute(base)
     if q.order:
         items = result.groupBy(AS_OF).agg(F.sort_array(F.collect_list(F.struct(
@@ -62,11 +91,11 @@ def complete_answers(base: ReportBase, answers: DataFrame,
         F.coalesce(F.col("answer"), F.lit("None")).alias("answer"))
 
 
-def answer_parts(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS
-                 ) -> list[Callable[[], DataFrame]]:
+def answer_parts(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS,
+                 first_cell: bool = False) -> list[Callable[[], DataFrame]]:
     """Builders of each question's answer rows, in report order."""
     def builder(i: int, q: Question) -> Callable[[], DataFrame]:
-        return lambda: answer_part(base, i, q)
+        return lambda: answer_part(base, i, q, first_cell)
     return [builder(i, q) for i, q in enumerate(questions, 1)]
 
 
@@ -78,9 +107,10 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def report_answers(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS) -> DataFrame:
+def report_answers(base: ReportBase, questions: tuple[Question, ...] = QUESTIONS,
+                   first_cell: bool = False) -> DataFrame:
     """One row per report date and question: position, key, sentence and answer text."""
-    answers = union_all([build() for build in answer_parts(base, questions)])
+    answers = union_all([build() for build in answer_parts(base, questions, first_cell)])
     return complete_answers(base, answers, questions)
 
 

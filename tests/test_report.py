@@ -121,3 +121,16 @@ def test_report_removes_its_intermediate_folders(spark, shop, tmp_path):
     assert os.listdir(os.path.join(out, "work")) == []
     assert os.listdir(os.path.join(out, "staging")) == []
     assert len(os.listdir(os.path.join(out, "runs"))) == 1
+
+
+def test_first_cell_display(spark):
+    base = ReportBase.from_tables(make_tables(spark), REPORT_DATE)
+    rows = {r.question_key: r.answer for r in report.report_answers(base, first_cell=True).collect()}
+    assert rows["eggs_revenue_yesterday"] == "₹ 168.00"
+    assert rows["butter_revenue_yesterday"] == "₹ 0.00"
+    assert rows["top_sellers"] == "Farm Fresh Eggs"
+    assert rows["units_this_week"] == "7"
+    assert rows["eggs_week_over_week"] == "420.00"
+    assert rows["bread_calendar_month_change"] == "2"
+    # no Pomdale sales in this shop: a zero text value shows as 'None'
+    assert rows["brand_head_to_head"] == "None"
