@@ -278,7 +278,8 @@ def ingest_pos_order_stream(spark: SparkSession, location: str, output: str | No
     for query in pos_feed.ingest(_feed(spark, location), target, checkpoint,
                                  quarantine_feed=_feed(spark, location)):
         query.awaitTermination()
-    return spark.read.parquet(os.path.join(target, "receipts")).drop("batch")
+    return pos_feed.read_batches(spark, os.path.join(target, "receipts"),
+                                 pos_feed.INGESTED_RECEIPTS).drop("batch")
 
 
 def stream_hourly_takings(spark: SparkSession, location: str,
@@ -288,7 +289,8 @@ def stream_hourly_takings(spark: SparkSession, location: str,
     rollup = pos_feed.hourly_takings(pos_feed.counted_orders(_feed(spark, location)))
     pos_feed.start_changelog(rollup, os.path.join(target, "log"),
                              os.path.join(target, "_checkpoint")).awaitTermination()
-    return pos_feed.latest_values(spark, os.path.join(target, "log"), ["window_start"])
+    return pos_feed.latest_values(spark, os.path.join(target, "log"), ["window_start"],
+                                  rollup.schema)
 
 
 def stream_product_units_daily(spark: SparkSession, location: str,
@@ -298,7 +300,8 @@ def stream_product_units_daily(spark: SparkSession, location: str,
     rollup = pos_feed.product_units_daily(pos_feed.counted_orders(_feed(spark, location)))
     pos_feed.start_changelog(rollup, os.path.join(target, "log"),
                              os.path.join(target, "_checkpoint")).awaitTermination()
-    return pos_feed.latest_values(spark, os.path.join(target, "log"), ["sale_date", "product_id"])
+    return pos_feed.latest_values(spark, os.path.join(target, "log"),
+                                  ["sale_date", "product_id"], rollup.schema)
 
 
 # Insights -------------------------------------------------------------------

@@ -100,3 +100,16 @@ def test_product_units_daily(spark, tmp_path):
     assert rows[(dt.date(2025, 10, 1), 3)] == (3, D2("258.00"))
     assert rows[(dt.date(2025, 10, 1), None)] == (1, D2("10.00"))
     assert rows[(dt.date(2025, 10, 2), 3)] == (3, D2("258.00"))
+
+
+def test_empty_feed_gives_empty_results(spark, tmp_path):
+    from shopfloor import jobs
+    feed = tmp_path / "tables"
+    feed.mkdir()
+    # an empty feed: the table file exists but holds no orders
+    spark.createDataFrame([], SCHEMAS["pos_orders"]).write.parquet(str(feed / "pos_orders.parquet"))
+    got = jobs.ingest_pos_order_stream(spark, str(feed), output=str(tmp_path / "out"))
+    assert got.columns == ["sale_id", "sale_time", "total_amount"] and got.count() == 0
+    hourly = jobs.stream_hourly_takings(spark, str(feed), output=str(tmp_path / "h"))
+    assert hourly.columns == ["window_start", "takings", "order_count", "line_units"]
+    assert hourly.count() == 0
