@@ -134,3 +134,15 @@ def test_first_cell_display(spark):
     assert rows["bread_calendar_month_change"] == "2"
     # no Pomdale sales in this shop: a zero text value shows as 'None'
     assert rows["brand_head_to_head"] == "None"
+
+
+def test_report_on_a_shop_without_sales(spark, tmp_path):
+    from tests.fixtures import PRODUCTS
+    folder = write_tables(make_tables(spark, PRODUCTS, [], []), str(tmp_path / "empty"))
+    rows = {r.question_key: r.answer for r in
+            jobs.build_daily_report(spark, folder, REPORT_DATE, output=str(tmp_path / "o")).collect()}
+    assert len(rows) == 49
+    assert rows["eggs_revenue_yesterday"] == "₹ 0.00"
+    assert rows["best_seller_yesterday"] == "None"
+    assert rows["today_summary"] == "No sales today"
+    assert rows["average_daily_takings"] == "None"
