@@ -32,7 +32,8 @@ def receipts_between(receipts: DataFrame, since: dt.date | None,
     """Receipts with since 00:00 ≤ sale_time < (until + 1 day) 00:00.
 
     The bounds are literals on the stored column, so they reach the Parquet
-    scan as pushed filters (and prune month partitions of written tables).
+    scan as pushed filters; on tables written sorted by time, whole row
+    groups are skipped by their statistics.
     """
     if since is not None:
         receipts = receipts.where(F.col("sale_time") >= _day_start(since))
