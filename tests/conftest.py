@@ -7,15 +7,11 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from shopfloor.session import build_session  # noqa: E402
+from shopfloor.session import build_session
 
 
 def data_dir(name: str) -> str:
