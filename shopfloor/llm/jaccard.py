@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import phrases as ph
@@ -376,6 +376,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def ngram_jaccard_join(spark, tables: str) -> DataFrame:
+def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 % or more."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), 4, 85)

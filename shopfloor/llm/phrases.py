@@ -15,6 +15,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 BLOCK_BYTES = 4 << 20
+BLOCK_ROWS = 100_000
 PIECE_BYTES = 1 << 20
 BASE = 0xD6E8FEB86659FD93
 SPACE = np.zeros(256, dtype=bool)
@@ -96,8 +97,11 @@ def sequence_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], key: str, text: str = "text",
-                limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Keys (integers, never NULL) and UTF-8 texts, NULL read as empty, up to ``limit`` bytes a block."""
+                limit: int = BLOCK_BYTES, rows: int = BLOCK_ROWS) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Keys (integers, never NULL) and UTF-8 texts, NULL read as empty.
+
+    A block ends with the text that takes it to ``limit`` bytes or ``rows`` texts.
+    """
     ids: list[np.ndarray] = []
     texts: list[bytes] = []
     size = 0
@@ -109,7 +113,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], key: str, text: str = "text",
             ids.append(keys[i])
             texts.append(value)
             size += len(value) + 1
-            if size >= limit:
+            if size >= limit or len(ids) >= rows:
                 yield np.array(ids, dtype=np.int64), texts
                 ids, texts, size = [], [], 0
     if ids:

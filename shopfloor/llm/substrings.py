@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import phrases as ph
@@ -207,7 +207,21 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return joined.mapInArrow(_cut, f"row {kind}, n_words long, n_removed long, kept string")
 
 
-def substring_dedup(spark, tables: str) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents with their repeated passages cut, in the columns given.
+
+    Texts that lose nothing stay as they are, white space included; ``n_chars``,
+    if there is such a column, follows the text. No row is dropped.
+    """
+    def value(name: str) -> Column:
+        column, cut = F.col(f"row.`{name}`"), F.col("n_removed") > 0
+        changed = {"text": F.col("kept"), "n_chars": F.length("kept")}.get(name)
+        return column if changed is None else F.when(cut, changed).otherwise(column).alias(name)
+
+    return remove_repeats(docs, window).select(*[value(c) for c in docs.columns])
+
+
+def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Digest of every document after its repeated passages of 50 words are cut."""
     out = remove_repeats(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
     return out.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
