@@ -1,8 +1,10 @@
 """Dense, ordered row numbers without pulling a table into one task.
 
-Rows are range-partitioned on the ordering columns, numbered inside each
-partition, and shifted by the row counts of the partitions before them. Only
-the per-partition counts (one row per partition) are combined in one place.
+Rows are range-partitioned on the ordering columns, stored once with their
+place in their partition, and shifted by the row counts of the partitions
+before them. Only those counts (one row per partition) meet in one place.
+Range boundaries come from a sample of the rows, so the partitioned rows are
+stored before they are counted: a second evaluation could cut them elsewhere.
 """
 
 from __future__ import annotations
@@ -10,22 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.session import store_once
 
-def with_serial_ids(df: DataFrame, order: list[str], id_col: str,
+ROW_BITS = 33  # of monotonically_increasing_id: the place within a partition
+
+
+def with_serial_ids(df: DataFrame, order: list[str | Column], id_col: str,
                     start: Column | int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = start, start + 1, … in ``order`` (which must be unique)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*order)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    placed = store_once(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_at", F.monotonically_increasing_id()), "serial-ids")
+    part = F.shiftright("_at", ROW_BITS)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
-        .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos") - 1).cast("bigint")) \
-        .drop("_part", "_pos", "_offset")
+    place = F.col("_at") - F.shiftleft("_part", ROW_BITS)
+    return placed.withColumn("_part", part).join(F.broadcast(offsets), "_part") \
+        .withColumn(id_col, (start_col + F.col("_offset") + place).cast("bigint")) \
+        .drop("_part", "_at", "_offset")
 
 
 def assign_serial_ids(new: DataFrame, existing: DataFrame, key: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution picks join strategies and
 # partition counts at run time and splits skewed shuffle partitions; runtime
@@ -53,6 +53,17 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "shopfloor", name, uuid.uuid4().hex)
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Later steps then start from the stored rows: nothing is computed twice or
+    differently, and a lost executor costs only its running tasks.
+    """
+    path = scratch_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself earlier in the same run.
 
