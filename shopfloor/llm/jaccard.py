@@ -10,7 +10,8 @@ documents can be close to each other. The join goes from coarse to fine:
    classes by fingerprint that two linked sets, which differ in few shingles,
    are equal within at least one class that is not empty. Documents that share
    such a class form the first regions. Unrelated documents, all at distance
-   one from any pivot, never meet.
+   one from any pivot, never meet, and documents that share no more than a
+   passage hardly ever do.
 2. *Voronoi regions.* A region too large for one task gets pivots. Each
    document goes to its nearest pivot's region and, by the triangle
    inequality, to every region whose pivot is at most twice the link distance
@@ -42,10 +43,13 @@ BLOCKS_PER_PARTITION = 4
 # Shingles that one task compares at a time (8 bytes each).
 REGION_SHINGLES = 4_000_000
 PIVOTS = 8
-SMALL_SET = 34
+SHARED = 22
+SPOILERS = 1.9
 LEAF = 24
 
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+DEALT = pa.schema([("parent", pa.int64()), ("slot", pa.int32()), ("doc_id", pa.int64()), ("pivot", pa.int64()),
+                   ("linked", pa.bool_()), ("shingles", pa.binary())])
 SETS = pa.schema([("region", pa.int64()), ("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -91,32 +95,48 @@ def ring_bounds(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds + [bounds[-1] * 100 // percent + 1])
 
 
-def _class_marks(sets: np.ndarray, bounds: np.ndarray, percent: int, below: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, fingerprint) of each document's classes in its own ring, or the ring ``below``.
+def class_plan(percent: int, upper: int) -> tuple[int, int]:
+    """Classes per table, and marks in all, for sets whose smaller one has ``upper`` shingles at most.
 
-    Two linked sets whose smaller one has n shingles differ in at most
-    n * (100 - percent) / percent of them. The number of classes exceeds that
-    by so much that more of them than can differ are not empty (it fails with
-    a chance below 1e-8 per linked pair). Small sets instead mark each of their
-    first shingles by fingerprint: linked sets always share one of those.
+    Linked sets then differ in ``differ`` shingles at most. A class is spoiled
+    if one of those falls into it. There are enough marks for ``SHARED`` of
+    them to be equal on average, so a linked pair shares none with a chance
+    below 1e-9; sets that merely hold the same passage rarely share any.
     """
+    differ = upper * (100 - percent) // percent
+    if not differ:
+        return 1, 0     # only equal sets are linked
+    classes = int(np.ceil(differ / SPOILERS)) + 1
+    return classes, int(np.ceil(SHARED / (1 - 1 / classes) ** differ))
+
+
+def _class_marks(sets: np.ndarray, bounds: np.ndarray, percent: int, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """(document, fingerprint) of each document's classes in its own ring, or the ring ``below``."""
     n = np.diff(bounds)
     rings = ring_bounds(percent, int(n.max(initial=1)))
     ring = np.searchsorted(rings, n, side="right") - 1 - below
-    upper = rings[np.maximum(ring, 0) + 1]
-    classes = np.ceil(1.2 * upper * (100 - percent) / percent).astype(np.int64) + 12
-    owner = np.repeat(np.arange(len(n)), n)
-    small = (upper <= SMALL_SET)[owner]
-    within = np.arange(len(sets)) - bounds[:-1][owner]
-    used = (ring >= 0)[owner] & (~small | (within < (n - (percent * n + 99) // 100 + 1)[owner]))
-    owner, values, small, within = owner[used], sets[used], small[used], within[used]
-    part = ((values >> ph.U64(32)) * classes[owner].astype(ph.U64)) >> ph.U64(32)
-    part = np.where(small, within.astype(ph.U64), part)
-    starts = ph.runs(owner, part)
-    if not len(starts):
-        return owner, values
-    marks = np.add.reduceat(ph.mix(values), starts)
-    return owner[starts], ph.mix(marks + ph.mix(ring[owner[starts]].astype(ph.U64) + ph.U64(77)))
+    plans = np.array([class_plan(percent, int(upper) - 1) for upper in rings[1:]])
+    classes, marks = plans[np.maximum(ring, 0)].T
+    marks = np.where((ring >= 0) & (n > 0), marks, 0)
+    owners, found = [], []
+    for table in range(int(np.ceil(marks / classes).max(initial=0))):
+        docs = np.flatnonzero(marks > table * classes)
+        base = np.cumsum(classes[docs]) - classes[docs]
+        own = np.repeat(np.arange(len(docs)), n[docs])
+        place = np.arange(len(own)) - np.repeat(np.cumsum(n[docs]) - n[docs], n[docs]) + np.repeat(bounds[docs], n[docs])
+        values = ph.mix(sets[place] + ph.U64(table * 0x9E3779B97F4A7C15 % (1 << 64)))
+        part = (((values >> ph.U64(32)) * classes[docs][own].astype(ph.U64)) >> ph.U64(32)).astype(np.int64)
+        cell, values, size = base[own] + part, ph.mix(values), int(classes[docs].sum())
+        halves = [np.bincount(cell, (half & ph.U64(0xFFFFFFFF)).astype(float), size).astype(ph.U64)
+                  for half in (values, values >> ph.U64(32))]
+        owner = np.repeat(docs, classes[docs])
+        used = (halves[0] > 0) & (np.arange(size) - np.repeat(base, classes[docs]) < (marks - table * classes)[owner])
+        of_table = ph.mix(ring[owner[used]].astype(ph.U64) * ph.U64(4096) + ph.U64(table + 77))
+        owners.append(owner[used])
+        found.append(ph.mix(halves[0][used] * ph.U64(ph.BASE) + halves[1][used]) ^ of_table)
+    if not owners:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=ph.U64)
+    return np.concatenate(owners), np.concatenate(found)
 
 
 def _stars(marks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,31 +268,30 @@ def _join_region(percent: int):
     return join
 
 
-def _deal(percent: int, turn: int):
-    """Task function: sets next to their region's pivots to links and to Voronoi regions."""
+def _deal(percent: int):
+    """Task function: some sets of a region and its pivots to links and to Voronoi regions."""
     reach = 1 - percent / 100
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                own, far = np.frombuffer(row["shingles"], dtype=ph.U64), []
-                for pivot in row["pivots"]:
-                    other = np.frombuffer(pivot["shingles"], dtype=ph.U64)
-                    shared = len(np.intersect1d(own, other, assume_unique=True))
-                    union = len(own) + len(other) - shared
-                    far.append((1 - shared / union, 100 * shared >= percent * union, pivot["doc_id"]))
-                nearest = min(far)[0]
-                for slot, (distance, linked, pivot) in enumerate(far):
-                    if distance <= nearest + 2 * reach + 1e-9:
-                        out.append((row["region"], slot, row["doc_id"], pivot, linked, row["shingles"]))
-                    elif linked:
-                        out.append((row["region"], slot, row["doc_id"], pivot, linked, None))
-            columns = zip(*out, strict=True) if out else [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(),
-                                                          pa.binary()), strict=True)],
-                ["parent", "slot", "doc_id", "pivot", "linked", "shingles"])
+    def deal(sets: pa.Table, pivots: pa.Table) -> pa.Table:
+        ids, data = sets.column("doc_id").to_numpy(), sets.column("shingles").to_pylist()
+        if not len(ids):
+            return DEALT.empty_table()
+        size = np.array([len(d) // 8 for d in data])
+        all_sets, starts = np.frombuffer(b"".join(data), dtype=ph.U64), np.cumsum(size) - size
+        far, linked = [], []
+        for pivot in pivots.column("shingles").to_pylist():
+            other = np.frombuffer(pivot, dtype=ph.U64)
+            shared = np.add.reduceat(np.isin(all_sets, other).astype(np.int64), starts)
+            union = size + len(other) - shared
+            far.append(1 - shared / union)
+            linked.append(100 * shared >= percent * union)
+        near = np.array(far) <= np.min(far, axis=0) + 2 * reach + 1e-9
+        slot, row = np.nonzero(near | np.array(linked))
+        stays = near[slot, row]
+        return pa.table([
+            pa.array(np.repeat(sets.column("region").to_numpy()[:1], len(row))), pa.array(slot, pa.int32()), ids[row],
+            pivots.column("doc_id").to_numpy()[slot], np.array(linked)[slot, row],
+            pa.array([data[r] if s else None for r, s in zip(row, stays, strict=True)], pa.binary())], schema=DEALT)
 
     return deal
 
@@ -288,15 +307,18 @@ def _split(sets: DataFrame, percent: int, limit: int) -> tuple[DataFrame, list[D
         if large.isEmpty():
             small.append(sets)
             break
-        small.append(sets.join(large, "region", "left_anti"))
-        sets = sets.join(large.select("region"), "region")
+        # One row for every ``limit`` shingles at most, so it fits every task.
+        small.append(sets.join(F.broadcast(large), "region", "left_anti"))
+        sets = sets.join(F.broadcast(large.select("region")), "region")
         drawn = F.xxhash64("doc_id", F.lit(turn))
-        pivots = sets.groupBy("region", F.pmod(drawn, F.lit(PIVOTS)).alias("slot")) \
-            .agg(F.min_by(F.struct("doc_id", "shingles"), drawn).alias("pivot")) \
-            .groupBy("region").agg(F.collect_list("pivot").alias("pivots"))
-        dealt = stage(sets.join(pivots, "region").mapInArrow(
-            _deal(percent, turn),
-            "parent long, slot int, doc_id long, pivot long, linked boolean, shingles binary"), "regions")
+        parts = large.select("region", F.ceil(4 * F.col("size") / limit).cast("int").alias("parts"))
+        pivots = stage(sets.groupBy("region", F.pmod(drawn, F.lit(PIVOTS)).alias("slot")) \
+            .agg(F.min_by(F.struct("doc_id", "shingles"), drawn).alias("pivot")).select("region", "pivot.*") \
+            .join(F.broadcast(parts), "region") \
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), "pivots")
+        dealt = stage(sets.join(F.broadcast(parts), "region").withColumn("part", F.pmod(drawn, "parts").cast("int"))
+                      .groupBy("region", "part").cogroup(pivots.groupBy("region", "part")).applyInArrow(
+            _deal(percent), "parent long, slot int, doc_id long, pivot long, linked boolean, shingles binary"), "regions")
         links.append(dealt.where("linked and doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
         cells = dealt.where("shingles is not null").groupBy("parent", "slot") \
             .agg(size, F.every("linked").alias("done")).join(large.select(F.col("region").alias("parent"),
@@ -364,11 +386,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     shared = texts.mapInArrow(_pack(shingle_words, percent, blocks), PACKED).groupBy("block").applyInArrow(_meet, "a long, b long")
     regions = connected_components(shared).join(equal, F.col("id") == F.col("first"), "left_semi")
     several = regions.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = regions.join(several, "component").select(F.col("component").alias("region"), F.col("id").alias("doc_id"))
-    members = texts.join(members, "doc_id").select("region", "doc_id", "text") \
-        .mapInArrow(_set_rows(shingle_words), "region long, doc_id long, shingles binary")
-    members, found = _split(stage(members, "members"), percent, region_shingles)
-    links = copies.union(members.groupBy("region").applyInArrow(_join_region(percent), "a long, b long"))
+    members = stage(regions.join(several, "component").join(sets.withColumnRenamed("doc_id", "id"), "id").select(
+        F.col("component").alias("region"), F.col("id").alias("doc_id"), "n_shingles"), "members")
+    large = members.groupBy("region").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > region_shingles)
+    large = large.select("region").checkpoint()
+
+    def with_sets(some: DataFrame) -> DataFrame:
+        return texts.join(some, "doc_id").select("region", "doc_id", "text") \
+            .mapInArrow(_set_rows(shingle_words), "region long, doc_id long, shingles binary")
+
+    # At most one region for every ``region_shingles`` shingles of the corpus is large, so their ids fit every task.
+    small, found = [with_sets(members.join(F.broadcast(large), "region", "left_anti"))], []
+    if not large.isEmpty():
+        parts, found = _split(stage(with_sets(members.join(F.broadcast(large), "region")), "large-regions"),
+                              percent, region_shingles)
+        small.append(parts)
+    links = copies
+    for sets_of_regions in small:
+        links = links.union(sets_of_regions.groupBy("region").applyInArrow(_join_region(percent), "a long, b long"))
     for more in found:
         links = links.union(more)
     groups = connected_components(links)
