@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,16 @@ def _hang_smaller(edges: DataFrame) -> DataFrame:
     moved = edges.join(least, "hi").where("lo > least") \
         .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return moved.union(least.select("hi", "least")).distinct()
+
+
+def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest row connected with each row by pairs (a, b)."""
+    root = np.arange(size)
+    while True:
+        before = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+        if (root == before).all():
+            return root

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import phrases as ph
-from shopfloor.llm.components import connected_components
+from shopfloor.llm.components import connected_components, local_roots
 from shopfloor.llm.staging import stage
 
 SHINGLE_WORDS = 5
@@ -185,7 +185,7 @@ def _pack(size: int, percent: int, blocks: int):
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Task function: one block of marks to links between documents that share one."""
+    """Task function: one block of marks to one link for each document that shares some."""
     ids, marks, known = [], [], []
     for own, mark in zip(table.column("ids").to_pylist(), table.column("marks").to_pylist(), strict=True):
         (known if mark is None else ids).append(np.frombuffer(own, dtype=np.int64))
@@ -197,7 +197,10 @@ def _meet(table: pa.Table) -> pa.Table:
         _, left, right = _stars(np.concatenate(marks), np.concatenate(ids))
         a.append(left)
         b.append(right)
-    return pa.table([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], schema=LINKS)
+    own, row = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    root = local_roots(len(own), *np.split(row, 2))
+    hangs = root != np.arange(len(own))
+    return pa.table([own[root[hangs]], own[hangs]], schema=LINKS)
 
 
 # Voronoi regions

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import phrases as ph
-from shopfloor.llm.components import connected_components
+from shopfloor.llm.components import connected_components, local_roots
 from shopfloor.llm.staging import stage
 
 COSINE = 0.98
@@ -78,19 +78,6 @@ def _pairs(starts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarr
         at = to
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest row connected with each row by pairs (a, b)."""
-    root = np.arange(size)
-    while True:
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _verify(cosine: float):
     """Task function: buckets to each vector's number of close ones and a member of its group."""
 
@@ -112,7 +99,7 @@ def _verify(cosine: float):
             left.append(a)
             right.append(b)
         found = np.flatnonzero(links)
-        root = _roots(len(ids), np.concatenate(left), np.concatenate(right)) if left else ids
+        root = local_roots(len(ids), np.concatenate(left), np.concatenate(right)) if left else ids
         return pa.table({"vec_id": ids[found], "other": ids[root[found]], "links": links[found]})
 
     return task
