@@ -386,8 +386,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
     blocks = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = texts.mapInArrow(_pack(shingle_words, percent, blocks), PACKED).groupBy("block").applyInArrow(_meet, "a long, b long")
-    regions = connected_components(shared).join(equal, F.col("id") == F.col("first"), "left_semi")
+    distinct = texts.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    shared = distinct.mapInArrow(_pack(shingle_words, percent, blocks), PACKED).groupBy("block").applyInArrow(_meet, "a long, b long")
+    regions = connected_components(shared)
     several = regions.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage(regions.join(several, "component").join(sets.withColumnRenamed("doc_id", "id"), "id").select(
         F.col("component").alias("region"), F.col("id").alias("doc_id"), "n_shingles"), "members")
