@@ -17,7 +17,8 @@ from shopfloor.plans import (
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
 from shopfloor.session import scratch_location
 from shopfloor.sources.tables import (
-    RetailTables, read_retail_tables, read_table, write_retail_tables, write_table)
+    RetailTables, read_retail_tables, read_table, table_path, write_retail_tables,
+    write_table)
 from shopfloor.streaming import pos_feed
 
 DEFAULT_CUTOFF = dt.datetime(2024, 10, 1)
@@ -140,7 +141,7 @@ def load_sales_history(spark: SparkSession, location: str,
         raw.receipts, raw.sale_items, raw.products, staging=os.path.join(target, "_checked"))
     write_table(quarantine, target, "quarantine")
     write_retail_tables(RetailTables(raw.products, receipts, items), target)
-    return read_table(spark, target, "receipts").select(
+    return spark.read.parquet(table_path(target, "receipts")).select(
         "sale_id", "sale_time", F.col("total_amount").cast("decimal(18,2)").alias("total_amount"))
 
 
@@ -228,9 +229,10 @@ def invoice_lines(spark: SparkSession, location: str) -> DataFrame:
     return orders.invoice_lines(orders.stamp_orders(_requests(spark, location)))
 
 
-def invoice_outbox(spark: SparkSession, location: str) -> DataFrame:
-    """One unsent invoice message per order request."""
-    return orders.invoice_outbox(orders.stamp_orders(_requests(spark, location)))
+def invoice_outbox(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """One unsent invoice message per order request, written as the outbox table."""
+    messages = orders.invoice_outbox(orders.stamp_orders(_requests(spark, location)))
+    return spark.read.parquet(write_table(messages, _out(spark, output, "invoices"), "outbox"))
 
 
 def invoice_order_requests(spark: SparkSession, location: str,
@@ -267,7 +269,8 @@ def last_query_per_request(spark: SparkSession, location: str) -> DataFrame:
 # Streaming ------------------------------------------------------------------
 
 def _feed(spark: SparkSession, location: str) -> DataFrame:
-    return pos_feed.read_feed(spark, location, file_name="pos_orders.parquet")
+    # A glob path streams the table whether it is one file or a folder of part files.
+    return pos_feed.read_feed(spark, f"{location.rstrip('/')}/pos_orders.parque[t]")
 
 
 def ingest_pos_order_stream(spark: SparkSession, location: str, output: str | None = None,

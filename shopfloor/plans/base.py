@@ -70,6 +70,11 @@ class ReportBase:
             raise ValueError("this report base was built without all-history rollups")
         return self.history_takings
 
+    def needs(self, days: int) -> None:
+        """Refuse a question that looks further back than the windowed rollups reach."""
+        if days > LOOKBACK_DAYS:
+            raise ValueError(f"the question needs {days} days of sales; this base holds {LOOKBACK_DAYS}")
+
     def dates(self) -> DataFrame:
         """One row per report date."""
         if self._dates is None:

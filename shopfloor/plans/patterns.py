@@ -114,6 +114,7 @@ def trending_product(base: ReportBase, days: int = 7, missing_zero: bool = False
     periods has a NULL gain, which ranks first; ``missing_zero`` counts the
     missing period as 0 instead.
     """
+    base.needs(2 * days)
     rows = base.window_lines.where(joined() & current(2 * days))
     per_name = rows.groupBy(AS_OF, "name_en").agg(
         F.sum(F.when(current(days), F.col("units"))).alias("cur"),

@@ -30,6 +30,7 @@ def product_pace(base: ReportBase, selector: Column | None, days: int = 30,
     Given ``products``, every matching product gets a row, with 0 units and
     lines when it did not sell.
     """
+    base.needs(days)
     rows = base.window_lines.where(joined() & matches(selector) & current(days))
     # name and stock depend on product_id alone, so grouping by them adds no groups
     keys = [AS_OF, "product_id", "name_en", "current_stock"]
@@ -87,6 +88,7 @@ def bread_reorder_flag(base: ReportBase, products: DataFrame | None = None) -> D
 
 def butter_weekend_demand(base: ReportBase, weeks: int = 8) -> DataFrame:
     """Mean weekend units per Monday-based week with weekend sales in current(7 × weeks)."""
+    base.needs(7 * weeks)
     rows = base.window_lines.where(joined() & matches(name_has("butter"))
                                    & current(7 * weeks) & is_weekend())
     per_week = rows.groupBy(AS_OF, week_start(F.col("sale_date")).alias("week")) \
@@ -146,6 +148,7 @@ def milk_weekend_lift_90d(base: ReportBase) -> DataFrame:
 
 def units_sold(base: ReportBase, selector: Column | None, days: int) -> DataFrame:
     """Units of matching lines in current(days); 0 if none."""
+    base.needs(days)
     rows = base.window_lines.where(joined() & matches(selector) & current(days))
     return per_date(base, rows, [F.sum("units").alias("units")],
                     {"units": F.lit(0).cast("bigint")})
@@ -158,6 +161,7 @@ def eggs_units_last_7d(base: ReportBase) -> DataFrame:
 def demand(base: ReportBase, selector: Column | None, days: int, horizon: int,
            scale: int) -> DataFrame:
     """Units of matching lines in current(days) × horizon / days; NULL if none."""
+    base.needs(days)
     rows = base.window_lines.where(joined() & matches(selector) & current(days))
     totals = per_date(base, rows, [F.sum("units").alias("units")])
     value = round_to(ratio(F.col("units") * horizon, F.lit(days)), scale)

@@ -15,6 +15,7 @@ from shopfloor.plans.trends import compare_takings
 
 
 def takings_growth_30d(base: ReportBase, days: int = 30) -> DataFrame:
+    base.needs(2 * days)
     cmp = compare_takings(base, days)
     growth = percent_change(F.col("cur_takings"), F.col("prev_takings"), 1)
     return cmp.select(

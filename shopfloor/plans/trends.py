@@ -21,6 +21,7 @@ def _zero() -> Column:
 
 def compare_revenue(base: ReportBase, selector: Column | None, days: int) -> DataFrame:
     """Revenue of matching lines in current(days) and previous(days); 0.00 if none."""
+    base.needs(2 * days)
     rows = base.window_lines.where(joined() & matches(selector))
     return per_date(base, rows, [
         money_sum(F.when(current(days), F.col("revenue"))).alias("cur_revenue"),
@@ -30,6 +31,7 @@ def compare_revenue(base: ReportBase, selector: Column | None, days: int) -> Dat
 
 def compare_takings(base: ReportBase, days: int) -> DataFrame:
     """Receipt takings in current(days) and previous(days), exact; 0.00 if none."""
+    base.needs(2 * days)
     return per_date(base, base.window_takings, [
         money_sum(F.when(current(days), F.col("takings"))).alias("cur_takings"),
         money_sum(F.when(previous(days), F.col("takings"))).alias("prev_takings")],
@@ -102,6 +104,7 @@ def takings_week_over_week(base: ReportBase) -> DataFrame:
 
 def _name_revenue(base: ReportBase, days: int) -> DataFrame:
     """Per report date and name: revenue in current(days) and previous(days), 0 if none."""
+    base.needs(2 * days)
     rows = base.window_lines.where(joined() & (current(days) | previous(days)))
     return rows.groupBy(AS_OF, "name_en").agg(
         F.coalesce(money_sum(F.when(current(days), F.col("revenue"))), _zero()).alias("cur"),

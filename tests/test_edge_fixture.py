@@ -46,7 +46,7 @@ def test_day_bounds_and_empty_sum(base):
 
 def test_tie_goes_to_smaller_name(base):
     row = one(sales.best_seller_yesterday(base))
-    assert (row.name_en, row.units) == ("Farm Fresh Eggs", 2)
+    assert (row.name_en, row.units) == ("Brown Hen Eggs", 2)
 
 
 def test_week_starts_seven_days_back(base):
@@ -65,18 +65,18 @@ def test_takings_and_growth(base):
 
 def test_null_growth_ranks_last(full):
     row = one(trends.fastest_growing_product(full))
-    assert (row.name_en, row.growth_pct) == ("Farm Fresh Eggs", Decimal("200.0"))
+    assert (row.name_en, row.growth_pct) == ("Brown Hen Eggs", Decimal("200.0"))
 
 
 def test_hour_bounds(full):
-    assert one(patterns.morning_best_seller(full)).name_en == "Harvest Gold Bread"
-    assert one(patterns.evening_best_seller(full)).name_en == "Amul Butter"
+    assert one(patterns.morning_best_seller(full)).name_en == "Harbour Oat Bread"
+    assert one(patterns.evening_best_seller(full)).name_en == "Amul Herb Butter"
 
 
 def test_missing_week_wins_unless_counted_as_zero(base):
-    assert one(patterns.trending_product(base)).name_en == "Harvest Gold Bread"
+    assert one(patterns.trending_product(base)).name_en == "Harbour Oat Bread"
     row = one(patterns.trending_product(base, missing_zero=True))
-    assert (row.name_en, row.gain) == ("Farm Fresh Eggs", 4)
+    assert (row.name_en, row.gain) == ("Brown Hen Eggs", 4)
 
 
 def test_midnight_hour_label(full):
@@ -94,7 +94,7 @@ def test_line_weighted_cover(base):
 
 
 def test_cover_null_order(base):
-    assert one(stock.most_urgent_restock(base)).name_en == "Amul Butter"
+    assert one(stock.most_urgent_restock(base)).name_en == "Amul Herb Butter"
     assert one(stock.longest_lasting_stock(base)).name_en == "Loose Rice"
 
 
@@ -119,7 +119,7 @@ def test_brand_tie_goes_to_b(base):
 
 def test_today_summary_lists_names_in_order(base):
     assert one(summaries.today_summary(base)).summary == \
-        "Amul Taaza Milk: 2 units, Loose Rice: 1 units"
+        "Amul Valley Milk: 2 units, Loose Rice: 1 units"
 
 
 def test_biggest_drop_when_every_name_grew(full):
@@ -189,10 +189,10 @@ def test_odd_rows_follow_each_join(spark):
     assert one(sales.eggs_revenue_yesterday(b)).revenue == Decimal("168.00")
     top = {r.name_en: r.units for r in sales.top_sellers(b).collect()}
     # eggs: 2 + 1 + 3 + 2 seeded, + 1 from the timeless receipt, + 2 repeated
-    assert top["Farm Fresh Eggs"] == 11
+    assert top["Brown Hen Eggs"] == 11
     slow = {r.name_en: r.units for r in
             sales.rank_products(b, k=10, ascending=True, receipt_join=False).collect()}
-    assert slow["Farm Fresh Eggs"] == 16
+    assert slow["Brown Hen Eggs"] == 16
     # hour 9 holds the repeated line twice (4 units); the timeless receipt has no hour
     row = one(patterns.eggs_peak_hour(b))
     assert (row.peak_hour, row.label, row.units) == (9, "09 AM", 4)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor import jobs
 from shopfloor.operators.keys import with_serial_ids
 from shopfloor.plans import maintenance
+from shopfloor.plans.base import ReportBase
+from shopfloor.plans.summaries import takings_growth_30d
 from shopfloor.sources.tables import SCHEMAS, RetailTables
 from tests.fixtures import make_tables, shop_rows, write_tables
 
@@ -145,3 +148,15 @@ def test_price_lines_drop_unknown_and_unpriced(spark):
     ids = {r.item_id for r in priced}
     assert 500 not in ids and 501 not in ids
     assert all(r.product_id != 6 for r in priced)
+
+
+def test_serial_ids_stay_unique_at_size(spark):
+    names = spark.range(0, 600_000, 1, 16).withColumnRenamed("id", "k").repartition(64)
+    ids = with_serial_ids(names, ["k"], "n", partitions=64)
+    assert ids.where("n = k").count() == 600_000
+
+
+def test_questions_refuse_more_history_than_their_base_holds(spark):
+    base = ReportBase(dt.date(2025, 11, 26), dt.date(2025, 11, 26), spark.range(0), spark.range(0))
+    with pytest.raises(ValueError, match="120 days"):
+        takings_growth_30d(base, days=60)

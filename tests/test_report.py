@@ -29,10 +29,10 @@ def test_daily_report_has_49_answers(spark, shop, tmp_path):
     assert answers["eggs_revenue_yesterday"] == "₹ 168.00"
     assert answers["total_revenue_yesterday"] == "₹ 258.00"
     assert answers["average_daily_takings"] == "₹ 246.86"
-    assert answers["best_seller_yesterday"] == "Farm Fresh Eggs"
+    assert answers["best_seller_yesterday"] == "Brown Hen Eggs"
     # product and brand selectors find nothing in this shop: no row means 'None'
     assert answers["brand_revenue_yesterday"] == "₹ 0.00"
-    assert answers["today_summary"] == "Amul Taaza Milk: 2 units, Loose Rice: 1 units"
+    assert answers["today_summary"] == "Amul Valley Milk: 2 units, Loose Rice: 1 units"
     assert answers["peak_takings_hour"] == "12 AM - 01 AM"
     assert answers["takings_growth_30d"] == "296.6%"
     assert all(r.as_of == REPORT_DATE for r in rows)
@@ -41,7 +41,7 @@ def test_daily_report_has_49_answers(spark, shop, tmp_path):
 def test_top_sellers_answer_lists_all_names(spark, shop, tmp_path):
     rows = jobs.build_daily_report(spark, shop, REPORT_DATE, output=str(tmp_path)).collect()
     top = [r.answer for r in rows if r.question_key == "top_sellers"][0]
-    assert top.split(", ")[0] == "Farm Fresh Eggs" and len(top.split(", ")) == 5
+    assert top.split(", ")[0] == "Brown Hen Eggs" and len(top.split(", ")) == 5
 
 
 def test_document_holds_every_answer_in_order(spark, shop, tmp_path):
@@ -128,7 +128,7 @@ def test_first_cell_display(spark):
     rows = {r.question_key: r.answer for r in report.report_answers(base, first_cell=True).collect()}
     assert rows["eggs_revenue_yesterday"] == "₹ 168.00"
     assert rows["butter_revenue_yesterday"] == "₹ 0.00"
-    assert rows["top_sellers"] == "Farm Fresh Eggs"
+    assert rows["top_sellers"] == "Brown Hen Eggs"
     assert rows["units_this_week"] == "7"
     assert rows["eggs_week_over_week"] == "420.00"
     assert rows["bread_calendar_month_change"] == "2"

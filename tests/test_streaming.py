@@ -6,8 +6,10 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from shopfloor import jobs
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import pos_feed
+from tests.conftest import data_dir
 
 D2 = Decimal
 
@@ -113,3 +115,11 @@ def test_empty_feed_gives_empty_results(spark, tmp_path):
     hourly = jobs.stream_hourly_takings(spark, str(feed), output=str(tmp_path / "h"))
     assert hourly.columns == ["window_start", "takings", "order_count", "line_units"]
     assert hourly.count() == 0
+
+
+def test_jobs_read_the_feed_as_file_and_as_folder(spark, tmp_path):
+    rows = spark.read.schema(SCHEMAS["pos_orders"]).parquet(f"{data_dir('sf0.001')}/pos_orders.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "shop" / "pos_orders.parquet"))
+    of_file = jobs.ingest_pos_order_stream(spark, data_dir("sf0.001"), str(tmp_path / "a"))
+    of_folder = jobs.ingest_pos_order_stream(spark, str(tmp_path / "shop"), str(tmp_path / "b"))
+    assert of_file.count() == of_folder.count() > 0
