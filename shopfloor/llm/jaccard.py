@@ -19,7 +19,9 @@ documents can be close to each other. The join goes from coarse to fine:
    are small. A region in which every document links with the pivot is one
    group already and needs no further work.
 3. *Exact join.* Within a small region the same steps run in memory, down to
-   comparisons of whole sets.
+   comparisons of whole sets. Where pivots do not thin a region out, as with
+   texts around one common passage, only sets that share a rare shingle are
+   compared.
 
 Only links that connect something new are written, never all pairs of a group.
 """
@@ -27,6 +29,7 @@ Only links that connect something new are written, never all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -221,8 +224,8 @@ class _Region:
         """Distance of each member from the pivot; every link found is recorded."""
         own = self.codes[self.starts[pivot]:self.starts[pivot] + self.sizes[pivot]]
         self.seen[own] = 1
-        if len(members) == len(self.sizes):
-            shared = np.add.reduceat(self.seen[self.codes], self.starts)
+        if 8 * len(members) > len(self.sizes):
+            shared = np.add.reduceat(self.seen[self.codes], self.starts)[members]
         else:
             shared = np.array([self.seen[self.codes[s:s + n]].sum() for s, n in
                                zip(self.starts[members], self.sizes[members], strict=True)])
@@ -254,8 +257,35 @@ class _Region:
                     self.join(cell)
                 return
         groups, counts = np.unique(self.group[members], return_counts=True)
-        for pivot in members[self.group[members] != groups[counts.argmax()]]:
-            self.measure(pivot, members)
+        largest = members[self.group[members] == groups[counts.argmax()]][0]
+        for pivot in members:
+            # Of two linked members in different groups, one is never in the largest, so its turn comes.
+            if self.group[pivot] != self.group[largest]:
+                near = self.partners(pivot)
+                near = near[self.group[near] != self.group[pivot]]
+                if len(near):
+                    self.measure(pivot, near)
+
+    @cached_property
+    def rare(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each set's rarest shingles, one more than it may lack in a linked set, and who holds them.
+
+        Linked sets share at least one of them. Returns the shingles by set,
+        where each set's begin (and end), and holders by shingle likewise.
+        """
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        order = np.lexsort((self.codes, np.bincount(self.codes)[self.codes], owner))
+        most = self.sizes - -(-self.percent * self.sizes // 100) + 1
+        kept = order[np.arange(len(order)) - self.starts[owner] < most[owner]]
+        codes, owner = self.codes[kept], owner[kept]
+        return (codes, np.append(0, np.cumsum(most)), owner[np.argsort(codes, kind="stable")],
+                np.append(0, np.cumsum(np.bincount(codes, minlength=len(self.seen)))))
+
+    def partners(self, pivot: int) -> np.ndarray:
+        """Every set that may be linked with the pivot: those that share one of its rarest shingles."""
+        codes, starts, holders, begins = self.rare
+        own = codes[starts[pivot]:starts[pivot + 1]]
+        return np.unique(np.concatenate([holders[begins[c]:begins[c + 1]] for c in own]))
 
 
 def _join_region(percent: int):
