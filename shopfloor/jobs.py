@@ -158,8 +158,13 @@ def rollup_sale_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_retail_constraints(spark: SparkSession, location: str) -> DataFrame:
-    """Violation counts per table and rule."""
-    return maintenance.check_constraints(read_retail_tables(spark, location))
+    """Violation counts per table and rule.
+
+    Tables are checked as stored: a cast to the declared types would end the
+    job at the first total that is out of range, instead of counting it.
+    """
+    stored = (spark.read.parquet(table_path(location, name)) for name in ("products", "receipts", "sale_items"))
+    return maintenance.check_constraints(RetailTables(*stored))
 
 
 def delete_receipts_cascade(spark: SparkSession, location: str,

@@ -77,6 +77,15 @@ def test_constraint_report_counts_every_rule(spark):
     assert rows[("receipts", "pk_null")] == 0
 
 
+def test_constraint_report_counts_totals_out_of_range(spark, workdir):
+    tables = make_tables(spark)
+    wide = tables.receipts.withColumn("total_amount", F.when(F.col("sale_id") == 2, F.lit(250_000_000)).otherwise(
+        F.col("total_amount")).cast("decimal(18,2)"))
+    folder = write_tables(RetailTables(tables.products, wide, tables.sale_items), workdir)
+    rows = {r.rule: r.violations for r in jobs.check_retail_constraints(spark, folder).where("table_name = 'receipts'").collect()}
+    assert rows == {"pk_null": 0, "pk_duplicate": 0, "total_out_of_range": 1}
+
+
 def test_cascade_keeps_orphans_and_timeless(spark):
     p, h, l_ = shop_rows()
     h = h + [(70, None, Decimal("1.00"))]
