@@ -175,7 +175,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
     """
     marks = labels.select(F.col("doc_id").alias("of"), "quality")
     known = with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics")
-    model = train_quality(known.join(marks, F.col("doc_id") == F.col("of")), max_rows)
+    model = train_quality(stage(known.join(marks, F.col("doc_id") == F.col("of")), "quality-labelled"), max_rows)
     scored = with_statistics(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
     return scored.where(model.score() >= threshold).select("row.*")
 
