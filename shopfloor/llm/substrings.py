@@ -58,6 +58,23 @@ def _first_holders(phrases: np.ndarray, docs: np.ndarray, places: np.ndarray) ->
     return first
 
 
+def _longest(doc: np.ndarray, start: np.ndarray, n: np.ndarray, window: int) -> list[int]:
+    """Greedy choice of factors, in order of document and start, that cover the same words as all of them.
+
+    Of the factors that begin before the last one's end, or right at it, the next is the one that reaches farthest.
+    """
+    # Rows that repeat a document's id begin anew; within one text, later factors also end later.
+    anew = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] <= (start + n - window)[:-1]))[:len(doc)]
+    text = np.cumsum(anew) << 32
+    following = np.searchsorted(text + start, text + start + n, side="right") - 1
+    following = np.maximum(following, np.arange(len(doc)) + 1).tolist()
+    used, row = [], 0
+    while row < len(following):
+        used.append(row)
+        row = following[row]
+    return used
+
+
 def _factors(docs: np.ndarray, places: np.ndarray, first: np.ndarray, window: int) -> pa.RecordBatch:
     """Greedy factors from phrases, in order of document and place, and their first holders' rows."""
     copied = np.flatnonzero(docs[first] != docs)
@@ -65,6 +82,8 @@ def _factors(docs: np.ndarray, places: np.ndarray, first: np.ndarray, window: in
     step = np.arange(len(copied))
     starts = ph.runs(doc, at - step, src, src_at - step)
     n = np.diff(np.append(starts, len(copied))) + window - 1
+    used = _longest(doc[starts], at[starts], n, window)
+    starts, n = starts[used], n[used]
     return pa.RecordBatch.from_arrays(
         [pa.array(x, t.type) for x, t in zip(
             (doc[starts], at[starts], n, src[starts], src_at[starts]), FACTORS, strict=True)],

@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -138,3 +139,38 @@ def test_quality_of_held_out_texts(spark):
     ids = {r.doc_id for r in kept.collect()}
     assert len(ids & set(range(1, 400, 2))) >= 198 and len(ids & set(range(401, 600, 2))) <= 1
     assert quality.keep_good(table, marks.where("false")).count() == table.count()
+
+
+def test_chosen_factors_cover_the_words_of_all():
+    rng = np.random.default_rng(3)
+    window = 5
+    for _ in range(200):
+        rows = []
+        for doc in range(rng.integers(0, 4)):
+            for _ in range(rng.integers(1, 3)):     # a repeated id starts anew
+                places = np.flatnonzero(rng.random(60) < rng.choice([0.2, 0.9]))
+                cuts = np.flatnonzero(np.append(True, (np.diff(places) > 1) | (rng.random(max(len(places) - 1, 0)) < 0.5)))
+                ends = np.append(cuts[1:], len(places))
+                rows += [(doc, places[a], b - a + window - 1) for a, b in zip(cuts, ends, strict=True) if b > a]
+        table = np.array(rows, dtype=np.int64).reshape(-1, 3)
+        used = table[substrings._longest(*table.T, window)]
+
+        def covered(factors):
+            return {(doc, at) for doc, start, n in factors.tolist() for at in range(start, start + n)}
+
+        assert covered(used) == covered(table)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_region_links_match_brute_force(percent):
+    rng = np.random.default_rng(percent)
+    common = rng.integers(0, 1000, 30)
+    for n in rng.integers(1, 60, 20):
+        sets = [np.unique(np.concatenate([common[rng.random(30) < 0.95], rng.integers(0, 3000, rng.integers(1, 6))]))
+                .astype(np.uint64) for _ in range(n)]
+        region = jaccard._Region(sets, percent)
+        region.join(np.arange(n))
+        pairs = [(a, b) for a in range(n) for b in range(a + 1)
+                 if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+        found = np.array(region.links, dtype=np.int64).reshape(-1, 2)
+        assert (jaccard.local_roots(n, *found.T) == jaccard.local_roots(n, *np.array(pairs).T)).all()
