@@ -51,8 +51,8 @@ SPOILERS = 1.9
 LEAF = 24
 
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-DEALT = pa.schema([("parent", pa.int64()), ("slot", pa.int32()), ("doc_id", pa.int64()), ("pivot", pa.int64()),
-                   ("linked", pa.bool_()), ("shingles", pa.binary())])
+DEALT = pa.schema([("parent", pa.int64()), ("doc_id", pa.int64()), ("pivot", pa.int64()), ("linked", pa.bool_()),
+                   ("shingles", pa.binary())])
 SETS = pa.schema([("region", pa.int64()), ("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -302,7 +302,10 @@ def _join_region(percent: int):
 
 
 def _deal(percent: int):
-    """Task function: some sets of a region and its pivots to links and to Voronoi regions."""
+    """Task function: some sets of a region and its pivots to links and to Voronoi regions.
+
+    A Voronoi region goes by its pivot's doc_id: tasks may get the pivots in different orders.
+    """
     reach = 1 - percent / 100
 
     def deal(sets: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -319,11 +322,11 @@ def _deal(percent: int):
             far.append(1 - shared / union)
             linked.append(100 * shared >= percent * union)
         near = np.array(far) <= np.min(far, axis=0) + 2 * reach + 1e-9
-        slot, row = np.nonzero(near | np.array(linked))
-        stays = near[slot, row]
+        place, row = np.nonzero(near | np.array(linked))
+        stays = near[place, row]
         return pa.table([
-            pa.array(np.repeat(sets.column("region").to_numpy()[:1], len(row))), pa.array(slot, pa.int32()), ids[row],
-            pivots.column("doc_id").to_numpy()[slot], np.array(linked)[slot, row],
+            pa.array(np.repeat(sets.column("region").to_numpy()[:1], len(row))), ids[row],
+            pivots.column("doc_id").to_numpy()[place], np.array(linked)[place, row],
             pa.array([data[r] if s else None for r, s in zip(row, stays, strict=True)], pa.binary())], schema=DEALT)
 
     return deal
@@ -351,14 +354,14 @@ def _split(sets: DataFrame, percent: int, limit: int) -> tuple[DataFrame, list[D
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), "pivots")
         dealt = stage(sets.join(F.broadcast(parts), "region").withColumn("part", F.pmod(drawn, "parts").cast("int"))
                       .groupBy("region", "part").cogroup(pivots.groupBy("region", "part")).applyInArrow(
-            _deal(percent), "parent long, slot int, doc_id long, pivot long, linked boolean, shingles binary"), "regions")
+            _deal(percent), "parent long, doc_id long, pivot long, linked boolean, shingles binary"), "regions")
         links.append(dealt.where("linked and doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-        cells = dealt.where("shingles is not null").groupBy("parent", "slot") \
+        cells = dealt.where("shingles is not null").groupBy("parent", "pivot") \
             .agg(size, F.every("linked").alias("done")).join(large.select(F.col("region").alias("parent"),
                                                                          F.col("size").alias("whole")), "parent") \
-            .where("not done").select("parent", "slot", (F.col("size") > 0.8 * F.col("whole")).alias("dense"), "size")
-        cells = dealt.where("shingles is not null").join(cells, ["parent", "slot"])
-        region = F.xxhash64("parent", "slot", F.lit(turn)).alias("region")
+            .where("not done").select("parent", "pivot", (F.col("size") > 0.8 * F.col("whole")).alias("dense"), "size")
+        cells = dealt.where("shingles is not null").join(cells, ["parent", "pivot"])
+        region = F.xxhash64("parent", "pivot", F.lit(turn)).alias("region")
         small.append(_block_pairs(cells.where("dense"), region, limit))
         sets = cells.where("not dense").select(region, "doc_id", "shingles")
         turn += 1

@@ -174,3 +174,28 @@ def test_region_links_match_brute_force(percent):
                  if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
         found = np.array(region.links, dtype=np.int64).reshape(-1, 2)
         assert (jaccard.local_roots(n, *found.T) == jaccard.local_roots(n, *np.array(pairs).T)).all()
+
+
+def test_split_regions_keep_links_whatever_the_order_of_pivots(spark, monkeypatch):
+    deal_in_order = jaccard._deal
+
+    def deal_in_any_order(percent):
+        deal = deal_in_order(percent)
+
+        def shuffled(sets, pivots):
+            odd = sets.num_rows and sets.column("doc_id")[0].as_py() % 2
+            return deal(sets, pivots.take(list(range(pivots.num_rows))[::-1 if odd else 1]))
+
+        return shuffled
+
+    monkeypatch.setattr(jaccard, "_deal", deal_in_any_order)
+    # Six chains of sets; only neighbours in a chain are linked.
+    sets = [np.arange(100, dtype=np.uint64) + np.uint64(10_000 * chain + 8 * i) for chain in range(6) for i in range(20)]
+    table = spark.createDataFrame([(1, i, bytearray(s.tobytes())) for i, s in enumerate(sets)],
+                                  "region long, doc_id long, shingles binary")
+    small, links = jaccard._split(table, 80, 3000)
+    found = small.groupBy("region").applyInArrow(jaccard._join_region(80), "a long, b long")
+    for more in links:
+        found = found.union(more)
+    pairs = np.array(found.collect(), dtype=np.int64).reshape(-1, 2)
+    assert (jaccard.local_roots(len(sets), *pairs.T) == np.repeat(np.arange(0, 120, 20), 20)).all()
