@@ -9,6 +9,10 @@ place of the same document. Where a factor ends, the phrases that straddle its
 boundary are looked up like all others, so passages stitched together from
 several documents are found whole.
 
+Phrases are compared by two independent fingerprints of 64 and 24 bits. One of
+64 bits alone is not enough: a corpus of some billion phrases may hold two
+different ones that share it, and clean words would be cut.
+
 Phrases go to blocks by their seed, the smallest fingerprint of eight words
 within them. Neighbouring phrases mostly share it, so they travel, and come
 back, as runs. Phrases that repeat within a task's own documents are resolved
@@ -31,8 +35,10 @@ from shopfloor.llm import phrases as ph
 WINDOW = 50
 SEED_WORDS = 8
 BLOCKS_PER_PARTITION = 4
+CHECK_BYTES = 3
+CHECK_SALT = 0x9E3779B97F4A7C15
 
-PACKED = pa.schema([("block", pa.int32())] + [(c, pa.binary()) for c in ("docs", "starts", "lengths", "phrases")])
+PACKED = pa.schema([("block", pa.int32())] + [(c, pa.binary()) for c in ("docs", "starts", "lengths", "phrases", "checks")])
 FACTORS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n_words", pa.int32()),
                      ("source_id", pa.int64()), ("source_start", pa.int32())])
 FACTOR_TYPE = "doc_id long, start int, n_words int, source_id long, source_start int"
@@ -49,10 +55,17 @@ def _seeds(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _first_holders(phrases: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _checks(words: np.ndarray, window: int) -> np.ndarray:
+    """Second fingerprint of every phrase, as three bytes."""
+    found = ph.phrase_hashes(ph.mix(words ^ ph.U64(CHECK_SALT)), window)
+    return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CHECK_BYTES]
+
+
+def _first_holders(phrases: np.ndarray, checks: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each row, the row that holds the same phrase first, by document and place."""
-    order = np.lexsort((places, docs, phrases))
-    starts = ph.runs(phrases[order])
+    check = checks.astype(np.int32) @ np.array([1, 1 << 8, 1 << 16], dtype=np.int32)
+    order = np.lexsort((places, docs, check, phrases))
+    starts = ph.runs(phrases[order], check[order])
     first = np.empty(len(order), dtype=np.int64)
     first[order] = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
     return first
@@ -104,15 +117,15 @@ def _pack(window: int, blocks: int):
             whole = np.flatnonzero(owner[:len(words) - window + 1] == owner[window - 1:])
             if not len(whole):
                 continue
-            phrases = ph.phrase_hashes(words, window)[whole]
+            phrases, checks = ph.phrase_hashes(words, window)[whole], _checks(words, window)[whole]
             block = (ph.mix(_seeds(words, window)[whole]) % ph.U64(blocks)).astype(np.int32)
             docs, places = ids[owner[whole]], (whole - bounds[owner[whole]]).astype(np.int32)
-            first = _first_holders(phrases, docs, places)
+            first = _first_holders(phrases, checks, docs, places)
             known = _factors(docs, places, first, window)
             if known.num_rows:
                 yield _known_rows(known, (turn * 7919 + int(ids[0])) % blocks)
             sent = np.flatnonzero(docs[first] == docs)
-            yield from _packed_rows(docs[sent], places[sent], block[sent], phrases[sent])
+            yield from _packed_rows(docs[sent], places[sent], block[sent], phrases[sent], checks[sent])
 
     return pack
 
@@ -122,14 +135,14 @@ def _known_rows(known: pa.RecordBatch, block: int) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, FACTORS) as out:
         out.write_batch(known)
-    row = [[block], [sink.getvalue().to_pybytes()], [None], [None], [None]]
+    row = [[block], [sink.getvalue().to_pybytes()], [None], [None], [None], [None]]
     return pa.RecordBatch.from_arrays([pa.array(x, t.type) for x, t in zip(row, PACKED, strict=True)], schema=PACKED)
 
 
-def _packed_rows(docs, places, block, phrases) -> Iterator[pa.RecordBatch]:
-    """One row per block: runs of neighbouring phrases, and the phrases themselves."""
+def _packed_rows(docs, places, block, phrases, checks) -> Iterator[pa.RecordBatch]:
+    """One row per block: runs of neighbouring phrases, and the fingerprints of each phrase."""
     order = np.argsort(block, kind="stable")
-    docs, places, block, phrases = docs[order], places[order], block[order], phrases[order]
+    docs, places, block, phrases, checks = docs[order], places[order], block[order], phrases[order], checks[order]
     starts = ph.runs(docs, places - np.arange(len(places)), block)
     lengths = np.diff(np.append(starts, len(docs))).astype(np.int32)
     cuts = ph.runs(block)
@@ -139,7 +152,8 @@ def _packed_rows(docs, places, block, phrases) -> Iterator[pa.RecordBatch]:
                [docs[starts[a:b]].tobytes() for a, b in zip(run_cuts[:-1], run_cuts[1:], strict=True)],
                [places[starts[a:b]].tobytes() for a, b in zip(run_cuts[:-1], run_cuts[1:], strict=True)],
                [lengths[a:b].tobytes() for a, b in zip(run_cuts[:-1], run_cuts[1:], strict=True)],
-               [phrases[a:b].tobytes() for a, b in zip(cuts_end[:-1], cuts_end[1:], strict=True)]]
+               [phrases[a:b].tobytes() for a, b in zip(cuts_end[:-1], cuts_end[1:], strict=True)],
+               [checks[a:b].tobytes() for a, b in zip(cuts_end[:-1], cuts_end[1:], strict=True)]]
     yield pa.RecordBatch.from_arrays([pa.array(x, t.type) for x, t in zip(columns, PACKED, strict=True)], schema=PACKED)
 
 
@@ -148,19 +162,19 @@ def _parse_block(window: int):
 
     def parse(table: pa.Table) -> pa.Table:
         found, parts = [], []
-        for docs, places, lengths, phrases in zip(*(table.column(c).to_pylist() for c in PACKED.names[1:]), strict=True):
+        for docs, places, lengths, phrases, checks in zip(*(table.column(c).to_pylist() for c in PACKED.names[1:]), strict=True):
             if phrases is None:
                 found += pa.ipc.open_stream(docs).read_all().to_batches()
             else:
-                parts.append((docs, places, lengths, phrases))
+                parts.append((docs, places, lengths, phrases, checks))
         if parts:
-            docs, places, lengths, phrases = (
-                np.frombuffer(b"".join(column), dtype=kind)
-                for column, kind in zip(zip(*parts, strict=True), (np.int64, np.int32, np.int32, ph.U64), strict=True))
+            kinds = (np.int64, np.int32, np.int32, ph.U64, np.uint8)
+            docs, places, lengths, phrases, checks = (
+                np.frombuffer(b"".join(column), dtype=kind) for column, kind in zip(zip(*parts, strict=True), kinds, strict=True))
             ends = np.cumsum(lengths)
             places = np.repeat(places, lengths) + np.arange(len(phrases), dtype=np.int64) - np.repeat(ends - lengths, lengths)
             docs = np.repeat(docs, lengths)
-            found.append(_factors(docs, places, _first_holders(phrases, docs, places), window))
+            found.append(_factors(docs, places, _first_holders(phrases, checks.reshape(-1, CHECK_BYTES), docs, places), window))
         return pa.Table.from_batches(found, schema=FACTORS)
 
     return parse
@@ -181,7 +195,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     blocks = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.where(F.col("doc_id").isNotNull()) \
         .select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(_pack(window, blocks), "block int, docs binary, starts binary, lengths binary, phrases binary")
+        .mapInArrow(_pack(window, blocks), "block int, docs binary, starts binary, lengths binary, phrases binary, checks binary")
     return packed.groupBy("block").applyInArrow(_parse_block(window), FACTOR_TYPE)
 
 

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from shopfloor.llm import jaccard, language, mixing, pieces, quality, substrings
+from shopfloor.llm import jaccard, language, mixing, phrases, pieces, quality, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +79,18 @@ def test_repeats_match_brute_force(spark, docs):
     assert substrings.cut_repeats(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_different_passages_with_one_fingerprint_stay(spark, partitions):
+    # Made-up words, chosen so that both passages have the same 64-bit fingerprint.
+    numbers, rest = [2706, 41976, 46363, 82831, 79263, 78891, 29883, 56034], prose(7, 42)
+    passages = [" ".join([f"{letter}{n}" for n in numbers] + [rest]) for letter in "ab"]
+    marks = [phrases.phrase_hashes(phrases.hash_words(p.encode())[0], 50).tolist() for p in passages]
+    assert marks[0] == marks[1] and len(marks[0]) == 1
+    table = spark.createDataFrame(list(enumerate([*passages, passages[1]])), "doc_id long, text string")
+    kept = {r.row.doc_id: r.kept for r in substrings.remove_repeats(table.repartition(partitions, "doc_id")).collect()}
+    assert kept == {0: passages[0], 1: passages[1], 2: ""}
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, prose(i, 1 + i % 7), None, [None, "a", "b", "c"][i % 4], 0) for i in range(4000)]
     many = spark.createDataFrame([*rows, (None, None, None, None, None)], SCHEMA)
