@@ -4,11 +4,11 @@ Archives are standard: one gzip member per record, so that every record can be
 checked and read by itself. Pages with equal payloads are stored once; the
 others become revisit records that name the stored one.
 
-The reader trusts nothing. A record counts when its member inflates with the
-right checksum, its version line and headers parse, and its block has the
-stated length and digest. After a failed check the reader looks for the next
-place where a valid member or version line begins, goes on from there, and
-reports the bytes it passed over as a gap.
+The reader takes members with several records too, and trusts nothing. A record
+counts when its member inflates with the right checksum, its version line and
+headers parse, and its block has the stated length and digest. After a failed
+check the reader looks for the next place where a valid member or version line
+begins, goes on from there, and reports the bytes it passed over as a gap.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,13 +32,16 @@ VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI = "urn:page:"
 BATCH_ROWS = 1000
+PIECE_BYTES = 1 << 14
 
 RECORDS = pa.schema([
     ("archive", pa.string()), ("start", pa.int64()), ("length", pa.int64()), ("fault", pa.string()),
     ("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("url", pa.string()),
-    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
+    ("inner_start", pa.int64()), ("inner_length", pa.int64())])
 RECORD_TYPE = "archive string, start long, length long, fault string, record_id string, record_type string, " \
-    "refers_to string, url string, payload_bytes long, payload_digest string, payload binary"
+    "refers_to string, url string, payload_bytes long, payload_digest string, payload binary, " \
+    "inner_start long, inner_length long"
 
 
 def sha1_base32(data: bytes) -> str:
@@ -138,46 +142,63 @@ def _parse(data: bytes, at: int) -> tuple[int, dict]:
         "url": head.get("warc-target-uri"), "payload_bytes": n_bytes, "payload_digest": digest, "payload": payload}
 
 
-def _record_at(data: bytes, at: int) -> tuple[int, dict | None]:
-    """Like _parse, for a gzip member or a plain record; an empty member holds no record."""
-    if data[at:at + 3] != b"\x1f\x8b\x08":
-        return _parse(data, at)
-    inflater = zlib.decompressobj(31)
-    try:
-        text = inflater.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("damaged gzip member") from error
-    if not inflater.eof:
-        raise ValueError("gzip member does not end")
-    end = len(data) - len(inflater.unused_data)
-    if not text:
-        return end, None
-    size, fields = _parse(text, 0)
-    if size != len(text):
-        raise ValueError("member holds more than a record")
-    return end, fields
-
-
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
-    """Yield (start, end, fault, fields) for each valid record and each gap of an archive."""
+def _passes(data: bytes, read: Callable[[bytes, int], tuple], begins: re.Pattern) -> Iterator[tuple]:
+    """Yield (start, end, fault, found) for whatever ``read`` finds and for each gap, where nothing is found."""
     at, gap, fault = 0, None, None
     while at < len(data):
         try:
-            end, fields = _record_at(data, at)
+            end, found = read(data, at)
         except ValueError as error:
             if gap is None:
                 gap, fault = at, str(error)
-            following = START.search(data, at + 1)
+            following = begins.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
-            yield gap, at, fault, {}
+            yield gap, at, fault, None
             gap = None
-        if fields is not None:
-            yield at, end, None, fields
+        yield at, end, None, found
         at = end
     if gap is not None:
-        yield gap, len(data), fault, {}
+        yield gap, len(data), fault, None
+
+
+def _held_at(data: bytes, at: int) -> tuple[int, Iterable[tuple[str | None, dict]]]:
+    """End of the gzip member or plain record at ``at``, and (fault, fields) of all that it holds.
+
+    An empty member holds nothing; one with text but no valid record fails.
+    """
+    if data[at:at + 3] != b"\x1f\x8b\x08":
+        end, fields = _parse(data, at)
+        return end, [(None, fields)]
+    inflater, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while end < len(data) and not inflater.eof:     # in pieces, as the inflater copies what follows the member
+            parts.append(inflater.decompress(data[end:end + PIECE_BYTES]))
+            end += PIECE_BYTES
+    except zlib.error as error:
+        raise ValueError("damaged gzip member") from error
+    if not inflater.eof:
+        raise ValueError("gzip member does not end")
+    end = min(end, len(data)) - len(inflater.unused_data)
+    inside = _passes(b"".join(parts), _parse, VERSION)
+    first = list(islice(inside, 2))     # gaps never follow each other
+    if first and all(fault for _, _, fault, _ in first):
+        raise ValueError(first[0][2])
+    return end, (
+        (fault, (fields or {}) | {"inner_start": start, "inner_length": end - start})
+        for start, end, fault, fields in chain(first, inside))
+
+
+def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
+    """Yield (start, end, fault, fields) for each valid record and each gap of an archive.
+
+    What lies in a gzip member has the member's start and end; its own place
+    in the inflated member is among the fields.
+    """
+    for start, end, gap, held in _passes(data, _held_at, START):
+        for fault, fields in [(gap, {})] if gap else held:
+            yield start, end, fault, fields
 
 
 def _salvage_files(with_payload: bool):
@@ -208,7 +229,10 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
     Returns a row per valid record, and a row per gap with ``fault`` set to
     the first check that failed there; ``start`` and ``length`` count bytes of
-    the archive. A task holds one archive at a time, so archives should stay
+    the archive. A gzip member may hold any number of records: they and the
+    gaps between them have the member's ``start`` and ``length``, and
+    ``inner_start`` and ``inner_length`` count bytes of the inflated member.
+    A member that does not inflate whole is a gap. A task holds one archive at a time, so archives should stay
     below some hundred megabytes. Empty archives hold nothing.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")

@@ -40,6 +40,17 @@ def test_salvage_passes_over_damage(packed):
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_reads_every_record_of_a_gzip_member():
+    records = [warc.record_bytes(f"urn:{i}", "u", b"payload %d " % i * 50) for i in range(4)]
+    records[1] = records[1].replace(b"payload 1", b"damaged 1")     # corrupted on purpose
+    data = warc.gzip_member(b"".join(records))
+    found = list(warc.salvage(data + warc.gzip_member(b"no record")))
+    assert [f.get("record_id") for _, _, _, f in found] == ["urn:0", None, "urn:2", "urn:3", None]
+    assert [fault for _, _, fault, _ in found] == [None, "wrong block digest", None, None, "no version line"]
+    assert (found[1][3]["inner_start"], found[1][3]["inner_length"]) == (len(records[0]), len(records[1]))
+    assert found[4][0] == len(data)
+
+
 def test_url_rules_and_filter(spark):
     urls = ["http://a.example.net/en/1", "http://EXAMPLE.net/de/?q=/en/", "http://badnet/x", "https://net", "org/fr/",
             "http://w.org/fr/a", "http://w.org/en/a", None, "http://example.com/de/#x"]
