@@ -48,7 +48,7 @@ def tag_report_dates(df: DataFrame, first: dt.date, last: dt.date,
 
 @dataclass(frozen=True)
 class ReportBase:
-    """Rollups for the report dates ``first`` to ``last``."""
+    """Rollups for the report dates ``first`` to ``last``, windowed ones with ``lookback`` days before each."""
 
     first: dt.date
     last: dt.date
@@ -56,6 +56,7 @@ class ReportBase:
     window_takings: DataFrame
     history_lines: DataFrame | None = None
     history_takings: DataFrame | None = None
+    lookback: int = LOOKBACK_DAYS
     _dates: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
@@ -72,8 +73,8 @@ class ReportBase:
 
     def needs(self, days: int) -> None:
         """Refuse a question that looks further back than the windowed rollups reach."""
-        if days > LOOKBACK_DAYS:
-            raise ValueError(f"the question needs {days} days of sales; this base holds {LOOKBACK_DAYS}")
+        if days > self.lookback:
+            raise ValueError(f"the question needs {days} days of sales; this base holds {self.lookback}")
 
     def dates(self) -> DataFrame:
         """One row per report date."""
@@ -104,7 +105,7 @@ class ReportBase:
             window_lines = tag_report_dates(lines, first, last, lookback)
         return cls(first=first, last=last, window_lines=window_lines,
                    window_takings=tag_report_dates(takings, first, last, lookback),
-                   history_lines=lines, history_takings=takings)
+                   history_lines=lines, history_takings=takings, lookback=lookback)
 
     @classmethod
     def from_tables(cls, tables: RetailTables, first: dt.date | str,
@@ -128,7 +129,7 @@ class ReportBase:
         takings = takings_facts(tables.receipts, since, last)
         return cls(first=first, last=last,
                    window_lines=tag_report_dates(lines, first, last, lookback),
-                   window_takings=tag_report_dates(takings, first, last, lookback))
+                   window_takings=tag_report_dates(takings, first, last, lookback), lookback=lookback)
 
 
 def product_only_base(tables: RetailTables, report_date: dt.date) -> ReportBase:
@@ -140,7 +141,7 @@ def product_only_base(tables: RetailTables, report_date: dt.date) -> ReportBase:
     lines = with_products(product_line_facts(tables.sale_items), tables.products)
     empty = lines.where(F.lit(False))
     return ReportBase(first=report_date, last=report_date, window_lines=empty,
-                      window_takings=empty, history_lines=lines, history_takings=empty)
+                      window_takings=empty, history_lines=lines, history_takings=empty, lookback=0)
 
 
 def windowed_lines(lines: DataFrame, first: dt.date, last: dt.date,

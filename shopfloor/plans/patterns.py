@@ -33,6 +33,7 @@ def compare_day_types(base: ReportBase, selector: Column | None, side: Column,
             F.sum(F.when(~side, F.col("units"))).alias("b_units"),
             F.count(F.when(~side, 1)).alias("b_dates")]
     if days is not None:
+        base.needs(days)
         per_day = base.window_lines.where(cond & current(days)) \
             .groupBy(AS_OF, "sale_date").agg(F.sum("units").alias("units"))
         sides = per_date(base, per_day, aggs, {"a_dates": F.lit(0), "b_dates": F.lit(0)})

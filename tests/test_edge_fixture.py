@@ -38,6 +38,15 @@ def full(tables):
     return ReportBase.from_tables(tables, REPORT_DATE)
 
 
+def test_short_base_refuses_longer_periods(tables):
+    short = ReportBase.from_tables(tables, REPORT_DATE, lookback=30, history=False)
+    assert stock.units_sold(short, None, 30).count() == 1
+    with pytest.raises(ValueError, match="holds 30"):
+        stock.units_sold(short, None, 60)
+    with pytest.raises(ValueError, match="holds 30"):
+        stock.milk_weekend_lift_90d(short)
+
+
 def test_day_bounds_and_empty_sum(base):
     assert one(sales.eggs_revenue_yesterday(base)).revenue == Decimal("168.00")
     assert one(sales.butter_revenue_yesterday(base)).revenue == Decimal("0.00")
