@@ -8,12 +8,13 @@ rounded quotient.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.numbers import ratio, round_to
 from shopfloor.functions.periods import AS_OF, current, is_weekend, week_start
 from shopfloor.functions.selectors import category_is, matches, name_has, unit_is
+from shopfloor.operators.keys import with_serial_ids
 from shopfloor.operators.ranking import per_date, top_k
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
@@ -198,7 +199,9 @@ def restock_list(base: ReportBase, threshold: int = 3) -> DataFrame:
     below = pace.where(F.coalesce(
         cover_below(F.col("current_stock"), F.col("units_30d"), 30, threshold), F.lit(False)))
     cover = cover_days(F.col("current_stock"), F.col("units_30d"))
-    ranked = below.withColumn("cover", cover).withColumn("rank", F.row_number().over(
-        Window.partitionBy(AS_OF).orderBy(F.col("cover").asc(), F.col("product_id").asc())))
-    return ranked.select(AS_OF, F.col("rank").cast("int").alias("rank"), "product_id", "name_en",
-                         "current_stock", "units_30d", round_to(F.col("cover"), 1).alias("cover_days"))
+    placed = with_serial_ids(below.withColumn("cover", cover), [AS_OF, "cover", "product_id"], "place")
+    first = placed.groupBy(AS_OF).agg(F.min("place").alias("first"))
+    rank = (F.col("place") - F.col("first") + 1).cast("int")
+    return placed.join(F.broadcast(first), AS_OF).select(
+        AS_OF, rank.alias("rank"), "product_id", "name_en", "current_stock", "units_30d",
+        round_to(F.col("cover"), 1).alias("cover_days"))
