@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import phrases as ph
@@ -161,10 +161,10 @@ def strongest_scores(words: np.ndarray, bounds: np.ndarray, tables: np.ndarray,
     starts = bounds[:-1] + np.arange(n) * longest
     total, at = np.full(n, bias, dtype=float), 0
     for i, width in enumerate(WIDTHS):
-        # A filter ends where its text's gap does, so none reaches into the next text.
         response = tables[at][spread]
         for j in range(1, width):
             response[:-j] += tables[at + j][spread[j:]]
+            response[starts + size + longest - j] = -np.inf     # here the filter would reach into the next text
         strongest = np.maximum.reduceat(response, starts, axis=0)
         total += np.maximum(strongest + shifts[i], 0) @ weights[i * FILTERS:(i + 1) * FILTERS]
         at += width
@@ -265,27 +265,36 @@ PARTS = {"common": np.int32, "tables": np.float32, "shifts": np.float32, "weight
          "unseen": np.float64}
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS, max_bytes: int = TRAINING_BYTES) -> ToxicityModel:
-    """Learn from (doc_id, text, toxic), where toxic is 0 or 1.
+def _drawn(shares: dict[int, float], turn: str = "") -> tuple[Column, Column]:
+    """Whether a row is drawn, given the share of each kind to draw, and how many rows it then stands for."""
+    share = F.when(F.col("toxic") == 1, min(1.0, shares.get(1, 1.0))).otherwise(min(1.0, shares.get(0, 1.0)))
+    return F.pmod(F.xxhash64("at", F.lit(turn)), F.lit(1_000_000)) < share * 1_000_000, 1 / share
 
-    The networks see about ``max_rows`` texts with ``max_bytes`` bytes at most,
-    chosen by a hash of doc_id, up to half of them toxic ones; each is one
-    task. Without examples of both kinds, all texts score alike.
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_bytes: int = TRAINING_BYTES) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) covers.
+
+    About ``max_rows`` labels are drawn by a hash of doc_id, up to half of them
+    toxic ones; only their texts are read further. If the words of these take
+    more than ``max_bytes`` at four bytes each, fewer are used. Each network is
+    trained in one task. Without examples of both kinds, all texts score alike.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("doc_id", F.col("text").cast("string").alias("text"), F.col("toxic").cast("int"))
-    none = np.zeros(len(FREQUENT) + 1)
-    kinds = {r.toxic: r for r in labelled.groupBy("toxic").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")).collect()}
-    if len(kinds) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, dtype=np.int32), [], none + (-20.0 if 1 in kinds else 20.0))
-    drawn = {k: min(1.0, max_rows / 2 / r.n, max_bytes / 2 / max(r.size, 1)) for k, r in kinds.items()}
-    share = F.when(F.col("toxic") == 1, drawn[1]).otherwise(drawn[0])
     at = F.xxhash64("doc_id", F.lit(SEED)).alias("at")
-    sample = labelled.where(F.pmod(at, F.lit(1_000_000)) < share * 1_000_000).select("text", "toxic", at, (1 / share).alias("weight"))
+    marks = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("of"), F.col("toxic").cast("int"), at)
+    drawn, weight = _drawn({r.toxic: max_rows / 2 / r.n for r in marks.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()})
+    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
+        .join(F.broadcast(marks.where(drawn)), F.col("doc_id") == F.col("of")).select("text", "toxic", "at", weight.alias("weight"))
     hashed = stage(sample.mapInArrow(_hash_task, "at long, toxic int, weight double, words binary"), "toxicity-training")
-    found = hashed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(NETWORKS - 1)))).groupBy("turn").applyInArrow(
-        _train_task, "turn int, " + ", ".join(f"{name} binary" for name in PARTS)).orderBy("turn").collect()
-    parts = [{name: np.frombuffer(row[name], dtype=kind) for name, kind in PARTS.items()} for row in found]
+    sizes = {r.toxic: r.size for r in hashed.groupBy("toxic").agg(F.sum(F.octet_length("words")).alias("size")).collect()}
+    none = np.zeros(len(FREQUENT) + 1)
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, dtype=np.int32), [], none + (-20.0 if 1 in sizes else 20.0))
+    drawn, weight = _drawn({toxic: max_bytes / 2 / max(size, 1) for toxic, size in sizes.items()}, "again")
+    found = hashed.where(drawn).withColumn("weight", F.col("weight") * weight) \
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(NETWORKS - 1)))).groupBy("turn").applyInArrow(
+        _train_task, "turn int, " + ", ".join(f"{name} binary" for name in PARTS)).collect()
+    parts = [{name: np.frombuffer(row[name], dtype=kind) for name, kind in PARTS.items()}
+             for row in sorted(found, key=lambda row: row.turn)]
     places = np.zeros(BUCKETS, dtype=np.int32)
     places[parts[0]["common"]] = np.arange(1, len(parts[0]["common"]) + 1)
     networks = [(p["tables"].reshape(sum(WIDTHS), -1, FILTERS), p["shifts"].reshape(len(WIDTHS), FILTERS), p["weights"],
@@ -323,9 +332,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out from learning."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    marks = spark.read.parquet(f"{tables}/labels.parquet").select(F.col("doc_id").alias("of"), "toxic")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = train_toxicity(docs.where(~held_out).join(marks, F.col("doc_id") == F.col("of")))
+    model = train_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"), "language")
