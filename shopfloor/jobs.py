@@ -8,21 +8,24 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans import (
-    adhoc, insights, maintenance, orders, patterns, report, stock, summaries)
+    adhoc, audit, bookings, insights, maintenance, merging, orders, patterns, report, statements, stock,
+    summaries)
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
-from shopfloor.session import scratch_location
+from shopfloor.plans.custom import answer_custom_questions
+from shopfloor.session import scratch_location, separate_session, shared_dir
+from shopfloor.sources.batches import BatchStore
 from shopfloor.sources.tables import (
     RetailTables, read_retail_tables, read_table, table_path, write_retail_tables,
     write_table)
 from shopfloor.streaming import pos_feed
 
 DEFAULT_CUTOFF = dt.datetime(2024, 10, 1)
-DEFAULT_NOW = dt.datetime(2025, 11, 26, 9, 0, 0)
 DEFAULT_BACKFILL = (dt.date(2025, 11, 1), dt.date(2025, 11, 30))
 DEFAULT_FORECAST_DATE = dt.date(2025, 11, 26)
 ADHOC_EXAMPLE = """
@@ -69,6 +72,11 @@ def category_revenue_share(spark: SparkSession, location: str) -> DataFrame:
     return summaries.category_revenue_share(base).drop("as_of")
 
 
+def monthly_sales_statement(spark: SparkSession, location: str) -> DataFrame:
+    """Sales by month and category with subtotals and a grand total."""
+    return statements.monthly_sales_statement(read_retail_tables(spark, location))
+
+
 # Report ---------------------------------------------------------------------
 
 def build_daily_report(spark: SparkSession, location: str,
@@ -90,13 +98,18 @@ def report_document(spark: SparkSession, location: str,
 
 def refresh_report_snapshot(spark: SparkSession, location: str,
                             report_date: dt.date | str = DEFAULT_REPORT_DATE,
-                            now: dt.datetime = DEFAULT_NOW,
+                            now: dt.datetime | None = None,
                             ttl_seconds: int = report.SNAPSHOT_TTL_SECONDS,
                             output: str | None = None) -> DataFrame:
-    """The stored report for a date, recomputed only when missing or stale."""
+    """The stored report for a date, recomputed only when missing or stale.
+
+    Without ``output``, each folder of tables has one place for its reports
+    under the shared folder, so the next call finds what this one stored.
+    """
     tables = read_retail_tables(spark, location)
-    snap = report.refresh_snapshot(tables, _out(spark, output, "snapshot"), report_date, now,
-                                   ttl_seconds)
+    target = output or os.path.join(shared_dir(spark), "shopfloor", "snapshots", sha256(location.encode()).hexdigest()[:16])
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    snap = report.refresh_snapshot(tables, target, report_date, now, ttl_seconds)
     return snap.select("as_of", "position", "question_key", "answer", "computed_at") \
         .orderBy("position")
 
@@ -208,6 +221,27 @@ def reconcile_pos_order_amounts(spark: SparkSession, location: str) -> DataFrame
     return maintenance.reconcile_pos_orders(read_table(spark, location, "pos_orders"))
 
 
+def append_pos_sales(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Book the paid POS orders as new sales; returns all receipts, old and new.
+
+    ``output`` is a store of sales that grows from run to run; a new one
+    starts with the existing receipts and lines.
+    """
+    store = BatchStore(spark, _out(spark, output, "booked-sales"), bookings.SALES_SCHEMAS)
+    tables = read_retail_tables(spark, location)
+    bookings.open_sales(store, tables)
+    bookings.book_orders(read_table(spark, location, "pos_orders"), store, tables.products)
+    return store.read("receipts")
+
+
+def merge_duplicate_products(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge products that were entered more than once and point their sale lines to the ones that stay."""
+    tables, target = read_retail_tables(spark, location), _out(spark, output, "merged-products")
+    merged = spark.read.parquet(write_table(merging.merged_products(tables.products), target, "products"))
+    write_table(merging.repoint_lines(tables.sale_items, merged), target, "sale_items")
+    return merging.merge_report(merged, read_table(spark, target, "sale_items"))
+
+
 # Orders ---------------------------------------------------------------------
 
 def _requests(spark: SparkSession, location: str) -> DataFrame:
@@ -234,6 +268,11 @@ def invoice_lines(spark: SparkSession, location: str) -> DataFrame:
     return orders.invoice_lines(orders.stamp_orders(_requests(spark, location)))
 
 
+def purchase_list(spark: SparkSession, location: str) -> DataFrame:
+    """Each day's order requests as one list of items to buy."""
+    return orders.purchase_list(orders.stamp_orders(_requests(spark, location)), read_table(spark, location, "products"))
+
+
 def invoice_outbox(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """One unsent invoice message per order request, written as the outbox table."""
     messages = orders.invoice_outbox(orders.stamp_orders(_requests(spark, location)))
@@ -255,7 +294,7 @@ def invoice_order_requests(spark: SparkSession, location: str,
 def run_adhoc_sql(spark: SparkSession, location: str, text: str = ADHOC_EXAMPLE,
                   limit: int = adhoc.DEFAULT_ROW_LIMIT) -> DataFrame:
     """Run read-only SQL over the sales tables; five rows unless told otherwise."""
-    return adhoc.run_sql(read_retail_tables(spark, location), text, limit)
+    return adhoc.run_sql(read_retail_tables(separate_session(spark), location), text, limit)
 
 
 def describe_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -271,6 +310,11 @@ def last_query_per_request(spark: SparkSession, location: str) -> DataFrame:
     return adhoc.last_query(read_table(spark, location, "agent_traces"))
 
 
+def audit_assistant_requests(spark: SparkSession, location: str) -> DataFrame:
+    """How the queries of each assistant request kept the assistant's rules."""
+    return audit.audit_requests(read_table(spark, location, "agent_traces"))
+
+
 # Streaming ------------------------------------------------------------------
 
 def _feed(spark: SparkSession, location: str) -> DataFrame:

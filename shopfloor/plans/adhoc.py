@@ -2,12 +2,15 @@
 
 ``run_sql`` is the data side of a question-to-SQL assistant: the caller (a
 person or a model) supplies Spark SQL; it runs over the three tables with a
-row limit. Only queries are accepted. The check uses Spark's own parser and
-is a guard against mistakes, not a security boundary.
+row limit. Only queries are accepted, and only those that read these tables.
+The checks use Spark's own parser and analysis; they guard against mistakes
+and are no security boundary.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +39,30 @@ def check_read_only(spark, text: str) -> None:
         raise NotAQueryError(f"only a single read-only query is allowed: {exc}") from None
 
 
+def check_own_tables(query: DataFrame) -> None:
+    """Raise ``NotAQueryError`` if an analysed query reads a table of the catalog.
+
+    Such tables carry the name of their database; views and common table
+    expressions do not.
+    """
+    other = re.search(r"SubqueryAlias (\S+\.\S+)", query._jdf.queryExecution().analyzed().toString())
+    if other:
+        raise NotAQueryError(f"only {', '.join(TABLE_ORDER)} can be read, not {other[1]}")
+
+
 def run_sql(tables: RetailTables, text: str, limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
-    """Run a read-only Spark SQL query over products, receipts and sale_items."""
+    """Run a read-only Spark SQL query over products, receipts and sale_items.
+
+    The tables become views of the session that read them, so give tables of a
+    ``separate_session`` where the caller has views of its own; there, queries
+    cannot read files by path either.
+    """
     spark = tables.products.sparkSession
     check_read_only(spark, text)
     tables.register()
-    return spark.sql(text).limit(limit)
+    query = spark.sql(text)
+    check_own_tables(query)
+    return query.limit(limit)
 
 
 def describe(tables: RetailTables) -> DataFrame:
@@ -57,14 +78,12 @@ def describe(tables: RetailTables) -> DataFrame:
 
 
 def sample_rows(tables: RetailTables, n: int = SAMPLE_ROWS) -> DataFrame:
-    """The first ``n`` rows of each table by key, as JSON text."""
-    keys = {"products": "product_id", "receipts": "sale_id", "sale_items": "item_id"}
+    """Some ``n`` rows of each table, as JSON text; only as much is read as they need."""
     parts = []
     for name in TABLE_ORDER:
         df = getattr(tables, name)
-        first = df.orderBy(F.col(keys[name]).asc_nulls_last()).limit(n)
-        parts.append(first.select(F.lit(name).alias("table_name"),
-                                  F.to_json(F.struct(*df.columns)).alias("row_json")))
+        parts.append(df.limit(n).select(F.lit(name).alias("table_name"),
+                                        F.to_json(F.struct(*df.columns)).alias("row_json")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
