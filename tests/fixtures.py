@@ -17,11 +17,11 @@ from shopfloor.sources.tables import SCHEMAS, RetailTables
 REPORT_DATE = dt.date(2025, 11, 26)
 
 PRODUCTS = [
-    (1, "Mother Dairy Full Cream Can", None, "Dairy", Decimal("66.00"), "packet", 50),
-    (2, "Amul Valley Milk", None, "Dairy", Decimal("54.00"), "packet", 50),
-    (3, "Brown Hen Eggs", None, "Dairy", Decimal("84.00"), "dozen", 100),
-    (4, "Amul Herb Butter", None, "Dairy", Decimal("58.00"), "100g", 30),
-    (5, "Harbour Oat Bread", None, "Bakery", Decimal("45.00"), "packet", 40),
+    (1, "Mother Dairy Full Cream Can", None, "Dairy", Decimal("70.00"), "packet", 18),
+    (2, "Amul Valley Milk", None, "Dairy", Decimal("35.00"), "packet", 42),
+    (3, "Brown Hen Eggs", None, "Poultry", Decimal("90.00"), "tray", 64),
+    (4, "Amul Herb Butter", None, "Dairy", Decimal("75.00"), "tub", 12),
+    (5, "Harbour Oat Bread", None, "Bakery", Decimal("38.00"), "loaf", 25),
     (6, "Loose Rice", None, None, Decimal("40.00"), "kg", None),
 ]
 

@@ -12,7 +12,7 @@ from shopfloor.functions.selectors import name_has
 from shopfloor.plans import patterns, sales, stock, summaries, trends
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.catalog import BY_KEY
-from tests.fixtures import REPORT_DATE, make_tables
+from tests.fixtures import REPORT_DATE, make_tables, shop_rows
 
 
 def one(df):
@@ -66,9 +66,9 @@ def test_restock_ranks_run_over_several_tasks(spark):
 
 
 def test_day_bounds_and_empty_sum(base):
-    assert one(sales.eggs_revenue_yesterday(base)).revenue == Decimal("168.00")
+    assert one(sales.eggs_revenue_yesterday(base)).revenue == Decimal("180.00")
     assert one(sales.butter_revenue_yesterday(base)).revenue == Decimal("0.00")
-    assert one(sales.total_revenue_yesterday(base)).revenue == Decimal("258.00")
+    assert one(sales.total_revenue_yesterday(base)).revenue == Decimal("256.00")
 
 
 def test_tie_goes_to_smaller_name(base):
@@ -79,15 +79,15 @@ def test_tie_goes_to_smaller_name(base):
 def test_week_starts_seven_days_back(base):
     row = one(trends.eggs_week_over_week(base))
     assert (row.cur_revenue, row.prev_revenue, row.verdict) == (
-        Decimal("420.00"), Decimal("84.00"), "improved")
+        Decimal("450.00"), Decimal("90.00"), "improved")
     assert one(trends.eggs_trend_direction(base)).direction == "trending up"
 
 
 def test_takings_and_growth(base):
     row = one(trends.takings_30d_comparison(base))
-    assert (row.cur_takings, row.prev_takings, row.higher) == (Decimal("1380"), Decimal("348"), True)
+    assert (row.cur_takings, row.prev_takings, row.higher) == (Decimal("1381"), Decimal("332"), True)
     growth = one(summaries.takings_growth_30d(base))
-    assert growth.growth_pct == Decimal("296.6") and growth.label == "296.6%"
+    assert growth.growth_pct == Decimal("316.0") and growth.label == "316.0%"
 
 
 def test_null_growth_ranks_last(full):
@@ -108,7 +108,7 @@ def test_missing_week_wins_unless_counted_as_zero(base):
 
 def test_midnight_hour_label(full):
     row = one(patterns.peak_takings_hour(full))
-    assert (row.label, row.takings) == ("12 AM - 01 AM", Decimal("414.00"))
+    assert (row.label, row.takings) == ("12 AM - 01 AM", Decimal("375.00"))
 
 
 def test_half_rounds_up(base):
@@ -117,7 +117,7 @@ def test_half_rounds_up(base):
 
 def test_line_weighted_cover(base):
     row = one(stock.milk_days_of_cover(base))
-    assert (row.cover_days_line_weighted, row.cover_days) == (Decimal("750.0"), Decimal("375.0"))
+    assert (row.cover_days_line_weighted, row.cover_days) == (Decimal("540.0"), Decimal("225.0"))
 
 
 def test_cover_null_order(base):
@@ -126,22 +126,26 @@ def test_cover_null_order(base):
 
 
 def test_only_active_days_and_weeks(full):
-    assert one(summaries.average_daily_takings(full)).avg_takings == Decimal("246.86")
-    assert one(summaries.average_weekly_takings(full)).avg_takings == Decimal("345.60")
+    assert one(summaries.average_daily_takings(full)).avg_takings == Decimal("244.71")
+    assert one(summaries.average_weekly_takings(full)).avg_takings == Decimal("342.60")
 
 
 def test_null_category_only_in_denominator(full):
     row = one(summaries.dairy_revenue_split(full))
-    assert (row.in_pct, row.out_pct) == (Decimal("82.1"), Decimal("15.6"))
+    assert (row.in_pct, row.out_pct) == (Decimal("42.3"), Decimal("55.3"))
 
 
 def test_week_starts_on_monday(base):
     assert one(summaries.units_this_week(base)).units == 7
 
 
-def test_brand_tie_goes_to_b(base):
+@pytest.mark.parametrize(("packets", "higher"), [(2, False), (1, True)])
+def test_brand_tie_goes_to_b(spark, packets, higher):
+    # One can of full cream at 70.00 against milk packets at 35.00 each.
+    p, h, l_ = shop_rows(receipts=[(1, dt.datetime(2025, 11, 20, 10, 0), [(1, 1), (2, packets)])])
+    base = ReportBase.from_tables(make_tables(spark, p, h, l_), REPORT_DATE)
     row = one(trends.brand_head_to_head(base, "Mother Dairy", "Amul", "milk"))
-    assert row.a_higher is (row.a_revenue > row.b_revenue)
+    assert (row.a_revenue, row.b_revenue, row.a_higher) == (Decimal("70"), Decimal(35 * packets), higher)
 
 
 def test_today_summary_lists_names_in_order(base):
@@ -150,15 +154,15 @@ def test_today_summary_lists_names_in_order(base):
 
 
 def test_biggest_drop_when_every_name_grew(full):
-    # prev − cur per name: eggs −336, butter −58, Amul milk −54, full cream −132,
-    # bread −90, rice −40. Every name sold in the window, so the least loss wins.
+    # prev − cur per name: eggs −360, butter −75, Amul milk −35, full cream −140,
+    # bread −76, rice −40. Every name sold in the window, so the least loss wins.
     row = one(trends.biggest_drop_product(full))
-    assert (row.name_en, row.drop_amount) == ("Loose Rice", Decimal("-40"))
+    assert (row.name_en, row.drop_amount) == ("Amul Valley Milk", Decimal("-35"))
 
 
 def test_biggest_drop_unsold_name_has_zero_drop(spark):
     # A name sold only long ago has a drop of 0, which beats every loss.
-    from tests.fixtures import PRODUCTS, RECEIPTS, shop_rows
+    from tests.fixtures import PRODUCTS, RECEIPTS
     products = PRODUCTS + [(7, "Zesty Tea", None, "Beverages", Decimal("10.00"), "box", 5),
                            (8, "Aged Tea", None, "Beverages", Decimal("12.00"), "box", 5)]
     receipts = RECEIPTS + [(9, dt.datetime(2025, 9, 1, 10, 0), [(7, 1), (8, 1)])]
@@ -173,7 +177,6 @@ def test_exact_threshold_is_not_critical(spark):
     from tests.fixtures import PRODUCTS
     products = [p if p[0] != 3 else p[:6] + (2,) for p in PRODUCTS]
     receipts = [(1, dt.datetime(2025, 11, 20, 10, 0), [(3, 20)])]
-    from tests.fixtures import shop_rows
     p, h, l_ = shop_rows(products, receipts)
     t = make_tables(spark, p, h, l_)
     b = ReportBase.from_tables(t, REPORT_DATE)
@@ -182,7 +185,6 @@ def test_exact_threshold_is_not_critical(spark):
 
 
 def test_no_recent_sale_gives_no_alert_row(spark):
-    from tests.fixtures import shop_rows
     p, h, l_ = shop_rows(receipts=[(1, dt.datetime(2025, 9, 1, 10, 0), [(3, 2)])])
     b = ReportBase.from_tables(make_tables(spark, p, h, l_), REPORT_DATE)
     assert stock.eggs_restock_alert(b).collect() == []
@@ -203,7 +205,6 @@ def test_empty_facts(spark):
 def test_odd_rows_follow_each_join(spark):
     # A line without receipt, a line of an unknown product, a repeated line and
     # a receipt without a time, added to the shop.
-    from tests.fixtures import shop_rows
     p, h, l_ = shop_rows()
     h = h + [(8, None, Decimal("84.00"))]
     l_ = l_ + [(100, None, 3, 5, Decimal("84.00")),
@@ -212,8 +213,8 @@ def test_odd_rows_follow_each_join(spark):
                l_[0]]
     b = ReportBase.from_tables(make_tables(spark, p, h, l_), REPORT_DATE)
     # the unknown product counts only without the product join
-    assert one(sales.total_revenue_yesterday(b)).revenue == Decimal("268.00")
-    assert one(sales.eggs_revenue_yesterday(b)).revenue == Decimal("168.00")
+    assert one(sales.total_revenue_yesterday(b)).revenue == Decimal("266.00")
+    assert one(sales.eggs_revenue_yesterday(b)).revenue == Decimal("180.00")
     top = {r.name_en: r.units for r in sales.top_sellers(b).collect()}
     # eggs: 2 + 1 + 3 + 2 seeded, + 1 from the timeless receipt, + 2 repeated
     assert top["Brown Hen Eggs"] == 11

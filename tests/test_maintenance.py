@@ -37,7 +37,7 @@ def test_load_is_keyed_quarantined_and_idempotent(spark, tmp_path):
     assert len(loaded) == len({r.item_id for r in loaded})
     assert 202 in {r.item_id for r in loaded}
     totals = {r.sale_id: r.total_amount for r in receipts.collect()}
-    assert totals[1] == Decimal("348.00")
+    assert totals[1] == Decimal("332.00")
     folder = write_tables(t, str(tmp_path / "raw"))
     first = sorted(jobs.load_sales_history(spark, folder, output=str(tmp_path / "out")).collect())
     second = sorted(jobs.load_sales_history(spark, folder, output=str(tmp_path / "out")).collect())
@@ -51,7 +51,7 @@ def test_rollup_counts_repeats_and_zero_for_empty(spark):
     t = make_tables(spark, p, h, l_)
     totals = {r.sale_id: r.total_amount for r in
               maintenance.rollup_sale_totals(t.receipts, t.sale_items).collect()}
-    assert totals[1] == Decimal("516.00") and totals[50] == Decimal("0.00")
+    assert totals[1] == Decimal("512.00") and totals[50] == Decimal("0.00")
 
 
 def test_reconcile_ignores_repeated_copies(spark):
@@ -61,7 +61,7 @@ def test_reconcile_ignores_repeated_copies(spark):
     t = make_tables(spark, p, h, l_)
     rows = {r.sale_id: r for r in maintenance.reconcile_receipt_totals(t.receipts, t.sale_items).collect()}
     assert set(rows) == {2, 60}
-    assert rows[2].difference == Decimal("-161.00")
+    assert rows[2].difference == Decimal("-104.00")
     assert rows[60].difference is None and rows[60].line_total == Decimal("0.00")
 
 
@@ -104,7 +104,7 @@ def test_pos_orders_nest_lines_in_order(spark):
     six = orders[6]
     assert six.date_order == "2025-11-25 23:59:59"
     assert [line.line_id for line in six.lines] == sorted(line.line_id for line in six.lines)
-    assert six.amount_total == six.amount_paid == Decimal("258.00")
+    assert six.amount_total == six.amount_paid == Decimal("256.00")
     assert six.amount_tax == Decimal("0.00") and six.state == "paid"
 
 

@@ -26,15 +26,15 @@ def test_daily_report_has_49_answers(spark, shop, tmp_path):
     assert [r.position for r in rows] == list(range(1, 50))
     assert [r.question_key for r in rows] == [q.key for q in QUESTIONS]
     answers = {r.question_key: r.answer for r in rows}
-    assert answers["eggs_revenue_yesterday"] == "₹ 168.00"
-    assert answers["total_revenue_yesterday"] == "₹ 258.00"
-    assert answers["average_daily_takings"] == "₹ 246.86"
+    assert answers["eggs_revenue_yesterday"] == "₹ 180.00"
+    assert answers["total_revenue_yesterday"] == "₹ 256.00"
+    assert answers["average_daily_takings"] == "₹ 244.71"
     assert answers["best_seller_yesterday"] == "Brown Hen Eggs"
     # product and brand selectors find nothing in this shop: no row means 'None'
     assert answers["brand_revenue_yesterday"] == "₹ 0.00"
     assert answers["today_summary"] == "Amul Valley Milk: 2 units, Loose Rice: 1 units"
     assert answers["peak_takings_hour"] == "12 AM - 01 AM"
-    assert answers["takings_growth_30d"] == "296.6%"
+    assert answers["takings_growth_30d"] == "316.0%"
     assert all(r.as_of == REPORT_DATE for r in rows)
 
 
@@ -126,11 +126,11 @@ def test_report_removes_its_intermediate_folders(spark, shop, tmp_path):
 def test_first_cell_display(spark):
     base = ReportBase.from_tables(make_tables(spark), REPORT_DATE)
     rows = {r.question_key: r.answer for r in report.report_answers(base, first_cell=True).collect()}
-    assert rows["eggs_revenue_yesterday"] == "₹ 168.00"
+    assert rows["eggs_revenue_yesterday"] == "₹ 180.00"
     assert rows["butter_revenue_yesterday"] == "₹ 0.00"
     assert rows["top_sellers"] == "Brown Hen Eggs"
     assert rows["units_this_week"] == "7"
-    assert rows["eggs_week_over_week"] == "420.00"
+    assert rows["eggs_week_over_week"] == "450.00"
     assert rows["bread_calendar_month_change"] == "2"
     # no Pomdale sales in this shop: a zero text value shows as 'None'
     assert rows["brand_head_to_head"] == "None"
