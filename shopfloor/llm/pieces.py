@@ -23,14 +23,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 500_000
+KEPT_WORDS = 250_000
+KEPT_PAIRS = 250_000
 LONG_WORD = 64
 # Ways to cut a text between pieces, finest first; a vocabulary uses the first that cuts none of its pieces.
 PARTS = [f"{SPACE}*[^\\W\\d_²]+|{SPACE}*(?:[^{SPACE}\\n\\w]|[\\d_²])+|{SPACE}+|\\n",
@@ -58,12 +60,14 @@ class PieceEncoder:
         self.text[self.unknown] = spec.trainer_spec.unk_surface.encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
+        self.surface = pa.array(self.text, pa.binary())
         self.longest = max(map(len, self.ids))
         self.parts = next(p for p in map(re.compile, PARTS) if all(len(p.findall(piece)) == 1 for piece in self.ids))
         self.split_at_spaces = self.parts.pattern != PARTS[-1]
         self.known: dict[str, bytes] = {}
         self.known_parts: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.before: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}  # by piece: what it may follow
+        self.pairs = 0
 
     def _merge(self, text: str) -> list[str]:
         """Merge the best-ranked neighbours, the leftmost first, until no piece joins two."""
@@ -81,24 +85,28 @@ class PieceEncoder:
 
     def _follows(self, before: str, piece: str) -> bool:
         """Whether ``piece`` may stand after ``before`` (empty: at the start)."""
-        if len(self.pairs) >= KEPT_PAIRS:
-            self.pairs.clear()
+        if self.pairs >= KEPT_PAIRS:
+            self.pairs = 0
+            for known in self.before.values():
+                known.clear()
         found = self._merge(before + piece) == ([before, piece] if before else [piece])
-        self.pairs[before, piece] = found
+        self.before[piece][before] = found
+        self.pairs += 1
         return found
 
     def _lattice(self, text: str) -> Iterator[list[int]]:
         """Ids of a text, yielded as soon as all surviving paths agree on them."""
-        ids, known, longest = self.ids, self.pairs.get, self.longest
+        known, longest = self.before.get, self.longest
         start = 0                   # text before it is final
         ends, sizes = [""], [0]     # piece that ends at start, start + 1, … ("": none) and its length
         for at in range(1, len(text) + 1):
             here = at - start
             for size in range(1, min(longest, here) + 1):
                 piece = text[at - size:at]
-                if piece in ids:
+                follows = known(piece)
+                if follows is not None:
                     before = ends[here - size]
-                    fits = known((before, piece))
+                    fits = follows.get(before)
                     if fits or fits is None and self._follows(before, piece):
                         ends.append(piece)
                         sizes.append(size)
@@ -166,10 +174,17 @@ class PieceEncoder:
     def _spaced_word(self, word: str) -> bytes:
         return self._word(SPACE + word)
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ids; bytes that are no UTF-8 become U+FFFD."""
-        text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of lists of ids, NULL for NULL; bytes that are no UTF-8 become U+FFFD."""
+        pieces = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), self.surface.cast(pa.large_binary()).take(ids.values))
+        texts = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+        if self.prefix:
+            texts = pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1)
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.large_string())
+        return pc.if_else(ids.is_null(), pa.scalar(None, pa.large_string()), texts).cast(pa.string())
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}
@@ -194,11 +209,10 @@ def _read(path: str | None) -> bytes:
         return file.read()
 
 
-def _with_column(df: DataFrame, task, name: str, kind: str) -> DataFrame:
+def _with_column(df: DataFrame, task, name: str, kind: T.DataType) -> DataFrame:
     """Run ``task`` over all columns; it puts ``name`` last, in place of any column called so."""
-    kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() != name])
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return df.mapInArrow(task, f"{fields}, {name} {kind}" if fields else f"{name} {kind}")
+    kept = [f for f in df.schema.fields if f.name.lower() != name]
+    return df.mapInArrow(task, T.StructType([*kept, T.StructField(name, kind)]))
 
 
 def _append(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -227,7 +241,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                                            mask=texts.is_null() if texts.null_count else None)
             yield _append(batch, "token_ids", ids)
 
-    return _with_column(docs.withColumn("text", F.col("text").cast("string")), task, "token_ids", "array<int>")
+    return _with_column(docs.withColumn("text", F.col("text").cast("string")), task, "token_ids", T.ArrayType(T.IntegerType()))
 
 
 def decode_ids(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -242,10 +256,11 @@ def decode_ids(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
-            texts = [ids if ids is None else encoder.decode(ids) for ids in batch.column("token_ids").to_pylist()]
-            yield _append(batch, "decoded", pa.array(texts, pa.string()))
+            ids = batch.column("token_ids")
+            ids = pa.concat_arrays([ids])       # a slice's own offsets and values
+            yield _append(batch, "decoded", encoder.decode(ids))
 
-    return _with_column(tokens, task, "decoded", "string")
+    return _with_column(tokens, task, "decoded", T.StringType())
 
 
 def sentencepiece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
