@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.staging import stage
+
 MAX_ROUNDS = 60
 
 
@@ -16,9 +18,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     first the larger neighbours, then the smaller ones, until each component
     is a star around its smallest id. The number of rounds grows with the
     logarithm of the component size. Minima are combined before the shuffle
-    and hot nodes meet only in joins that adaptive execution splits. Each
-    round is checkpointed in the shared folder, so lost executors cost at
-    most one round. Links of a node with itself and NULL ends are ignored.
+    and stored, since adaptive execution splits a join at a hot node only if
+    no side is an aggregate by that node. Each round is checkpointed in the
+    shared folder, so lost executors cost at most one round. Links of a node
+    with itself and NULL ends are ignored.
     """
     hi, lo = F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")
     edges = links.where(F.col(a) != F.col(b)).select(hi, lo).distinct().checkpoint()
@@ -35,13 +38,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select("lo", "hi"))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
+    least = stage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least")), "least")
     return both.where("v > u").join(least, "u") \
         .select(F.col("v").alias("hi"), F.col("least").alias("lo")).distinct()
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
+    least = stage(edges.groupBy("hi").agg(F.min("lo").alias("least")), "least")
     moved = edges.join(least, "hi").where("lo > least") \
         .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return moved.union(least.select("hi", "least")).distinct()

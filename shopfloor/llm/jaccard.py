@@ -44,7 +44,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BLOCKS_PER_PARTITION = 4
 # Shingles that one task compares at a time (8 bytes each).
-REGION_SHINGLES = 4_000_000
+REGION_SHINGLES = 2_000_000
 PIVOTS = 8
 SHARED = 22
 SPOILERS = 1.9
@@ -414,7 +414,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     sets = stage(texts.mapInArrow(_describe(shingle_words),
                                   "doc_id long, n_shingles long, set_a long, set_b long"), "sets")
     first = F.min("doc_id").alias("first")
-    equal = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(first)
+    # Stored, as a join with an aggregate by its own keys is never split at a hot set.
+    equal = stage(sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(first), "equal-sets")
     copies = sets.join(equal, ["set_a", "set_b"]).where("doc_id != first") \
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 100_000
 PIECE_BYTES = 1 << 20
 BASE = 0xD6E8FEB86659FD93
@@ -118,6 +118,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], key: str, text: str = "text",
                 ids, texts, size = [], [], 0
     if ids:
         yield np.array(ids, dtype=np.int64), texts
+    pa.default_memory_pool().release_unused()   # the worker process lives on beside those of later stages
 
 
 def runs(*keys: np.ndarray) -> np.ndarray:
