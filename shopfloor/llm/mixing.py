@@ -109,11 +109,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
                 most: float = MOST, seed: int = SEED) -> DataFrame:
     """The mixed corpus: every document as often as the plan takes it, columns as given."""
     plan = mixing_plan(docs, weights, share, most, seed).where("copies > 0") \
-        .select(F.struct("doc_id", "source", "size").alias("_of"), "copies")
-    key = F.struct(F.col("doc_id"), F.col("source").cast("string"), word_count("text"))
-    return docs.join(plan, (F.xxhash64(key) == F.xxhash64("_of")) & key.eqNullSafe(F.col("_of"))) \
-        .withColumn("_of", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
-        .select(*[docs[f"`{c}`"] for c in docs.columns])
+        .select(F.struct("doc_id", "source", "size").alias("of"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("turns"))
+    # Whole rows travel as one column, so their names cannot clash with those of the plan.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.struct(F.col("doc_id"), F.col("source").cast("string"), word_count("text")).alias("key"))
+    return rows.join(plan, (F.xxhash64("key") == F.xxhash64("of")) & F.col("key").eqNullSafe(F.col("of"))) \
+        .select("row", F.explode("turns")).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.llm import phrases as ph
 from shopfloor.llm.staging import stage
@@ -34,7 +35,6 @@ BLOCK_ROWS = 2000
 KINDS = ["lower", "upper", "digit", "space", "line_end", "stop", "symbol", "wide"]
 STATISTICS = ["n_words", "word_length", "distinct_words", "repeated_next", "top_word", *[f"{k}_share" for k in KINDS],
               "words_per_line", "shouted_words", "marked_words"]
-STRUCT = "struct<" + ", ".join(f"{s}: double" for s in STATISTICS) + ">"
 
 
 def _byte_kinds() -> np.ndarray:
@@ -95,8 +95,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                 at += len(rows)
 
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "statistics"])
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema)
-    return kept.withColumn("_text", F.col("text").cast("string")).mapInArrow(task, f"{fields}statistics {STRUCT}")
+    found = T.StructField("statistics", T.StructType([T.StructField(s, T.DoubleType()) for s in STATISTICS]))
+    return kept.withColumn("_text", F.col("text").cast("string")).mapInArrow(task, T.StructType([*kept.schema.fields, found]))
 
 
 @dataclass(frozen=True)

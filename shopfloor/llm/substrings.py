@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.llm import phrases as ph
 
@@ -236,8 +237,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                        F.col("doc_id").cast("long").alias("doc_id"))
     joined = rows.join(spans, "doc_id", "left").select(
         "row", F.col("row.text").cast("string").alias("text"), "spans")
-    kind = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(_cut, f"row {kind}, n_words long, n_removed long, kept string")
+    found = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())]
+    return joined.mapInArrow(_cut, T.StructType([joined.schema["row"], *found]))
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -211,3 +211,16 @@ def test_split_regions_keep_links_whatever_the_order_of_pivots(spark, monkeypatc
         found = found.union(more)
     pairs = np.array(found.collect(), dtype=np.int64).reshape(-1, 2)
     assert (jaccard.local_roots(len(sets), *pairs.T) == np.repeat(np.arange(0, 120, 20), 20)).all()
+
+
+def test_any_column_name_passes_all_steps(spark):
+    # Names that the steps use themselves, or that hold blanks and hyphens; texts are made up.
+    rows = [(i, f"a text of its own {i} " * 9, "en", f"s{i % 2}", 0, i, i, i, i, i) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, copies int, `_of` int, "
+                                       "`page id` int, `lang-code` int, `row` int")
+    labels = spark.createDataFrame([(i, 1) for i in range(12)], "doc_id long, quality int")
+    kept = quality.keep_good(docs, labels)
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+    for step in (substrings.cut_repeats, mixing.mix_sources, pieces.encode_texts):
+        out = step(docs)
+        assert out.columns[:10] == docs.columns and {r["page id"] for r in out.collect()} <= set(range(12))
