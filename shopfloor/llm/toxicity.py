@@ -31,7 +31,7 @@ TRAINING_BYTES = 40_000_000
 NETWORKS = 3
 BUCKETS = 1 << 20       # words are looked up by hash
 COMMON = 0.0005         # share of the training texts that must hold a word for it to have a vector of its own
-MOST_WORDS = 60_000     # vectors that are learned at most, for the words in most texts
+MOST_WORDS = 30_000     # vectors that are learned at most, for the words in most texts
 SIZE = 16
 WIDTHS = (1, 2, 3)
 FILTERS = 8
