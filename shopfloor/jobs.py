@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans import (
-    adhoc, audit, bookings, insights, maintenance, merging, orders, patterns, report, statements, stock,
+    adhoc, audit, bookings, insights, maintenance, merging, months, orders, patterns, report, statements, stock,
     summaries)
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
 from shopfloor.plans.custom import answer_custom_questions
@@ -234,6 +234,13 @@ def append_pos_sales(spark: SparkSession, location: str, output: str | None = No
     return store.read("receipts")
 
 
+def store_lines_by_month(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Sale lines with their time of sale, stored by month."""
+    tables, path = read_retail_tables(spark, location), os.path.join(_out(spark, output, "lines-by-month"), "lines")
+    months.add_lines(months.timed_lines(tables.sale_items, tables.receipts), path, replace=True)
+    return months.read_lines(spark, path)
+
+
 def merge_duplicate_products(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge products that were entered more than once and point their sale lines to the ones that stay."""
     tables, target = read_retail_tables(spark, location), _out(spark, output, "merged-products")
@@ -331,7 +338,7 @@ def ingest_pos_order_stream(spark: SparkSession, location: str, output: str | No
                                  quarantine_feed=_feed(spark, location)):
         query.awaitTermination()
     return pos_feed.read_batches(spark, os.path.join(target, "receipts"),
-                                 pos_feed.INGESTED_RECEIPTS).drop("batch")
+                                 pos_feed.INGESTED_RECEIPTS)
 
 
 def stream_hourly_takings(spark: SparkSession, location: str,
@@ -340,7 +347,7 @@ def stream_hourly_takings(spark: SparkSession, location: str,
     target = _out(spark, output, "pos_hourly")
     rollup = pos_feed.hourly_takings(pos_feed.counted_orders(_feed(spark, location)))
     pos_feed.start_changelog(rollup, os.path.join(target, "log"),
-                             os.path.join(target, "_checkpoint")).awaitTermination()
+                             os.path.join(target, "_checkpoint"), ["window_start"]).awaitTermination()
     return pos_feed.latest_values(spark, os.path.join(target, "log"), ["window_start"],
                                   rollup.schema)
 
@@ -351,7 +358,7 @@ def stream_product_units_daily(spark: SparkSession, location: str,
     target = _out(spark, output, "pos_daily")
     rollup = pos_feed.product_units_daily(pos_feed.counted_orders(_feed(spark, location)))
     pos_feed.start_changelog(rollup, os.path.join(target, "log"),
-                             os.path.join(target, "_checkpoint")).awaitTermination()
+                             os.path.join(target, "_checkpoint"), ["sale_date", "product_id"]).awaitTermination()
     return pos_feed.latest_values(spark, os.path.join(target, "log"),
                                   ["sale_date", "product_id"], rollup.schema)
 

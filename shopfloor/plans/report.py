@@ -26,7 +26,7 @@ from shopfloor.operators.ranking import top_k
 from shopfloor.operators.facts import line_facts, takings_facts, with_products
 from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date, windowed_lines
 from shopfloor.plans.catalog import QUESTIONS, Question
-from shopfloor.session import remove_own_folder
+from shopfloor.session import path_exists, remove_own_folder
 from shopfloor.sources.tables import RetailTables
 
 ANSWER_COLUMNS = ["as_of", "position", "question_key", "question", "answer"]
@@ -80,13 +80,13 @@ def complete_answers(base: ReportBase, answers: DataFrame,
     """Every (report date, question) with its key and wording; 'None' where unanswered.
 
     The grid of dates and questions is bounded by the number of report dates
-    times the number of questions, so it is broadcast.
+    times the number of questions, and so are the answers.
     """
     grid = base.dates().withColumn("_q", F.explode(F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(q.key).alias("question_key"),
                  F.lit(q.question).alias("question"))
         for i, q in enumerate(questions, 1)]))).select(AS_OF, "_q.*")
-    return answers.join(F.broadcast(grid), [AS_OF, "position"], "right").select(
+    return grid.join(answers, [AS_OF, "position"], "left").select(
         AS_OF, "position", "question_key", "question",
         F.coalesce(F.col("answer"), F.lit("None")).alias("answer"))
 
@@ -202,10 +202,9 @@ def store_report(base: ReportBase, location: str, computed_at: dt.datetime,
 
 def current_report(spark: SparkSession, location: str, report_date: dt.date) -> DataFrame | None:
     """The latest committed report for ``report_date``, or None."""
-    try:
-        commits = spark.read.parquet(_commits_path(location))
-    except Exception:  # no commit has been written yet
+    if not path_exists(spark, _commits_path(location)):
         return None
+    commits = spark.read.parquet(_commits_path(location))
     latest = commits.where(F.col(AS_OF) == F.lit(report_date)) \
         .orderBy(F.col("computed_at").desc(), F.col("run_id").desc()).limit(1).collect()
     if not latest:

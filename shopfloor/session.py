@@ -83,6 +83,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders ``prefix``N under ``path`` whose write has ended, by their number N; none if there is no such path."""
+    jvm = spark.sparkContext._jvm
+    parent = jvm.org.apache.hadoop.fs.Path(path)
+    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(parent)] if fs.exists(parent) else []
+    found = {int(name.removeprefix(prefix)): os.path.join(path, name) for name in names if name.startswith(prefix)}
+    return {number: folder for number, folder in found.items() if path_exists(spark, os.path.join(folder, "_SUCCESS"))}
+
+
 def separate_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings but views of its own, which cannot read files named in SQL."""
     own = spark.newSession()

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from shopfloor import jobs
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import pos_feed
@@ -72,19 +74,21 @@ def test_ingest_restarts_without_duplicates(spark, tmp_path):
         {3: "not_paid", 4: "bad_date_order", 5: "bad_date_order"}
 
 
-def test_hourly_takings_survive_restart(spark, tmp_path):
+@pytest.mark.parametrize("every", [1, 2, 50])
+def test_hourly_takings_survive_restart(spark, tmp_path, every):
     feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "log")
     ckpt = str(tmp_path / "ckpt")
     drop_file(spark, feed_dir, "a", FIRST)
 
     def run():
         rollup = pos_feed.hourly_takings(pos_feed.counted_orders(pos_feed.read_feed(spark, feed_dir)))
-        pos_feed.start_changelog(rollup, out, ckpt).awaitTermination()
+        pos_feed.start_changelog(rollup, out, ckpt, ["window_start"], compact_every=every).awaitTermination()
+        return pos_feed.latest_values(spark, out, ["window_start"], rollup.schema)
 
     run()
     drop_file(spark, feed_dir, "b", SECOND)
-    run()
-    rows = {r.window_start: r for r in pos_feed.latest_values(spark, out, ["window_start"]).collect()}
+    rows = {r.window_start: r for r in run().collect()}
+    assert os.path.exists(f"{out}/current") == (every < 3)
     nine = rows[dt.datetime(2025, 10, 1, 9, 0)]
     assert (nine.takings, nine.order_count, nine.line_units) == (D2("315.00"), 3, 5)
     assert rows[dt.datetime(2025, 10, 1, 11, 0)].line_units == 0
@@ -96,14 +100,26 @@ def test_product_units_daily(spark, tmp_path):
     feed_dir, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "log"), str(tmp_path / "ckpt")
     drop_file(spark, feed_dir, "a", FIRST + SECOND)
     rollup = pos_feed.product_units_daily(pos_feed.counted_orders(pos_feed.read_feed(spark, feed_dir)))
-    pos_feed.start_changelog(rollup, out, ckpt).awaitTermination()
+    keys = ["sale_date", "product_id"]
+    pos_feed.start_changelog(rollup, out, ckpt, keys).awaitTermination()
     rows = {(r.sale_date, r.product_id): (r.units, r.revenue) for r in
-            pos_feed.latest_values(spark, out, ["sale_date", "product_id"]).collect()}
+            pos_feed.latest_values(spark, out, keys, rollup.schema).collect()}
     assert rows[(dt.date(2025, 10, 1), 3)] == (3, D2("258.00"))
     assert rows[(dt.date(2025, 10, 1), None)] == (1, D2("10.00"))
     assert rows[(dt.date(2025, 10, 2), 3)] == (3, D2("258.00"))
 
 
+def test_readers_of_a_changelog_open_only_what_is_new(spark, tmp_path):
+    out, schema = str(tmp_path), spark.createDataFrame([], "k int, v int").schema
+    for batch in range(6):
+        spark.createDataFrame([(0, batch), (batch, batch)], schema).write.parquet(f"{out}/batch={batch}")
+        if batch == 3:
+            pos_feed.latest_values(spark, out, ["k"], schema, batch).write.parquet(f"{out}/current/upto={batch}")
+    latest = pos_feed.latest_values(spark, out, ["k"], schema)
+    assert sorted(map(tuple, latest.collect())) == [(0, 5), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    assert {f.split("/")[-2] for f in latest.inputFiles()} == {"upto=3", "batch=4", "batch=5"}
+
+
 def test_empty_feed_gives_empty_results(spark, tmp_path):
     from shopfloor import jobs
     feed = tmp_path / "tables"
