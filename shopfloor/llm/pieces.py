@@ -39,6 +39,9 @@ PARTS = [f"{SPACE}*[^\\W\\d_²]+|{SPACE}*(?:[^{SPACE}\\n\\w]|[\\d_²])+|{SPACE}+
          f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s).+"]
 BATCH_ROWS = 500
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
+TOKEN_IDS = ("token_ids", T.ArrayType(T.IntegerType()))
+DECODED = ("decoded", T.StringType())
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class PieceEncoder:
@@ -101,15 +104,14 @@ class PieceEncoder:
         ends, sizes = [""], [0]     # piece that ends at start, start + 1, … ("": none) and its length
         for at in range(1, len(text) + 1):
             here = at - start
-            for size in range(1, min(longest, here) + 1):
-                piece = text[at - size:at]
-                follows = known(piece)
+            for first in range(at - 1, max(at - longest, start) - 1, -1):
+                follows = known(text[first:at])
                 if follows is not None:
-                    before = ends[here - size]
+                    before = ends[first - start]
                     fits = follows.get(before)
-                    if fits or fits is None and self._follows(before, piece):
-                        ends.append(piece)
-                        sizes.append(size)
+                    if fits or fits is None and self._follows(before, text[first:at]):
+                        ends.append(text[first:at])
+                        sizes.append(at - first)
                         break
             else:
                 ends.append("")
@@ -148,7 +150,10 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids, as 32-bit integers, of text that no piece joins with what surrounds it."""
-        return b"".join([self._remember(self.known_parts, part, self._part) for part in self.parts.findall(word)])
+        parts = self.parts.findall(word)
+        if len(parts) == 1:
+            return self._part(word)
+        return b"".join([self._remember(self.known_parts, part, self._part) for part in parts])
 
     @staticmethod
     def _remember(known: dict[str, bytes], text: str, find: Callable[[str], bytes]) -> bytes:
@@ -209,10 +214,11 @@ def _read(path: str | None) -> bytes:
         return file.read()
 
 
-def _with_column(df: DataFrame, task, name: str, kind: T.DataType) -> DataFrame:
-    """Run ``task`` over all columns; it puts ``name`` last, in place of any column called so."""
-    kept = [f for f in df.schema.fields if f.name.lower() != name]
-    return df.mapInArrow(task, T.StructType([*kept, T.StructField(name, kind)]))
+def _with_column(df: DataFrame, task: Task, *columns: tuple[str, T.DataType], without: tuple[str, ...] = ()) -> DataFrame:
+    """Run ``task`` over all columns; it puts ``columns`` last, in place of any called so."""
+    names = {name for name, _ in columns} | set(without)
+    kept = [f for f in df.schema.fields if f.name.lower() not in names]
+    return df.mapInArrow(task, T.StructType([*kept, *[T.StructField(*c) for c in columns]]))
 
 
 def _append(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -221,19 +227,16 @@ def _append(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatc
                                       [*[batch.schema.names[i] for i in kept], name])
 
 
-def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Add ``token_ids``, the SentencePiece ids of the whole ``text``, to every row.
+def _small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS))
 
-    The driver reads ``model_file`` (by default the one under TOKENIZER_DIR)
-    and sends it to the tasks. NULL texts have NULL ids, empty ones none.
-    Characters without a piece become byte pieces. A column that is already
-    called token_ids is replaced.
-    """
-    model = _read(model_file)
+
+def _encode(model: bytes) -> Task:
+    """Task function: texts to their ids."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in _small(batches):
             texts = batch.column("text")
             found = [encoder.encode(text) if text is not None else b"" for text in texts.to_pylist()]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in found], dtype=np.int32)
@@ -241,7 +244,30 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                                            mask=texts.is_null() if texts.null_count else None)
             yield _append(batch, "token_ids", ids)
 
-    return _with_column(docs.withColumn("text", F.col("text").cast("string")), task, "token_ids", T.ArrayType(T.IntegerType()))
+    return task
+
+
+def _decode(model: bytes) -> Task:
+    """Task function: ids to their texts."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model)
+        for batch in _small(batches):
+            ids = pa.concat_arrays([batch.column("token_ids")])     # with offsets and values of its own
+            yield _append(batch, "decoded", encoder.decode(ids))
+
+    return task
+
+
+def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add ``token_ids``, the SentencePiece ids of the whole ``text``, to every row.
+
+    The driver reads ``model_file`` (by default the one under TOKENIZER_DIR)
+    and sends it to the tasks. NULL texts have NULL ids, empty ones none.
+    Characters without a piece become byte pieces. A column that is already
+    called token_ids is replaced.
+    """
+    return _with_column(docs.withColumn("text", F.col("text").cast("string")), _encode(_read(model_file)), TOKEN_IDS)
 
 
 def decode_ids(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -251,20 +277,21 @@ def decode_ids(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
     a space, comes back as a space. A column that is already called decoded is
     replaced.
     """
+    return _with_column(tokens, _decode(_read(model_file)), DECODED)
+
+
+def round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Put ``token_ids`` and ``decoded`` in place of ``text``, batch by batch in one Python process."""
     model = _read(model_file)
+    encode, decode = _encode(model), _decode(model)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
-        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
-            ids = batch.column("token_ids")
-            ids = pa.concat_arrays([ids])       # a slice's own offsets and values
-            yield _append(batch, "decoded", encoder.decode(ids))
+        return (batch.drop_columns(["text"]) for batch in decode(encode(batches)))
 
-    return _with_column(tokens, task, "decoded", T.StringType())
+    return _with_column(docs.withColumn("text", F.col("text").cast("string")), task, TOKEN_IDS, DECODED, without=("text",))
 
 
 def sentencepiece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """SentencePiece ids of every document, their number and the text they decode to."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    tokens = decode_ids(encode_texts(docs).drop("text"))
+    tokens = round_trip(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
     return tokens.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids", "decoded")

@@ -224,3 +224,9 @@ def test_any_column_name_passes_all_steps(spark):
     for step in (substrings.cut_repeats, mixing.mix_sources, pieces.encode_texts):
         out = step(docs)
         assert out.columns[:10] == docs.columns and {r["page id"] for r in out.collect()} <= set(range(12))
+
+
+def test_round_trip_equals_both_steps(spark, docs):
+    both = docs.select("doc_id", "text")
+    assert sorted(pieces.round_trip(both).collect(), key=repr) == sorted(
+        pieces.decode_ids(pieces.encode_texts(both)).drop("text").collect(), key=repr)
