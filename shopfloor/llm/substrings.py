@@ -1,13 +1,12 @@
-"""Removing passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Removing passages that repeat across documents.
 
 The reference is the whole corpus in the order of document ids, indexed in
 blocks by phrase: every run of ``window`` consecutive words, with the first
-place where it starts. Each document is parsed greedily against all blocks. A
-factor is a copy of reference text: it starts at a phrase that an earlier
-document holds and grows for as long as the next phrase continues at the next
-place of the same document. Where a factor ends, the phrases that straddle its
-boundary are looked up like all others, so passages stitched together from
-several documents are found whole.
+place where it starts. Every phrase of a document is looked up in the index.
+Consecutive phrases that are found at consecutive places of one earlier
+document make a factor, a copy of reference text; texts themselves are not
+compared. Phrases that straddle the end of a factor are looked up like all
+others, so passages stitched together from several documents are found whole.
 
 Phrases are compared by two independent fingerprints of 64 and 24 bits. One of
 64 bits alone is not enough: a corpus of some billion phrases may hold two
