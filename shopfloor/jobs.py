@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -334,33 +335,30 @@ def ingest_pos_order_stream(spark: SparkSession, location: str, output: str | No
     """Ingest the POS feed into receipts and sale_items; returns the receipts."""
     target = _out(spark, output, "pos_ingest")
     checkpoint = checkpoint or os.path.join(target, "_checkpoints")
-    for query in pos_feed.ingest(_feed(spark, location), target, checkpoint,
-                                 quarantine_feed=_feed(spark, location)):
-        query.awaitTermination()
+    pos_feed.ingest(_feed(spark, location), target, checkpoint).awaitTermination()
     return pos_feed.read_batches(spark, os.path.join(target, "receipts"),
                                  pos_feed.INGESTED_RECEIPTS)
 
 
+def _live_rollup(spark: SparkSession, location: str, target: str,
+                 rollup: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    feed, log = _feed(spark, location), os.path.join(target, "log")
+    pos_feed.start_changelog(feed, rollup, log, os.path.join(target, "_checkpoint"), keys).awaitTermination()
+    return pos_feed.latest_values(spark, log, keys, rollup(pos_feed.classify(feed)).schema)
+
+
 def stream_hourly_takings(spark: SparkSession, location: str,
                           output: str | None = None) -> DataFrame:
     """Live takings per clock hour from the POS feed, as of the latest batch."""
     target = _out(spark, output, "pos_hourly")
-    rollup = pos_feed.hourly_takings(pos_feed.counted_orders(_feed(spark, location)))
-    pos_feed.start_changelog(rollup, os.path.join(target, "log"),
-                             os.path.join(target, "_checkpoint"), ["window_start"]).awaitTermination()
-    return pos_feed.latest_values(spark, os.path.join(target, "log"), ["window_start"],
-                                  rollup.schema)
+    return _live_rollup(spark, location, target, pos_feed.hourly_takings, ["window_start"])
 
 
 def stream_product_units_daily(spark: SparkSession, location: str,
                                output: str | None = None) -> DataFrame:
     """Live units and revenue per product and day from the POS feed."""
     target = _out(spark, output, "pos_daily")
-    rollup = pos_feed.product_units_daily(pos_feed.counted_orders(_feed(spark, location)))
-    pos_feed.start_changelog(rollup, os.path.join(target, "log"),
-                             os.path.join(target, "_checkpoint"), ["sale_date", "product_id"]).awaitTermination()
-    return pos_feed.latest_values(spark, os.path.join(target, "log"),
-                                  ["sale_date", "product_id"], rollup.schema)
+    return _live_rollup(spark, location, target, pos_feed.product_units_daily, ["sale_date", "product_id"])
 
 
 # Insights -------------------------------------------------------------------

@@ -48,8 +48,43 @@ def drop_file(spark, folder, name, rows):
 
 
 def run_ingest(spark, feed_dir, out, ckpt):
-    for q in pos_feed.ingest(pos_feed.read_feed(spark, feed_dir), out, ckpt):
-        q.awaitTermination()
+    pos_feed.ingest(pos_feed.read_feed(spark, feed_dir), out, ckpt).awaitTermination()
+
+
+def run_rollup(spark, feed_dir, out, ckpt, rollup, keys, every=50):
+    feed = pos_feed.read_feed(spark, feed_dir)
+    pos_feed.start_changelog(feed, rollup, out, ckpt, keys, compact_every=every).awaitTermination()
+    return pos_feed.latest_values(spark, out, keys, rollup(pos_feed.classify(feed)).schema)
+
+
+def forget_last_commit(ckpt):
+    """Leave the checkpoint as a stream does that fails after its last batch was written."""
+    last = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+
+
+@pytest.mark.parametrize("every", [1, 50])
+def test_a_batch_that_runs_again_counts_once(spark, tmp_path, every):
+    feed_dir, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    args = (spark, feed_dir, out, ckpt, pos_feed.hourly_takings, ["window_start"], every)
+    for orders in (FIRST, SECOND):
+        drop_file(spark, feed_dir, "a", orders)
+        before = sorted(map(tuple, run_rollup(*args).collect()))
+        forget_last_commit(ckpt)
+        assert sorted(map(tuple, run_rollup(*args).collect())) == before
+    assert sum(row[2] for row in before) == 5
+
+
+def test_streams_hold_no_order_ids_as_state_and_read_only_days_they_need(spark, tmp_path):
+    feed_dir, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    drop_file(spark, feed_dir, "a", FIRST + SECOND)
+    run_ingest(spark, feed_dir, out, ckpt)
+    assert not os.path.exists(f"{ckpt}/state")
+    again = spark.createDataFrame([SECOND[-1], order(9, "2025-10-02 13:00:00", [])], SCHEMAS["pos_orders"])
+    unseen = pos_feed.unseen_orders(pos_feed.classify(again), f"{out}/seen", 1)
+    assert [r.order_id for r in unseen.collect()] == [9]
+    assert {f.split("/")[-3] for f in unseen.inputFiles() if "/seen/" in f} == {"day=2025-10-02"}
 
 
 def test_ingest_restarts_without_duplicates(spark, tmp_path):
@@ -81,9 +116,7 @@ def test_hourly_takings_survive_restart(spark, tmp_path, every):
     drop_file(spark, feed_dir, "a", FIRST)
 
     def run():
-        rollup = pos_feed.hourly_takings(pos_feed.counted_orders(pos_feed.read_feed(spark, feed_dir)))
-        pos_feed.start_changelog(rollup, out, ckpt, ["window_start"], compact_every=every).awaitTermination()
-        return pos_feed.latest_values(spark, out, ["window_start"], rollup.schema)
+        return run_rollup(spark, feed_dir, out, ckpt, pos_feed.hourly_takings, ["window_start"], every)
 
     run()
     drop_file(spark, feed_dir, "b", SECOND)
@@ -96,14 +129,13 @@ def test_hourly_takings_survive_restart(spark, tmp_path, every):
                          dt.datetime(2025, 10, 2, 12)}
 
 
-def test_product_units_daily(spark, tmp_path):
+@pytest.mark.parametrize("deliveries", [[FIRST + SECOND], [FIRST, SECOND], [SECOND, FIRST, SECOND]])
+def test_product_units_daily(spark, tmp_path, deliveries):
     feed_dir, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "log"), str(tmp_path / "ckpt")
-    drop_file(spark, feed_dir, "a", FIRST + SECOND)
-    rollup = pos_feed.product_units_daily(pos_feed.counted_orders(pos_feed.read_feed(spark, feed_dir)))
-    keys = ["sale_date", "product_id"]
-    pos_feed.start_changelog(rollup, out, ckpt, keys).awaitTermination()
-    rows = {(r.sale_date, r.product_id): (r.units, r.revenue) for r in
-            pos_feed.latest_values(spark, out, keys, rollup.schema).collect()}
+    for orders in deliveries:
+        drop_file(spark, feed_dir, "a", orders)
+        latest = run_rollup(spark, feed_dir, out, ckpt, pos_feed.product_units_daily, ["sale_date", "product_id"])
+    rows = {(r.sale_date, r.product_id): (r.units, r.revenue) for r in latest.collect()}
     assert rows[(dt.date(2025, 10, 1), 3)] == (3, D2("258.00"))
     assert rows[(dt.date(2025, 10, 1), None)] == (1, D2("10.00"))
     assert rows[(dt.date(2025, 10, 2), 3)] == (3, D2("258.00"))
