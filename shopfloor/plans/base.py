@@ -1,10 +1,9 @@
 """The input every report question reads, for one or many report dates.
 
-A question is answered for each report date in ``[first, last]`` at once.
-Windowed questions read ``window_lines`` / ``window_takings``: each rollup
-row is tagged with every report date whose 90-day look-back contains it
-(one tag for a single-date report). All-history questions read ``lines`` /
-``takings`` and are replicated to every report date afterwards.
+A question is answered for each report date in ``[first, last]`` at once, by
+sums over its periods (``operators.running``). Windowed questions read
+``window_lines`` / ``window_takings``, which hold the dates within reach of the
+report dates; all-history questions read ``lines`` / ``takings``.
 """
 
 from __future__ import annotations
@@ -33,17 +32,10 @@ def as_date(value: dt.date | str) -> dt.date:
     return value
 
 
-def tag_report_dates(df: DataFrame, first: dt.date, last: dt.date,
-                     lookback: int) -> DataFrame:
-    """Tag rows with each report date D in [first, last] with D − lookback ≤ sale_date ≤ D."""
+def in_reach(df: DataFrame, first: dt.date, last: dt.date, lookback: int) -> DataFrame:
+    """Rows dated from ``lookback`` days before ``first`` up to ``last``."""
     d = F.col("sale_date")
-    low = first - dt.timedelta(days=lookback)
-    df = df.where(d.isNotNull() & (d >= F.lit(low)) & (d <= F.lit(last)))
-    if first == last:
-        return df.withColumn(AS_OF, F.lit(first))
-    start = F.greatest(d, F.lit(first))
-    stop = F.least(F.date_add(d, lookback), F.lit(last))
-    return df.withColumn(AS_OF, F.explode(F.sequence(start, stop)))
+    return df.where((d >= F.lit(first - dt.timedelta(days=lookback))) & (d <= F.lit(last)))
 
 
 @dataclass(frozen=True)
@@ -85,7 +77,7 @@ class ReportBase:
         return self._dates
 
     def replicate(self, df: DataFrame) -> DataFrame:
-        """Give an all-history result (which no report date changes) every report date."""
+        """Give rows that no report date changes, such as products, every report date."""
         if self.first == self.last:
             return df.withColumn(AS_OF, F.lit(self.first))
         return df.withColumn(AS_OF, F.explode(F.sequence(F.lit(self.first), F.lit(self.last))))
@@ -96,15 +88,15 @@ class ReportBase:
                      window_lines: DataFrame | None = None) -> "ReportBase":
         """Build from all-history rollups (lines already carry product attributes).
 
-        ``window_lines`` may supply the tagged windowed lines precomputed
+        ``window_lines`` may supply the windowed lines precomputed
         (see ``windowed_lines``); otherwise they are derived from ``lines``.
         """
         first = as_date(first)
         last = as_date(last) if last is not None else first
         if window_lines is None:
-            window_lines = tag_report_dates(lines, first, last, lookback)
+            window_lines = in_reach(lines, first, last, lookback)
         return cls(first=first, last=last, window_lines=window_lines,
-                   window_takings=tag_report_dates(takings, first, last, lookback),
+                   window_takings=in_reach(takings, first, last, lookback),
                    history_lines=lines, history_takings=takings, lookback=lookback)
 
     @classmethod
@@ -128,8 +120,8 @@ class ReportBase:
             line_facts(tables.sale_items, tables.receipts, since, last), tables.products)
         takings = takings_facts(tables.receipts, since, last)
         return cls(first=first, last=last,
-                   window_lines=tag_report_dates(lines, first, last, lookback),
-                   window_takings=tag_report_dates(takings, first, last, lookback), lookback=lookback)
+                   window_lines=in_reach(lines, first, last, lookback),
+                   window_takings=in_reach(takings, first, last, lookback), lookback=lookback)
 
 
 def product_only_base(tables: RetailTables, report_date: dt.date) -> ReportBase:
@@ -146,20 +138,14 @@ def product_only_base(tables: RetailTables, report_date: dt.date) -> ReportBase:
 
 def windowed_lines(lines: DataFrame, first: dt.date, last: dt.date,
                    lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Lines summed over the hour of day, then tagged with report dates.
+    """Lines within reach of the report dates, summed over the hour of day.
 
-    Windowed questions never look at the hour, so this is the smallest
-    input that answers all of them. Summing to days before tagging keeps the
-    fan-out (one copy per report date whose look-back holds the day) on the
-    smallest rows.
+    Windowed questions never look at the hour, so this is the smallest input
+    that answers all of them.
     """
     keys = ["has_receipt", "known_product", "sale_date", "product_id",
             "name_en", "category", "unit", "current_stock"]
-    daily = lines.where(F.col("sale_date").isNotNull()
-                        & (F.col("sale_date") >= F.lit(first - dt.timedelta(days=lookback)))
-                        & (F.col("sale_date") <= F.lit(last))) \
-        .groupBy(*keys).agg(
-            F.sum("units").alias("units"),
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-            F.sum("line_count").alias("line_count"))
-    return tag_report_dates(daily, first, last, lookback)
+    return in_reach(lines, first, last, lookback).groupBy(*keys).agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("line_count").alias("line_count"))

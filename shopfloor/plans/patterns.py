@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numbers import hour_label, hour_range_label
 from shopfloor.functions.periods import (
-    AS_OF, current, is_midweek, is_weekend, month_to_date, previous, previous_month)
+    AS_OF, current, ever, is_midweek, is_weekend, month_to_date, previous, previous_month)
 from shopfloor.functions.selectors import category_is, matches, name_has
 from shopfloor.operators.ranking import per_date, top_k
+from shopfloor.operators.running import period_sums
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
 from shopfloor.plans.sales import rank_products
@@ -32,14 +33,10 @@ def compare_day_types(base: ReportBase, selector: Column | None, side: Column,
             F.count(F.when(side, 1)).alias("a_dates"),
             F.sum(F.when(~side, F.col("units"))).alias("b_units"),
             F.count(F.when(~side, 1)).alias("b_dates")]
-    if days is not None:
-        base.needs(days)
-        per_day = base.window_lines.where(cond & current(days)) \
-            .groupBy(AS_OF, "sale_date").agg(F.sum("units").alias("units"))
-        sides = per_date(base, per_day, aggs, {"a_dates": F.lit(0), "b_dates": F.lit(0)})
-    else:
-        per_day = base.lines.where(cond).groupBy("sale_date").agg(F.sum("units").alias("units"))
-        sides = base.replicate(per_day.agg(*aggs))
+    base.needs(days or 0)
+    rows, period = (base.lines, ever()) if days is None else (base.window_lines, current(days))
+    per_day = period_sums(base, rows.where(cond), {"units": (period, F.col("units"))}, ["sale_date"])
+    sides = per_date(base, per_day, aggs, {"a_dates": F.lit(0), "b_dates": F.lit(0)})
     a_units, a_dates = F.col("a_units"), F.col("a_dates")
     b_units, b_dates = F.col("b_units"), F.col("b_dates")
     lhs, rhs = a_units * b_dates, b_units * a_dates
@@ -72,12 +69,11 @@ def bread_midweek_dip(base: ReportBase) -> DataFrame:
 
 def peak_hour_units(base: ReportBase, selector: Column | None) -> DataFrame:
     """Hour of day with the most units of matching lines over all history."""
-    per_hour = base.lines.where(joined() & matches(selector) & F.col("sale_hour").isNotNull()) \
-        .groupBy("sale_hour").agg(F.sum("units").alias("units")).withColumn("_all", F.lit(0))
-    best = top_k(per_hour, [F.col("units").desc(), F.col("sale_hour").asc()], by="_all")
-    return base.replicate(best.select(
-        F.col("sale_hour").cast("int").alias("peak_hour"),
-        hour_label(F.col("sale_hour")).alias("label"), "units"))
+    rows = base.lines.where(joined() & matches(selector) & F.col("sale_hour").isNotNull())
+    per_hour = period_sums(base, rows, {"units": (ever(), F.col("units"))}, ["sale_hour"])
+    best = top_k(per_hour, [F.col("units").desc(), F.col("sale_hour").asc()])
+    return best.select(AS_OF, F.col("sale_hour").cast("int").alias("peak_hour"),
+                       hour_label(F.col("sale_hour")).alias("label"), "units")
 
 
 def eggs_peak_hour(base: ReportBase) -> DataFrame:
@@ -93,9 +89,9 @@ def compare_months(base: ReportBase, selector: Column | None, missing_zero: bool
     rows = base.window_lines.where(joined() & matches(selector))
     defaults = {"cur_units": F.lit(0).cast("bigint"),
                 "prev_units": F.lit(0).cast("bigint")} if missing_zero else {}
-    result = per_date(base, rows, [
-        F.sum(F.when(month_to_date(), F.col("units"))).alias("cur_units"),
-        F.sum(F.when(previous_month(), F.col("units"))).alias("prev_units")], defaults)
+    result = period_sums(base, rows, {
+        "cur_units": (month_to_date(), F.col("units")),
+        "prev_units": (previous_month(), F.col("units"))}, defaults=defaults)
     return result.withColumn(
         "increased", F.coalesce(F.col("cur_units") > F.col("prev_units"), F.lit(False)))
 
@@ -116,10 +112,8 @@ def trending_product(base: ReportBase, days: int = 7, missing_zero: bool = False
     missing period as 0 instead.
     """
     base.needs(2 * days)
-    rows = base.window_lines.where(joined() & current(2 * days))
-    per_name = rows.groupBy(AS_OF, "name_en").agg(
-        F.sum(F.when(current(days), F.col("units"))).alias("cur"),
-        F.sum(F.when(previous(days), F.col("units"))).alias("prev"))
+    per_name = period_sums(base, base.window_lines.where(joined()), {
+        "cur": (current(days), F.col("units")), "prev": (previous(days), F.col("units"))}, ["name_en"])
     if missing_zero:
         per_name = per_name.fillna(0, ["cur", "prev"])
     per_name = per_name.withColumn("gain", F.col("cur") - F.col("prev"))
@@ -133,14 +127,11 @@ def slowest_seller(base: ReportBase) -> DataFrame:
 
 def peak_takings_hour(base: ReportBase) -> DataFrame:
     """Hour of day with the highest receipt takings over all history."""
-    per_hour = base.takings.where(F.col("sale_hour").isNotNull()) \
-        .groupBy("sale_hour").agg(F.sum("takings").cast("decimal(38,2)").alias("takings")) \
-        .withColumn("_all", F.lit(0))
-    best = top_k(per_hour, [F.col("takings").desc_nulls_last(), F.col("sale_hour").asc()],
-                 by="_all")
-    return base.replicate(best.select(
-        F.col("sale_hour").cast("int").alias("peak_hour"),
-        hour_range_label(F.col("sale_hour")).alias("label"), "takings"))
+    per_hour = period_sums(base, base.takings.where(F.col("sale_hour").isNotNull()),
+                           {"takings": (ever(), F.col("takings"))}, ["sale_hour"])
+    best = top_k(per_hour, [F.col("takings").desc_nulls_last(), F.col("sale_hour").asc()])
+    return best.select(AS_OF, F.col("sale_hour").cast("int").alias("peak_hour"),
+                       hour_range_label(F.col("sale_hour")).alias("label"), "takings")
 
 
 def weekday_hour_sales(base: ReportBase) -> DataFrame:

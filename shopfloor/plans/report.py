@@ -155,19 +155,21 @@ def report_document(answers: DataFrame, wrapper: str = "{report}") -> DataFrame:
 
 
 def persist_base(tables: RetailTables, work: str, first: dt.date, last: dt.date | None = None,
-                 lookback: int = LOOKBACK_DAYS) -> ReportBase:
+                 lookback: int = LOOKBACK_DAYS, later_sales: bool = True) -> ReportBase:
     """Write the rollups under ``work`` and build a base that reads them back.
 
     Three small tables are written: all-history lines by (date, hour,
     product), takings by (date, hour), and the windowed lines of the report
     dates without the hour. Reading them back cuts the lineage, so a lost
-    executor costs a re-read, not a rescan of the facts.
+    executor costs a re-read, not a rescan of the facts. Without
+    ``later_sales``, receipts after ``last`` and their lines are left out.
     """
     spark = tables.products.sparkSession
     last = last or first
-    lines = with_products(line_facts(tables.sale_items, tables.receipts), tables.products)
+    known = F.lit(True) if later_sales else F.coalesce(F.col("sale_date") <= F.lit(last), F.lit(True))
+    lines = with_products(line_facts(tables.sale_items, tables.receipts).where(known), tables.products)
     lines.write.mode("overwrite").parquet(os.path.join(work, "lines"))
-    takings_facts(tables.receipts).write.mode("overwrite").parquet(os.path.join(work, "takings"))
+    takings_facts(tables.receipts).where(known).write.mode("overwrite").parquet(os.path.join(work, "takings"))
     stored = spark.read.parquet(os.path.join(work, "lines"))
     windowed_lines(stored, first, last, lookback).write.mode("overwrite") \
         .parquet(os.path.join(work, "windowed"))
@@ -251,10 +253,14 @@ def refresh_snapshot(tables: RetailTables, location: str, report_date: dt.date |
 
 def backfill_reports(tables: RetailTables, location: str, first: dt.date | str,
                      last: dt.date | str) -> DataFrame:
-    """Reports for every date in [first, last], written partitioned by as_of."""
+    """Reports for every date in [first, last], written partitioned by as_of.
+
+    Each is the report that could be read on that evening: receipts of later
+    days and their lines count in none of its answers.
+    """
     first, last = as_date(first), as_date(last)
     work = os.path.join(location, "work", uuid.uuid4().hex)
-    base = persist_base(tables, work, first, last)
+    base = persist_base(tables, work, first, last, later_sales=False)
     run_id = uuid.uuid4().hex
     path = os.path.join(location, "history", run_id)
     write_answers(base, answer_parts(base), path, os.path.join(location, "staging", run_id),

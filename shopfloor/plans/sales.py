@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import MONEY, money_sum
-from shopfloor.functions.periods import AS_OF, on_day
+from shopfloor.functions.numbers import MONEY
+from shopfloor.functions.periods import ever, on_day
 from shopfloor.functions.selectors import matches, name_has
-from shopfloor.operators.ranking import per_date, top_k
+from shopfloor.operators.ranking import top_k
+from shopfloor.operators.running import period_sums
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined, with_product, with_receipt
 
@@ -20,10 +21,10 @@ def day_revenue(base: ReportBase, selector: Column | None, days_before: int = 1,
     Without ``product_join`` the product table is not consulted, so lines
     with a NULL or unknown product count too.
     """
-    cond = on_day(days_before) & (joined() & matches(selector) if product_join else with_receipt())
-    return per_date(base, base.window_lines.where(cond),
-                    [money_sum(F.col("revenue")).alias("revenue")],
-                    {"revenue": F.lit(0).cast(MONEY)})
+    cond = joined() & matches(selector) if product_join else with_receipt()
+    return period_sums(base, base.window_lines.where(cond),
+                       {"revenue": (on_day(days_before), F.col("revenue"))},
+                       defaults={"revenue": F.lit(0).cast(MONEY)})
 
 
 def rank_products(base: ReportBase, *, days_before: int | None = None,
@@ -42,13 +43,9 @@ def rank_products(base: ReportBase, *, days_before: int | None = None,
         where = where & (F.col("sale_hour") >= hours[0]) & (F.col("sale_hour") < hours[1])
     units = F.col("units")
     order = [units.asc() if ascending else units.desc(), F.col("name_en").asc()]
-    if days_before is not None:
-        per_name = base.window_lines.where(where & on_day(days_before)) \
-            .groupBy(AS_OF, "name_en").agg(F.sum("units").alias("units"))
-        return top_k(per_name, order, k, rank_col)
-    per_name = base.lines.where(where).groupBy("name_en").agg(F.sum("units").alias("units"))
-    ranked = top_k(per_name.withColumn("_all", F.lit(0)), order, k, rank_col, by="_all")
-    return base.replicate(ranked.drop("_all"))
+    rows, period = (base.lines, ever()) if days_before is None else (base.window_lines, on_day(days_before))
+    per_name = period_sums(base, rows.where(where), {"units": (period, units)}, ["name_en"])
+    return top_k(per_name, order, k, rank_col)
 
 
 def eggs_revenue_yesterday(base: ReportBase) -> DataFrame:

@@ -16,6 +16,7 @@ from shopfloor.functions.periods import AS_OF, current, is_weekend, week_start
 from shopfloor.functions.selectors import category_is, matches, name_has, unit_is
 from shopfloor.operators.keys import with_serial_ids
 from shopfloor.operators.ranking import per_date, top_k
+from shopfloor.operators.running import period_sums
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
 from shopfloor.plans.patterns import compare_day_types
@@ -32,14 +33,14 @@ def product_pace(base: ReportBase, selector: Column | None, days: int = 30,
     lines when it did not sell.
     """
     base.needs(days)
-    rows = base.window_lines.where(joined() & matches(selector) & current(days))
     # name and stock depend on product_id alone, so grouping by them adds no groups
-    keys = [AS_OF, "product_id", "name_en", "current_stock"]
-    pace = rows.groupBy(*keys).agg(F.sum("units").alias("units_30d"),
-                                   F.sum("line_count").alias("line_count"))
+    keys = ["product_id", "name_en", "current_stock"]
+    pace = period_sums(base, base.window_lines.where(joined() & matches(selector)), {
+        "units_30d": (current(days), F.col("units")),
+        "line_count": (current(days), F.col("line_count"))}, keys)
     if products is None:
         return pace
-    dims = base.replicate(products.where(matches(selector)).select(*keys[1:]))
+    dims = base.replicate(products.where(matches(selector)).select(*keys))
     return dims.join(pace.drop("name_en", "current_stock"), [AS_OF, "product_id"], "left") \
         .fillna(0, ["units_30d", "line_count"])
 
@@ -90,10 +91,9 @@ def bread_reorder_flag(base: ReportBase, products: DataFrame | None = None) -> D
 def butter_weekend_demand(base: ReportBase, weeks: int = 8) -> DataFrame:
     """Mean weekend units per Monday-based week with weekend sales in current(7 × weeks)."""
     base.needs(7 * weeks)
-    rows = base.window_lines.where(joined() & matches(name_has("butter"))
-                                   & current(7 * weeks) & is_weekend())
-    per_week = rows.groupBy(AS_OF, week_start(F.col("sale_date")).alias("week")) \
-        .agg(F.sum("units").alias("units"))
+    rows = base.window_lines.where(joined() & matches(name_has("butter")) & is_weekend()) \
+        .withColumn("week", week_start(F.col("sale_date")))
+    per_week = period_sums(base, rows, {"units": (current(7 * weeks), F.col("units"))}, ["week"])
     return per_date(base, per_week, [
         round_to(ratio(F.sum("units"), F.count("units")), 0).cast("bigint").alias("weekend_units")])
 
@@ -150,9 +150,9 @@ def milk_weekend_lift_90d(base: ReportBase) -> DataFrame:
 def units_sold(base: ReportBase, selector: Column | None, days: int) -> DataFrame:
     """Units of matching lines in current(days); 0 if none."""
     base.needs(days)
-    rows = base.window_lines.where(joined() & matches(selector) & current(days))
-    return per_date(base, rows, [F.sum("units").alias("units")],
-                    {"units": F.lit(0).cast("bigint")})
+    return period_sums(base, base.window_lines.where(joined() & matches(selector)),
+                       {"units": (current(days), F.col("units"))},
+                       defaults={"units": F.lit(0).cast("bigint")})
 
 
 def eggs_units_last_7d(base: ReportBase) -> DataFrame:
@@ -163,8 +163,8 @@ def demand(base: ReportBase, selector: Column | None, days: int, horizon: int,
            scale: int) -> DataFrame:
     """Units of matching lines in current(days) × horizon / days; NULL if none."""
     base.needs(days)
-    rows = base.window_lines.where(joined() & matches(selector) & current(days))
-    totals = per_date(base, rows, [F.sum("units").alias("units")])
+    totals = period_sums(base, base.window_lines.where(joined() & matches(selector)),
+                         {"units": (current(days), F.col("units"))})
     value = round_to(ratio(F.col("units") * horizon, F.lit(days)), scale)
     return totals.select(AS_OF, value.alias("demand"))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import MONEY, money_sum, percent_change, percent_of, ratio, round_to
-from shopfloor.functions.periods import AS_OF, month_to_date, on_day, week_start, week_to_date
+from shopfloor.functions.numbers import money_sum, percent_change, percent_of, ratio, round_to
+from shopfloor.functions.periods import AS_OF, ever, month_to_date, on_day, week_start, week_to_date
 from shopfloor.functions.selectors import category_is, matches, name_has
 from shopfloor.operators.ranking import per_date, top_k
+from shopfloor.operators.running import period_sums
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined, with_product, with_receipt
 from shopfloor.plans.trends import compare_takings
@@ -26,9 +27,8 @@ def takings_growth_30d(base: ReportBase, days: int = 30) -> DataFrame:
 
 def rank_days(base: ReportBase, lowest: bool) -> DataFrame:
     """Date of the report month (to date) with the highest or lowest takings."""
-    per_day = base.window_takings.where(month_to_date()) \
-        .groupBy(AS_OF, "sale_date").agg(F.sum("takings").cast(MONEY).alias("takings"))
     takings = F.col("takings")
+    per_day = period_sums(base, base.window_takings, {"takings": (month_to_date(), takings)}, ["sale_date"])
     order = [takings.asc_nulls_last() if lowest else takings.desc_nulls_last(),
              F.col("sale_date").asc()]
     return top_k(per_day, order).select(
@@ -45,12 +45,12 @@ def worst_day_this_month(base: ReportBase) -> DataFrame:
 
 def revenue_share(base: ReportBase, selector: Column) -> DataFrame:
     """Percent of all-history revenue from matching lines (no receipt join)."""
-    totals = base.lines.where(with_product()).agg(
-        money_sum(F.when(matches(selector), F.col("revenue")).otherwise(F.lit(0))).alias("part"),
-        money_sum(F.col("revenue")).alias("whole"))
+    totals = period_sums(base, base.lines.where(with_product()), {
+        "part": (ever(), F.when(matches(selector), F.col("revenue")).otherwise(0)),
+        "whole": (ever(), F.col("revenue"))})
     share = percent_of(F.col("part"), F.col("whole"), 1)
-    return base.replicate(totals.select(
-        share.alias("share_pct"), F.concat_ws("", share.cast("string"), F.lit("%")).alias("label")))
+    return totals.select(AS_OF, share.alias("share_pct"),
+                         F.concat_ws("", share.cast("string"), F.lit("%")).alias("label"))
 
 
 def milk_revenue_share(base: ReportBase) -> DataFrame:
@@ -68,10 +68,10 @@ def average_takings(base: ReportBase, grain: str) -> DataFrame:
     totals are all NULL is skipped; empty dates or weeks are not filled in.
     """
     key = F.col("sale_date") if grain == "day" else week_start(F.col("sale_date"))
-    per_group = base.takings.groupBy(key.alias("grp")).agg(F.sum("takings").alias("takings"))
-    mean = per_group.agg(round_to(ratio(F.sum("takings"), F.count("takings")), 2)
-                         .alias("avg_takings"))
-    return base.replicate(mean)
+    per_group = period_sums(base, base.takings.withColumn("grp", key),
+                            {"takings": (ever(), F.col("takings"))}, ["grp"])
+    return per_date(base, per_group, [
+        round_to(ratio(F.sum("takings"), F.count("takings")), 2).alias("avg_takings")])
 
 
 def average_daily_takings(base: ReportBase) -> DataFrame:
@@ -89,25 +89,24 @@ def dairy_revenue_split(base: ReportBase, category: str = "Dairy") -> DataFrame:
     """
     inside = matches(category_is(category))
     outside = F.col("category").isNotNull() & ~inside
-    totals = base.lines.where(with_product()).agg(
-        money_sum(F.when(inside, F.col("revenue")).otherwise(0)).alias("inside"),
-        money_sum(F.when(outside, F.col("revenue")).otherwise(0)).alias("outside"),
-        money_sum(F.col("revenue")).alias("whole"))
-    return base.replicate(totals.select(
-        percent_of(F.col("inside"), F.col("whole"), 1).alias("in_pct"),
-        percent_of(F.col("outside"), F.col("whole"), 1).alias("out_pct")))
+    totals = period_sums(base, base.lines.where(with_product()), {
+        "inside": (ever(), F.when(inside, F.col("revenue")).otherwise(0)),
+        "outside": (ever(), F.when(outside, F.col("revenue")).otherwise(0)),
+        "whole": (ever(), F.col("revenue"))})
+    return totals.select(AS_OF, percent_of(F.col("inside"), F.col("whole"), 1).alias("in_pct"),
+                         percent_of(F.col("outside"), F.col("whole"), 1).alias("out_pct"))
 
 
 def units_this_week(base: ReportBase) -> DataFrame:
-    rows = base.window_lines.where(with_receipt() & week_to_date())
-    return per_date(base, rows, [F.sum("units").alias("units")],
-                    {"units": F.lit(0).cast("bigint")})
+    return period_sums(base, base.window_lines.where(with_receipt()),
+                       {"units": (week_to_date(), F.col("units"))},
+                       defaults={"units": F.lit(0).cast("bigint")})
 
 
 def today_summary(base: ReportBase) -> DataFrame:
     """'<name>: <units> units' per name sold on the report date, in name order."""
-    per_name = base.window_lines.where(joined() & on_day(0)) \
-        .groupBy(AS_OF, "name_en").agg(F.sum("units").alias("units"))
+    per_name = period_sums(base, base.window_lines.where(joined()),
+                           {"units": (on_day(0), F.col("units"))}, ["name_en"])
     entries = per_date(base, per_name, [F.sort_array(F.collect_list(F.struct(
         "name_en", F.concat(F.col("name_en"), F.lit(": "), F.col("units").cast("string"),
                             F.lit(" units")).alias("entry")))).alias("entries")])

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numbers import MONEY, money_sum, ratio, round_to
-from shopfloor.functions.periods import AS_OF, current, on_day, previous
+from shopfloor.functions.numbers import MONEY, ratio, round_to
+from shopfloor.functions.periods import AS_OF, current, ever, on_day, previous
 from shopfloor.functions.selectors import category_is, matches, name_has, unit_is
-from shopfloor.operators.keys import with_serial_ids
-from shopfloor.operators.ranking import per_date, top_k
+from shopfloor.operators.ranking import top_k
+from shopfloor.operators.running import period_sums
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.common import joined
 
 
-
 def _zero() -> Column:
     return F.lit(0).cast(MONEY)
 
@@ -23,28 +22,28 @@ def compare_revenue(base: ReportBase, selector: Column | None, days: int) -> Dat
     """Revenue of matching lines in current(days) and previous(days); 0.00 if none."""
     base.needs(2 * days)
     rows = base.window_lines.where(joined() & matches(selector))
-    return per_date(base, rows, [
-        money_sum(F.when(current(days), F.col("revenue"))).alias("cur_revenue"),
-        money_sum(F.when(previous(days), F.col("revenue"))).alias("prev_revenue")],
-        {"cur_revenue": _zero(), "prev_revenue": _zero()})
+    return period_sums(base, rows, {
+        "cur_revenue": (current(days), F.col("revenue")),
+        "prev_revenue": (previous(days), F.col("revenue"))},
+        defaults={"cur_revenue": _zero(), "prev_revenue": _zero()})
 
 
 def compare_takings(base: ReportBase, days: int) -> DataFrame:
     """Receipt takings in current(days) and previous(days), exact; 0.00 if none."""
     base.needs(2 * days)
-    return per_date(base, base.window_takings, [
-        money_sum(F.when(current(days), F.col("takings"))).alias("cur_takings"),
-        money_sum(F.when(previous(days), F.col("takings"))).alias("prev_takings")],
-        {"cur_takings": _zero(), "prev_takings": _zero()})
+    return period_sums(base, base.window_takings, {
+        "cur_takings": (current(days), F.col("takings")),
+        "prev_takings": (previous(days), F.col("takings"))},
+        defaults={"cur_takings": _zero(), "prev_takings": _zero()})
 
 
 def compare_days(base: ReportBase, selector: Column | None) -> DataFrame:
     """Revenue of matching lines on the report date and the day before."""
     rows = base.window_lines.where(joined() & matches(selector))
-    return per_date(base, rows, [
-        money_sum(F.when(on_day(0), F.col("revenue"))).alias("today_revenue"),
-        money_sum(F.when(on_day(1), F.col("revenue"))).alias("yesterday_revenue")],
-        {"today_revenue": _zero(), "yesterday_revenue": _zero()})
+    return period_sums(base, rows, {
+        "today_revenue": (on_day(0), F.col("revenue")),
+        "yesterday_revenue": (on_day(1), F.col("revenue"))},
+        defaults={"today_revenue": _zero(), "yesterday_revenue": _zero()})
 
 
 def eggs_week_over_week(base: ReportBase) -> DataFrame:
@@ -68,11 +67,11 @@ def brand_head_to_head(base: ReportBase, brand_a: str = "Pomdale",
     """Last-week revenue of brand A against brand B's product; a tie goes to B."""
     sel_a = matches(name_has(brand_a))
     sel_b = matches(name_has(brand_b) & name_has(product_b))
-    rows = base.window_lines.where(joined() & current(7) & (sel_a | sel_b))
-    cmp = per_date(base, rows, [
-        money_sum(F.when(sel_a, F.col("revenue"))).alias("a_exact"),
-        money_sum(F.when(sel_b, F.col("revenue"))).alias("b_exact")],
-        {"a_exact": _zero(), "b_exact": _zero()})
+    rows = base.window_lines.where(joined() & (sel_a | sel_b))
+    cmp = period_sums(base, rows, {
+        "a_exact": (current(7), F.when(sel_a, F.col("revenue"))),
+        "b_exact": (current(7), F.when(sel_b, F.col("revenue")))},
+        defaults={"a_exact": _zero(), "b_exact": _zero()})
     return cmp.select(
         AS_OF,
         round_to(F.col("a_exact"), 0).alias("a_revenue"),
@@ -103,18 +102,12 @@ def takings_week_over_week(base: ReportBase) -> DataFrame:
 
 
 def _name_revenue(base: ReportBase, days: int) -> DataFrame:
-    """Per report date and name: revenue in current(days) and previous(days), 0 if none."""
+    """Per report date and name that ever sold: revenue in current(days) and previous(days), 0 if none."""
     base.needs(2 * days)
-    rows = base.window_lines.where(joined() & (current(days) | previous(days)))
-    return rows.groupBy(AS_OF, "name_en").agg(
-        F.coalesce(money_sum(F.when(current(days), F.col("revenue"))), _zero()).alias("cur"),
-        F.coalesce(money_sum(F.when(previous(days), F.col("revenue"))), _zero()).alias("prev"))
-
-
-def _smallest_name(base: ReportBase) -> DataFrame:
-    """Per report date, the smallest name that ever sold (all history)."""
-    first = base.lines.where(joined()).agg(F.min("name_en").alias("fallback_name"))
-    return base.replicate(first.where(F.col("fallback_name").isNotNull()))
+    revenue = F.col("revenue")
+    return period_sums(base, base.lines.where(joined()), {
+        "cur": (current(days), revenue), "prev": (previous(days), revenue),
+        "lines": (ever(), F.col("line_count"))}, ["name_en"]).fillna(0, ["cur", "prev"])
 
 
 def fastest_growing_product(base: ReportBase, days: int = 30) -> DataFrame:
@@ -124,66 +117,23 @@ def fastest_growing_product(base: ReportBase, days: int = 30) -> DataFrame:
     previous period has NULL growth, so when no name has a growth figure the
     answer is simply the smallest name of all.
     """
+    growth = F.col("growth")
     per_name = _name_revenue(base, days).withColumn(
         "growth", ratio((F.col("cur") - F.col("prev")) * 100, F.col("prev")))
-    best = top_k(per_name.where(F.col("growth").isNotNull()),
-                 [F.col("growth").desc(), F.col("name_en").asc()])
-    merged = base.dates().join(best.select(AS_OF, "name_en", "growth"), AS_OF, "left") \
-        .join(_smallest_name(base), AS_OF, "left")
-    return merged.select(
-        AS_OF,
-        F.coalesce(F.col("name_en"), F.col("fallback_name")).alias("name_en"),
-        round_to(F.col("growth"), 1).alias("growth_pct"),
-    ).where(F.col("name_en").isNotNull())
-
-
-def _smallest_unseen(base: ReportBase, all_names: DataFrame, windowed: DataFrame) -> DataFrame:
-    """Per report date, the smallest of ``all_names`` without a row in ``windowed``.
-
-    For one report date this is an anti join and a minimum. For several,
-    names are numbered in code point order so that the answer is the first
-    number missing among each date's windowed names; no name list is ever
-    paired with every report date.
-    """
-    if base.first == base.last:
-        return all_names.join(windowed.select("name_en"), "name_en", "left_anti") \
-            .agg(F.min("name_en").alias("unseen_name")) \
-            .select(F.lit(base.first).alias(AS_OF), "unseen_name")
-    names = with_serial_ids(all_names, ["name_en"], "idx")
-    numbered = windowed.join(names, "name_en").select(AS_OF, "idx")
-    seen = numbered.select(AS_OF, F.col("idx").alias("cand"))
-    after = numbered.select(AS_OF, (F.col("idx") + 1).alias("cand"))
-    gaps = after.unionByName(base.dates().select(AS_OF, F.lit(0).cast("bigint").alias("cand"))) \
-        .join(seen, [AS_OF, "cand"], "left_anti")
-    return gaps.groupBy(AS_OF).agg(F.min("cand").alias("idx")) \
-        .join(names, "idx").select(AS_OF, F.col("name_en").alias("unseen_name"))
+    return top_k(per_name, [growth.desc_nulls_last(), F.col("name_en").asc()]) \
+        .select(AS_OF, "name_en", round_to(growth, 1).alias("growth_pct"))
 
 
 def biggest_drop_product(base: ReportBase, days: int = 7) -> DataFrame:
     """Name whose revenue fell most from previous(days) to current(days).
 
     Every name that ever sold competes; a name without lines in either
-    period has a drop of 0, so the smallest such name competes with a drop
-    of 0 against the names that did sell.
+    period has a drop of 0.
     """
-    drop = _name_revenue(base, days).withColumn("drop", F.col("prev") - F.col("cur"))
-    all_names = base.lines.where(joined()).select("name_en").distinct()
-    windowed = drop.select(AS_OF, "name_en", "drop")
-    unseen = _smallest_unseen(base, all_names, windowed)
-    zero_seen = windowed.where(F.col("drop") == 0).groupBy(AS_OF) \
-        .agg(F.min("name_en").alias("zero_name"))
-    best = top_k(windowed, [F.col("drop").desc(), F.col("name_en").asc()]) \
-        .select(AS_OF, F.col("name_en").alias("top_name"), F.col("drop").alias("top_drop"))
-    merged = base.dates().join(best, AS_OF, "left").join(unseen, AS_OF, "left") \
-        .join(zero_seen, AS_OF, "left")
-    zero_name = F.least(F.col("unseen_name"), F.col("zero_name"))
-    use_top = (F.col("top_drop") > 0) | zero_name.isNull()
-    return merged.select(
-        AS_OF,
-        F.when(use_top, F.col("top_name")).otherwise(zero_name).alias("name_en"),
-        F.when(use_top, round_to(F.col("top_drop"), 0))
-         .otherwise(F.lit(0).cast("decimal(38,0)")).alias("drop_amount"),
-    ).where(F.col("name_en").isNotNull())
+    drop = F.col("drop")
+    per_name = _name_revenue(base, days).withColumn("drop", F.col("prev") - F.col("cur"))
+    return top_k(per_name, [drop.desc(), F.col("name_en").asc()]) \
+        .select(AS_OF, "name_en", round_to(drop, 0).alias("drop_amount"))
 
 
 def milk_day_over_day(base: ReportBase) -> DataFrame:

@@ -50,18 +50,18 @@ def test_short_base_refuses_longer_periods(tables):
 
 def test_restock_ranks_run_over_several_tasks(spark):
     days = [REPORT_DATE - dt.timedelta(days=1), REPORT_DATE]
-    # Product i has a stock of i % 7 and sold 100 units, on both dates or on the later one only.
-    rows = [(True, True, day, day, i, f"p{i}", i % 7, 100, 1) for day in days for i in range(40) if i % 2 or day == days[1]]
-    lines = spark.createDataFrame(rows, "has_receipt boolean, known_product boolean, sale_date date, as_of date, "
+    # Product i has a stock of i % 7 and sold 100 units, odd ones on the first date and even ones on the second.
+    rows = [(True, True, days[1 - i % 2], i, f"p{i}", i % 7, 100, 1) for i in range(40)]
+    lines = spark.createDataFrame(rows, "has_receipt boolean, known_product boolean, sale_date date, "
                                   "product_id long, name_en string, current_stock int, units long, line_count long")
     ranked = stock.restock_list(ReportBase(*days, lines, lines))
     got = {(r.as_of, r.rank): r.product_id for r in ranked.collect()}
     want = {}
     for day in days:
-        ids = sorted((r[4] for r in rows if r[3] == day), key=lambda i: (i % 7, i))
+        ids = sorted((r[3] for r in rows if r[2] <= day), key=lambda i: (i % 7, i))
         want |= {(day, rank): i for rank, i in enumerate(ids, 1)}
     assert got == want
-    one_date = stock.restock_list(ReportBase(days[1], days[1], lines.where(lines.as_of == days[1]), lines))
+    one_date = stock.restock_list(ReportBase(days[1], days[1], lines, lines))
     assert one_date.select(F.spark_partition_id()).distinct().count() > 1
 
 

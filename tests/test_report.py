@@ -86,24 +86,23 @@ def test_failed_recompute_keeps_old_snapshot(spark, shop, tmp_path):
     assert len(kept) == 49
 
 
-def test_backfill_matches_daily_reports(spark, shop, tmp_path):
+def test_backfill_gives_the_report_of_each_evening(spark, shop, tmp_path):
+    """Each date's answers are those of a shop whose later receipts, and their lines, do not exist yet."""
     first, last = dt.date(2025, 11, 24), dt.date(2025, 11, 26)
     history = jobs.report_backfill(spark, shop, first, last, output=str(tmp_path / "h")).collect()
     assert len(history) == 3 * 49
-    for day in (first, last):
-        daily = jobs.build_daily_report(spark, shop, day, output=str(tmp_path / str(day))).collect()
-        expected = [(r.position, r.question_key, r.answer) for r in daily]
-        got = sorted((r.position, r.question_key, r.answer) for r in history if r.as_of == day)
-        assert got == expected
-
-
-def test_backfill_base_tags_each_date_once(spark):
+    alone = jobs.report_backfill(spark, shop, first, first, output=str(tmp_path / "one")).collect()
     tables = make_tables(spark)
-    base = ReportBase.from_tables(tables, dt.date(2025, 11, 1), dt.date(2025, 11, 30))
-    tagged = base.window_lines.groupBy("as_of").count().collect()
-    assert {r.as_of for r in tagged} <= {dt.date(2025, 11, 1) + dt.timedelta(days=i)
-                                         for i in range(30)}
-    assert base.dates().count() == 30
+    for day in (first, last):
+        later = F.coalesce(F.to_date("sale_time") > F.lit(day), F.lit(False))
+        known = type(tables)(tables.products, tables.receipts.where(~later), tables.sale_items.join(
+            tables.receipts.where(later).select("sale_id"), "sale_id", "left_anti").select(tables.sale_items.columns))
+        folder = write_tables(known, str(tmp_path / f"shop-{day}"))
+        evening = jobs.build_daily_report(spark, folder, day, output=str(tmp_path / str(day))).collect()
+        expected = [(r.position, r.question_key, r.answer) for r in evening]
+        assert sorted((r.position, r.question_key, r.answer) for r in history if r.as_of == day) == expected
+        if day == first:
+            assert sorted((r.position, r.question_key, r.answer) for r in alone) == expected
 
 
 def test_report_writes_partitioned_history(spark, shop, tmp_path):
