@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans import (
-    adhoc, audit, bookings, insights, maintenance, merging, months, orders, patterns, report, statements, stock,
-    summaries)
+    adhoc, audit, bookings, changes, insights, maintenance, matching, merging, months, orders,
+    patterns, report, statements, stock, summaries)
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
 from shopfloor.plans.custom import answer_custom_questions
 from shopfloor.session import scratch_location, separate_session, shared_dir
@@ -78,6 +78,17 @@ def monthly_sales_statement(spark: SparkSession, location: str) -> DataFrame:
     return statements.monthly_sales_statement(read_retail_tables(spark, location))
 
 
+def explain_revenue_change(spark: SparkSession, location: str,
+                           report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Each product's change in revenue over the last 30 days, split into volume and price."""
+    return changes.explain_revenue_change(read_retail_tables(spark, location), as_date(report_date))
+
+
+def flag_unusual_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Products and days whose sales were far from normal."""
+    return changes.flag_unusual_sales(read_retail_tables(spark, location))
+
+
 # Report ---------------------------------------------------------------------
 
 def build_daily_report(spark: SparkSession, location: str,
@@ -281,6 +292,11 @@ def purchase_list(spark: SparkSession, location: str) -> DataFrame:
     return orders.purchase_list(orders.stamp_orders(_requests(spark, location)), read_table(spark, location, "products"))
 
 
+def match_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """The catalog product that each requested item means."""
+    return matching.match_order_items(parse_order_items(spark, location), read_table(spark, location, "products"))
+
+
 def invoice_outbox(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """One unsent invoice message per order request, written as the outbox table."""
     messages = orders.invoice_outbox(orders.stamp_orders(_requests(spark, location)))
@@ -323,6 +339,11 @@ def audit_assistant_requests(spark: SparkSession, location: str) -> DataFrame:
     return audit.audit_requests(read_table(spark, location, "agent_traces"))
 
 
+def common_assistant_queries(spark: SparkSession, location: str) -> DataFrame:
+    """The assistant's query patterns with their runs, requests and failures."""
+    return audit.common_queries(read_table(spark, location, "agent_traces"))
+
+
 # Streaming ------------------------------------------------------------------
 
 def _feed(spark: SparkSession, location: str) -> DataFrame:
@@ -382,6 +403,3 @@ def demand_forecast(spark: SparkSession, location: str,
                     report_date: dt.date | str = DEFAULT_FORECAST_DATE) -> DataFrame:
     """Units forecast per product for the seven days after the report date."""
     return insights.demand_forecast(read_retail_tables(spark, location), as_date(report_date))
-
-
-
