@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans import (
-    adhoc, audit, bookings, changes, insights, maintenance, matching, merging, months, orders,
+    adhoc, audit, bookings, changes, closing, insights, maintenance, matching, merging, months, orders,
     patterns, report, statements, stock, summaries)
 from shopfloor.plans.base import DEFAULT_REPORT_DATE, ReportBase, as_date, product_only_base
 from shopfloor.plans.custom import answer_custom_questions
@@ -25,6 +25,7 @@ from shopfloor.sources.tables import (
     RetailTables, read_retail_tables, read_table, table_path, write_retail_tables,
     write_table)
 from shopfloor.streaming import pos_feed
+from shopfloor.streaming import stock as live_stock
 
 DEFAULT_CUTOFF = dt.datetime(2024, 10, 1)
 DEFAULT_BACKFILL = (dt.date(2025, 11, 1), dt.date(2025, 11, 30))
@@ -246,6 +247,18 @@ def append_pos_sales(spark: SparkSession, location: str, output: str | None = No
     return store.read("receipts")
 
 
+def close_shop_day(spark: SparkSession, location: str, report_date: dt.date | str = DEFAULT_REPORT_DATE,
+                   output: str | None = None) -> DataFrame:
+    """Book the day's POS orders, take them off the stock and store the report; returns its answers.
+
+    ``output`` is the store of the shop's tables that grows from day to day; a
+    new one starts with the existing products, receipts and lines.
+    """
+    store = BatchStore(spark, _out(spark, output, "closed-days"), closing.SHOP_SCHEMAS)
+    answers = closing.close_day(read_retail_tables(spark, location), read_table(spark, location, "pos_orders"), store, as_date(report_date))
+    return answers.select("as_of", "position", "question_key", "answer").orderBy("position")
+
+
 def store_lines_by_month(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Sale lines with their time of sale, stored by month."""
     tables, path = read_retail_tables(spark, location), os.path.join(_out(spark, output, "lines-by-month"), "lines")
@@ -382,6 +395,13 @@ def stream_product_units_daily(spark: SparkSession, location: str,
     return _live_rollup(spark, location, target, pos_feed.product_units_daily, ["sale_date", "product_id"])
 
 
+def keep_stock_current(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Take the POS feed's sales off the stock; returns every product's stock and when it ran out."""
+    target, opening = _out(spark, output, "live-stock"), read_table(spark, location, "products")
+    live_stock.keep_stock(_feed(spark, location), opening, target, os.path.join(target, "_checkpoint")).awaitTermination()
+    return live_stock.stock_levels(spark, target, opening)
+
+
 # Insights -------------------------------------------------------------------
 
 def approx_daily_distinct_products(spark: SparkSession, location: str) -> DataFrame:

@@ -56,8 +56,8 @@ def checked_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     return checked.withColumn("reject_reason", reason).drop("known")
 
 
-def book_orders(orders: DataFrame, store: BatchStore, products: DataFrame) -> int:
-    """Add the paid orders that are not booked yet to the store; returns their number.
+def new_sales(orders: DataFrame, store: BatchStore, products: DataFrame) -> dict[str, DataFrame]:
+    """The rows that the store's tables gain from the paid orders that are not booked yet; nothing is added here.
 
     Orders become receipts in the order of their ids, numbered on from the
     highest sale_id that any stored receipt or line has, so that no old line
@@ -88,7 +88,13 @@ def book_orders(orders: DataFrame, store: BatchStore, products: DataFrame) -> in
               ["order_id", "reject_reason"], "left_anti")
     quarantine = store_once(lines.where("reject_reason is not null").select(*SALES_SCHEMAS["quarantine"].names)
                             .unionByName(refused), "booking-quarantine")
-    count = numbered.count()
-    if count or not quarantine.isEmpty():
-        store.add({"receipts": new_receipts, "sale_items": new_items, "order_keys": numbered, "quarantine": quarantine})
+    return {"receipts": new_receipts, "sale_items": new_items, "order_keys": numbered.select("order_id", "sale_id"), "quarantine": quarantine}
+
+
+def book_orders(orders: DataFrame, store: BatchStore, products: DataFrame) -> int:
+    """Add the paid orders that are not booked yet to the store (see ``new_sales``); returns their number."""
+    rows = new_sales(orders, store, products)
+    count = rows["order_keys"].count()
+    if count or not rows["quarantine"].isEmpty():
+        store.add(rows)
     return count

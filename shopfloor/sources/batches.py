@@ -46,6 +46,11 @@ class BatchStore:
             return self.spark.createDataFrame([], self.schemas[table])
         return self.spark.read.schema(self.schemas[table]).parquet(*paths)
 
+    def latest(self, table: str) -> DataFrame | None:
+        """The rows of the last batch that holds ``table``, for tables of which each batch has a whole version."""
+        batches = [batch for _, batch, tables in self.commits() if table in tables]
+        return self.spark.read.schema(self.schemas[table]).parquet(self._path(batches[-1], table)) if batches else None
+
     def add(self, rows: dict[str, DataFrame]) -> None:
         """Write the rows of one batch, then commit them all at once."""
         batch, turn = uuid.uuid4().hex, len(self.commits()) + 1

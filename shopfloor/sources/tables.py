@@ -93,6 +93,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Products whose stock is kept by taking sales off it: units sold since the last delivery can outgrow an int.
+STOCKED_PRODUCTS = T.StructType([
+    T.StructField(f.name, T.LongType()) if f.name == "current_stock" else f for f in SCHEMAS["products"].fields])
+
 
 # Column defaults applied when a column is omitted from incoming rows: stock
 # starts at 0, a receipt total at 0.00 and a sale time at the load time.
