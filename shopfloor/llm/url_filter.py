@@ -3,7 +3,10 @@
 The filter is a set of gradient-boosted trees on what a URL looks like:
 lengths, depth, digits, hyphens, entropy, parameters, and how often URLs under
 the same host suffix were blocked. It learns from labelled URLs; here those
-that the rules decide.
+that the rules decide. URLs that no rule covers are taken for good examples: most
+are, and so the filter blocks only what looks like blocked URLs and unlike the
+rest. A rule for a path says nothing about the rest of its host, so only labels
+that hold for whole hosts count in the suffix statistics.
 """
 
 from __future__ import annotations
@@ -41,12 +44,12 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     A rule is a host and the beginning of a path. It fits URLs on that host
     and all of its subdomains whose path begins so.
     """
-    found = F.lit(None).cast("string")
+    fitting = [F.lit(None).cast("string")]
     for rule in sorted(rules, key=lambda r: (len(r), r.index("/"))):
         of_host, slash, of_path = rule.partition("/")
         fits = ((host == of_host) | host.endswith(f".{of_host}")) & path.startswith(slash + of_path)
-        found = F.when(fits, F.lit(rule)).otherwise(found)
-    return found
+        fitting.append(F.when(fits, F.lit(rule)))
+    return F.coalesce(*reversed(fitting))
 
 
 def _entropy(text: Column) -> Column:
@@ -83,12 +86,13 @@ def score_urls(urls: DataFrame, labelled: DataFrame, max_rows: int = TRAINING_RO
     """Add ``score``, the filter's chance that a URL is to be blocked.
 
     Both tables have url, host and path; ``labelled`` also has ``blocked`` (0
-    or 1). Suffix statistics cover all labelled rows; the trees are trained on
+    or 1) and ``whole_host``, whether the label holds for all URLs of the host.
+    Suffix statistics cover all labels of whole hosts; the trees are trained on
     about ``max_rows`` of them, chosen by a hash of the URL. Without examples
     of both kinds, the score is the share of blocked ones (0 if there are none).
     """
     labelled = labelled.withColumn("suffix", F.substring_index("host", ".", -2))
-    suffixes = labelled.groupBy("suffix").agg(
+    suffixes = labelled.where("whole_host").groupBy("suffix").agg(
         ((F.sum("blocked") + PRIOR / 2) / (F.count(F.lit(1)) + PRIOR)).alias("blocked_share"),
         F.count(F.lit(1)).alias("labelled_urls"))
     n, blocked = labelled.agg(F.count(F.lit(1)), F.sum("blocked")).first()
@@ -96,7 +100,8 @@ def score_urls(urls: DataFrame, labelled: DataFrame, max_rows: int = TRAINING_RO
         return urls.withColumn("score", F.lit(float(bool(blocked))))
     drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / n))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rows = with_features(labelled.where(drawn).drop("suffix"), suffixes)
+    # Half of the suffixes are trained on as if nothing were known of them, so that unknown hosts are judged by their looks.
+    rows = with_features(labelled.where(drawn).drop("suffix"), suffixes.where(F.pmod(F.xxhash64("suffix"), F.lit(2)) == 0))
     training = stage(rows.select(*FEATURES, F.col("blocked").cast("double")), "url-training")
     trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(assembler.transform(training))
     scored = trees.transform(assembler.transform(with_features(urls, suffixes)))
@@ -116,10 +121,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, max_rows:
     urls = pages.select("page_id", F.col("url").cast("string").alias("url")) \
         .select("page_id", "url", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
-    of_rule = F.lit(None).cast("string")
-    for rule, verdict in rules.items():
-        of_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(of_rule)
-    labelled = urls.where("rule is not null").select("url", "host", "path", (of_rule == "block").cast("int").alias("blocked"))
+    verdicts = F.create_map(*[F.lit(x) for item in rules.items() for x in item]).cast("map<string,string>")
+    of_rule, whole = F.try_element_at(verdicts, F.col("rule")), F.col("rule").isin([r for r in rules if r.index("/") == len(r) - 1])
+    labelled = urls.select("url", "host", "path", F.coalesce(of_rule == "block", F.lit(False)).cast("int").alias("blocked"),
+                           F.coalesce(whole, F.lit(False)).alias("whole_host"))
     by_score = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return score_urls(urls, labelled, max_rows).withColumn("verdict", F.coalesce(of_rule, by_score))
 

@@ -61,6 +61,20 @@ def test_url_rules_and_filter(spark):
     assert {r.verdict for r in got} <= {"allow", "block"}
 
 
+def test_url_filter_judges_hosts_without_rules_by_their_looks(spark):
+    # Made-up hosts: bad ones have long URLs full of digits and parameters. No rule covers hosts 8 and 9 of either kind.
+    good = [f"https://shop{h}.example/article/page{i}" for h in range(10) for i in range(30)]
+    bad = [f"http://win-{h}.invalid{h}/x/{i * 7919}{h}/83920{i}?a={i}&b=77{i}&c=1&d={i * 31}" for h in range(10) for i in range(30)]
+    rules = {f"shop{h}.example/": "allow" for h in range(8)} | {f"invalid{h}/": "block" for h in range(8)}
+    rules["half.example/de/"] = "block"
+    half = [f"https://half.example/{lang}/page{i}" for lang, step in (("de", 4), ("en", 1)) for i in range(0, 40, step)]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(good + bad + half)], PAGES)
+    open_ = url_filter.judge_urls(pages, rules).where("rule is null").collect()
+    assert len(open_) == 4 * 30 + 40
+    right = sum(r.verdict == ("block" if r.host.startswith("win-") else "allow") for r in open_)
+    assert right >= 0.95 * len(open_)
+
+
 def embeddings(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((60, 16))
