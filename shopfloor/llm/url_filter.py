@@ -92,9 +92,10 @@ def score_urls(urls: DataFrame, labelled: DataFrame, max_rows: int = TRAINING_RO
     of both kinds, the score is the share of blocked ones (0 if there are none).
     """
     labelled = labelled.withColumn("suffix", F.substring_index("host", ".", -2))
-    suffixes = labelled.where("whole_host").groupBy("suffix").agg(
+    # Stored first: Spark splits a join on a common suffix only if neither side is still to be grouped by it.
+    suffixes = stage(labelled.where("whole_host").groupBy("suffix").agg(
         ((F.sum("blocked") + PRIOR / 2) / (F.count(F.lit(1)) + PRIOR)).alias("blocked_share"),
-        F.count(F.lit(1)).alias("labelled_urls"))
+        F.count(F.lit(1)).alias("labelled_urls")), "url-suffixes")
     n, blocked = labelled.agg(F.count(F.lit(1)), F.sum("blocked")).first()
     if not n or blocked in (0, n):
         return urls.withColumn("score", F.lit(float(bool(blocked))))
