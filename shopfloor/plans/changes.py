@@ -56,6 +56,11 @@ def _median(values: Column) -> Column:
     return (F.get(ordered, low) + F.get(ordered, high)) / 2
 
 
+def _root(units: Column) -> Column:
+    """Square root of a count; returns can make it negative, which counts as 0."""
+    return F.sqrt(F.greatest(units.cast("double"), F.lit(0.0)))
+
+
 def flag_unusual_sales(tables: RetailTables, weeks: int = SEASON_WEEKS, min_score: float = MIN_SCORE) -> DataFrame:
     """Products and days whose units were far from normal for the product, weekday and season.
 
@@ -63,8 +68,8 @@ def flag_unusual_sales(tables: RetailTables, weeks: int = SEASON_WEEKS, min_scor
     ``weeks`` weeks before, scaled by how busy the whole shop was compared with
     those days; so a festival makes no product unusual by itself. A day without
     a sale counts as 0 units, from a product's first sale to the shop's last.
-    ``score`` is the distance from normal in standard deviations, taken from the
-    spread of the earlier days but never less than chance alone gives. Days
+    ``score`` is the distance from normal in standard deviations of the counts'
+    square roots, taken from the earlier days but never less than chance gives. Days
     with fewer than four earlier weeks are not judged.
     """
     heads = tables.receipts.where("sale_time is not null").select("sale_id", F.to_date("sale_time").alias("sale_date"))
@@ -84,10 +89,10 @@ def flag_unusual_sales(tables: RetailTables, weeks: int = SEASON_WEEKS, min_scor
         .withColumn("shop_past", F.collect_list("shop_units").over(before)).where(F.size("past") >= MIN_WEEKS)
     busy = F.coalesce(F.try_divide(F.col("shop_units"), _median(F.col("shop_past"))), F.lit(1.0))
     usual = known.withColumn("median", _median(F.col("past"))).withColumn("busy", busy)
-    spread = MAD_TO_DEVIATION * _median(F.transform("past", lambda x: F.abs(x - F.col("median"))))
+    # Square roots of counts vary about equally, 0.5 by chance alone, however large the counts are.
+    spread = MAD_TO_DEVIATION * _median(F.transform("past", lambda x: F.abs(_root(x) - _root(F.col("median")))))
     scored = usual.withColumn("expected", F.col("median") * F.col("busy")).withColumn(
-        "score", (F.col("units") - F.col("expected")) / F.greatest(
-            spread * F.col("busy"), F.sqrt(F.greatest("expected", F.lit(0.0))), F.lit(1.0)))
+        "score", (_root(F.col("units")) - _root(F.col("expected"))) / F.greatest(spread, F.lit(0.5)))
     return scored.where(F.abs("score") >= min_score).join(tables.products.select("product_id", "name_en"), "product_id") \
         .select("product_id", "name_en", "sale_date", "units", F.round("expected", 2).alias("expected_units"),
                 F.round("score", 2).alias("score"))

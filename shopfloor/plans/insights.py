@@ -65,8 +65,8 @@ def demand_forecast(tables: RetailTables, report_date: dt.date) -> DataFrame:
     since = report_date - dt.timedelta(days=FORECAST_HISTORY_DAYS - 1)
     heads = receipts_between(tables.receipts, since, report_date) \
         .select("sale_id", F.to_date("sale_time").alias("sale_date"))
-    known = tables.products.select("product_id")
-    daily = tables.sale_items.select("sale_id", "product_id", "quantity") \
-        .join(heads, "sale_id").join(known, "product_id") \
-        .groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units"))
+    # Lines are summed before products are looked up, so a product on every tenth line meets that join as one row a day.
+    daily = tables.sale_items.where("product_id is not null").select("sale_id", "product_id", "quantity").join(heads, "sale_id") \
+        .groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units")) \
+        .join(tables.products.select("product_id"), "product_id", "left_semi")
     return weekly_median_forecast(daily, report_date)
