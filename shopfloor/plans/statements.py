@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.sources.tables import RetailTables
 
-LEVELS = {0: "month_category", 1: "month", 2: "category", 3: "total"}
+# In the order of their grouping ids.
+LEVELS = ["month_category", "month", "category", "total"]
 
 
 def monthly_sales_statement(tables: RetailTables) -> DataFrame:
@@ -16,22 +17,35 @@ def monthly_sales_statement(tables: RetailTables) -> DataFrame:
     ``level`` tells the rows apart, as a NULL category is one of its own and no
     subtotal. Only lines with a timed receipt and a known product count.
     Receipts are counted once on each level, though they may hold several
-    categories. For that, lines are first summed by receipt and category, and
-    one of each receipt's sums is marked; each level then adds up sums or
-    marks, and nothing needs to be counted as distinct after the expansion.
+    categories. For that, one line of each receipt and one of each of its
+    categories are marked before lines meet receipts. Marking needs lines
+    sorted by receipt, and so does the join: a task sorts its lines once and
+    holds no table of receipts. The levels are made from the few sums by month
+    and category.
     """
     timed = tables.receipts.where("sale_time is not null").select(
         "sale_id", F.trunc("sale_time", "month").alias("month"))
     lines = tables.sale_items.where("sale_id is not null and product_id is not null")
-    sold = lines.join(timed, "sale_id").join(tables.products.select("product_id", "category"), "product_id")
-    sums = sold.groupBy("sale_id", "month", "category").agg(
-        F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("sold_price")).alias("revenue"))
-    turn = F.row_number().over(Window.partitionBy("sale_id").orderBy("category"))
+    sold = lines.join(tables.products.select("product_id", "category"), "product_id").select(
+        "sale_id", "category", "quantity", "sold_price")
+    marked = _mark_firsts(sold, "category", "first_line").join(_mark_firsts(timed, "month", "first_header"), "sale_id")
+    # Which rows to count for the receipts of each level.
+    once = {"month_category": "first_of_category and first_of_month", "month": "first_line and first_of_month",
+            "category": "first_of_category and first_header", "total": "first_line and first_header"}
+    counts = [f"{level}_receipts" for level in LEVELS]
+    sums = marked.groupBy("month", "category").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("sold_price")).alias("revenue"),
+        *[F.count_if(F.expr(once[level])).alias(name) for level, name in zip(LEVELS, counts, strict=True)])
     month, category = F.col("month"), F.col("category")
-    statement = sums.withColumn("first", turn == 1).groupingSets([[month, category], [month], [category], []], month, category).agg(
-        F.grouping_id().alias("grouped"), F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("sums"), F.count_if("first").alias("firsts"))
-    names = F.element_at(F.create_map(*[F.lit(x) for item in LEVELS.items() for x in item]), F.col("grouped").cast("int"))
-    by_category = F.col("grouped").bitwiseAND(1) == 0
-    return statement.select(names.alias("level"), "month", "category", "units", "revenue",
-                            F.when(by_category, F.col("sums")).otherwise(F.col("firsts")).alias("receipts"))
+    statement = sums.groupingSets([[month, category], [month], [category], []], month, category).agg(
+        (F.grouping_id() + 1).cast("int").alias("place"), F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), *[F.sum(name).alias(name) for name in counts])
+    return statement.select(F.element_at(F.array(*map(F.lit, LEVELS)), F.col("place")).alias("level"), "month", "category", "units",
+                            "revenue", F.element_at(F.array(*counts), F.col("place")).alias("receipts"))
+
+
+def _mark_firsts(rows: DataFrame, column: str, first: str) -> DataFrame:
+    """Mark one row of each sale_id as ``first``, and one of each of its values in ``column`` as first_of_``column``."""
+    by_value = Window.partitionBy("sale_id").orderBy(column)
+    turn = F.row_number().over(by_value)
+    return rows.withColumns({first: turn == 1, f"first_of_{column}": turn == F.rank().over(by_value)})

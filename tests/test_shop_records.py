@@ -34,6 +34,27 @@ def test_statement_without_lines_is_empty(spark):
     assert statements.monthly_sales_statement(make_tables(spark, lines=[])).collect() == []
 
 
+def test_statement_counts_a_receipt_with_two_headers_once_per_level(spark):
+    # Made up for the test: receipt 1 was stored again a month later, and once more without a change.
+    heads = [(1, dt.datetime(2025, 10, 5, 9), None), (1, dt.datetime(2025, 11, 5, 9), None), (1, dt.datetime(2025, 11, 5, 9), None)]
+    products = [(i, f"Product {i}", None, category, None, None, None) for i, category in ((1, "Dairy"), (2, "Dairy"), (3, None))]
+    lines = [(i, 1, i, 1, Decimal("2.00")) for i in (1, 2, 3)]
+    rows = {tuple(r) for r in statements.monthly_sales_statement(make_tables(spark, products, heads, lines)).collect()}
+    assert rows == {
+        ("month_category", OCTOBER, "Dairy", 2, Decimal("4.00"), 1), ("month_category", OCTOBER, None, 1, Decimal("2.00"), 1),
+        ("month_category", NOVEMBER, "Dairy", 4, Decimal("8.00"), 1), ("month_category", NOVEMBER, None, 2, Decimal("4.00"), 1),
+        ("month", OCTOBER, None, 3, Decimal("6.00"), 1), ("month", NOVEMBER, None, 6, Decimal("12.00"), 1),
+        ("category", None, "Dairy", 6, Decimal("12.00"), 1), ("category", None, None, 3, Decimal("6.00"), 1),
+        ("total", None, None, 9, Decimal("18.00"), 1)}
+
+
+def test_statement_sorts_lines_once_and_keeps_no_table_of_receipts(spark):
+    plan = statements.monthly_sales_statement(make_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate(keys=[sale_id" not in plan
+    # One sort of the lines and one of the receipts serve both the marks and the join.
+    assert plan.count("Sort [sale_id") == 2
+
+
 def test_merging_loses_nothing(spark):
     copies = [(10, " brown hen EGGS ", None, "Dairy", Decimal("1.00"), "tray", 6), (11, "Brown Hen Eggs", None, None, None, "box", 5),
               (12, "loose rice", None, None, None, "kg", None), (13, "Nameless", None, None, None, None, None),
