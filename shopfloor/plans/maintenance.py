load_sales_history: look up keys in one pass and drop copies by sorting

Symptom: load_sales_history spilled to disk while it removed repeated lines, and again while it joined lines with receipts.
Evidence: Each task kept a hash table of all its line ids, and the split into lines with and without a key made the plan read and shuffle the lines twice and remove their copies four times. With 25.5 million lines, 10.8 million receipts, 6 local cores and Spark's default task sizes, 1168 MB were spilled and a task held up to 1260 MB.
Fix: Copies are dropped by a row number, which sorts instead of hashing and already drops them before the shuffle. Lines without a key stay in the same join and are spread over its tasks by their item_id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1586 -> 1447 s, shuffle 7.27 -> 5.15 GB, spill 0.16 -> 0.00 GB, read 3.88 -> 3.25 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1780 -> 839 MB; at 6 GB of input CPU 7387 -> 5442 s, shuffle 44.50 -> 31.70 GB, spill 2.61 -> 0.00 GB, read 23.82 -> 20.01 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 1076 -> 738 MB; with hot keys, at 1 GB of input CPU 1917 -> 1159 s, shuffle 7.07 -> 5.00 GB, spill 0.38 -> 0.14 GB, read 3.80 -> 3.17 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 1411 -> 818 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.facts import line_facts
 from shopfloor.operators.keys import assign_serial_ids
+from shopfloor.operators.ranking import top_k
 from shopfloor.sources.tables import SCHEMAS, RetailTables, conform
 
 TOTAL = "decimal(18,2)"
@@ -30,6 +31,16 @@ def _null_safe_split(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
 
 
+def _look_up(lines: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """Every line, with the row of ``known`` that its ``key`` names or else NULLs.
+
+    A line with a NULL key names no row. It goes through the join by its item_id,
+    which spreads such lines over all tasks instead of gathering them in one.
+    """
+    spread = F.coalesce(F.col(key), F.col("item_id"))
+    return lines.join(known, (spread == F.col(known_key)) & F.col(key).isNotNull(), "left")
+
+
 def line_totals(sale_items: DataFrame) -> DataFrame:
     """Σ quantity × sold_price per non-NULL sale_id."""
     return sale_items.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(
@@ -64,15 +75,11 @@ def load_sales_history(receipts: DataFrame, sale_items: DataFrame, products: Dat
     written there once and read back, so storing all three results reads the
     raw lines a single time.
     """
-    items = sale_items.dropDuplicates(["item_id"])
+    # Rows of one item_id are copies, so any will do. Sorting them needs less memory than a hash table of all ids.
+    items = top_k(sale_items, [F.col("item_id")], by="item_id")
     sale_keys = receipts.select(F.col("sale_id").alias("_sale_key")).distinct()
     product_keys = products.select(F.col("product_id").alias("_product_key")).distinct()
-    keyed, unkeyed = _null_safe_split(items, "sale_id")
-    checked = keyed.join(sale_keys, F.col("sale_id") == F.col("_sale_key"), "left") \
-        .unionByName(unkeyed.withColumn("_sale_key", F.lit(None).cast("bigint")))
-    keyed, unkeyed = _null_safe_split(checked, "product_id")
-    checked = keyed.join(product_keys, F.col("product_id") == F.col("_product_key"), "left") \
-        .unionByName(unkeyed.withColumn("_product_key", F.lit(None).cast("bigint")))
+    checked = _look_up(_look_up(items, "sale_id", sale_keys, "_sale_key"), "product_id", product_keys, "_product_key")
     reason = F.when(F.col("sale_id").isNotNull() & F.col("_sale_key").isNull(), "sale_fk_missing") \
         .when(F.col("product_id").isNotNull() & F.col("_product_key").isNull(),
               "product_fk_missing")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from shopfloor.operators.keys import with_serial_ids
 from shopfloor.plans import maintenance
 from shopfloor.plans.base import ReportBase
 from shopfloor.plans.summaries import takings_growth_30d
-from shopfloor.sources.tables import SCHEMAS, RetailTables
+from shopfloor.sources.tables import SCHEMAS, RetailTables, read_retail_tables
 from tests.fixtures import make_tables, shop_rows, write_tables
 
 
@@ -44,6 +45,32 @@ def test_load_is_keyed_quarantined_and_idempotent(spark, tmp_path):
     assert first == second
 
 
+def test_load_reads_and_joins_the_lines_once(spark, workdir):
+    t = read_retail_tables(spark, write_tables(make_tables(spark), workdir))
+    _, items, _ = maintenance.load_sales_history(t.receipts, t.sale_items, t.products)
+    plan = items._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[item_id", plan)) == 1
+    # The ids are not gathered in hash tables, which would hold all lines of a task.
+    assert "WindowGroupLimit" in plan and "keys=[item_id" not in plan
+
+
+def test_load_takes_null_keys_for_no_key(spark):
+    # Line 2 and 3 lack a key, and their item_id is that of a receipt and of a product; line 1 comes three times.
+    lines = [(1, 1, 1, 2, Decimal("5.00"))] * 3 + [
+        (2, None, 1, 1, Decimal("5.00")), (3, 1, None, 1, Decimal("5.00")), (4, None, None, 1, Decimal("5.00")),
+        (5, None, 99, 1, Decimal("5.00")), (6, 77, None, 1, Decimal("5.00")), (7, 77, 99, 1, Decimal("5.00")),
+        (None, 1, 1, 1, Decimal("5.00")), (None, 1, 1, 1, Decimal("5.00"))]
+    t = make_tables(spark, lines=lines)
+    receipts, items, quarantine = maintenance.load_sales_history(
+        t.receipts.unionByName(t.receipts.where("sale_id = 2")), t.sale_items, t.products.unionByName(t.products))
+    assert sorted((tuple(r) for r in items.collect()), key=str) == sorted(
+        {x for x in lines if x[0] not in (5, 6, 7)}, key=str)
+    assert {r.item_id: r.reject_reason for r in quarantine.collect()} == {
+        5: "product_fk_missing", 6: "sale_fk_missing", 7: "sale_fk_missing"}
+    totals = sorted((r.sale_id, r.total_amount) for r in receipts.where("sale_id < 3").collect())
+    assert totals == [(1, Decimal("20.00")), (2, Decimal("0.00")), (2, Decimal("0.00"))]
+
+
 def test_rollup_counts_repeats_and_zero_for_empty(spark):
     p, h, l_ = shop_rows()
     h = h + [(50, dt.datetime(2025, 11, 1, 10, 0), Decimal("9.99"))]
