@@ -170,30 +170,32 @@ def assemble_pos_orders(receipts: DataFrame, sale_items: DataFrame) -> DataFrame
 
     Lines are ordered by line_id, then quantity, then price. Receipts without
     lines give no order.
+
+    Lines are shuffled as they are stored and nested only then: all of them are
+    kept, so nesting them first would only make the shuffle larger. The number
+    of partitions is given, because nesting takes much more memory than the size
+    of the shuffled lines suggests.
     """
     money = TOTAL
-    lines = sale_items.where(F.col("sale_id").isNotNull()).select(
-        "sale_id",
-        F.struct(
-            F.col("item_id").alias("line_id"), F.col("quantity").alias("qty"),
-            F.col("sold_price").cast(money).alias("price_unit"),
-            F.col("product_id"),
-            (F.col("sold_price") * F.col("quantity")).cast(money).alias("price_subtotal"),
-        ).alias("line"))
-    nested = lines.groupBy("sale_id").agg(
-        F.sort_array(F.collect_list("line")).alias("lines"),
-        F.sum(F.col("line.price_subtotal")).cast(money).alias("amount_total"))
-    ordered = F.transform("lines", lambda x: F.struct(
-        x["line_id"].alias("line_id"), x["product_id"].alias("product_id"),
-        x["qty"].alias("qty"), x["price_unit"].alias("price_unit"),
-        x["price_subtotal"].alias("price_subtotal"),
-        x["price_subtotal"].alias("price_subtotal_incl")))
+    partitions = int(sale_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    subtotal = (F.col("sold_price") * F.col("quantity")).cast(money)
+    nested = sale_items.where(F.col("sale_id").isNotNull()).repartition(partitions, "sale_id").groupBy("sale_id").agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "quantity", "sold_price", "product_id"))).alias("lines"),
+        F.sum(subtotal).cast(money).alias("amount_total"))
+
+    def pos_line(x: Column) -> Column:
+        subtotal = (x["sold_price"] * x["quantity"]).cast(money)
+        return F.struct(
+            x["item_id"].alias("line_id"), x["product_id"].alias("product_id"),
+            x["quantity"].alias("qty"), x["sold_price"].cast(money).alias("price_unit"),
+            subtotal.alias("price_subtotal"), subtotal.alias("price_subtotal_incl"))
+
     heads = receipts.select("sale_id", "sale_time")
     zero = F.lit(0).cast(money)
     return nested.join(heads, "sale_id", "inner").select(
         F.col("sale_id").alias("order_id"),
         F.date_format("sale_time", "yyyy-MM-dd HH:mm:ss").alias("date_order"),
-        ordered.alias("lines"),
+        F.transform("lines", pos_line).alias("lines"),
         "amount_total", zero.alias("amount_tax"),
         F.col("amount_total").alias("amount_paid"), zero.alias("amount_return"),
         F.lit("paid").alias("state"))

@@ -135,6 +135,29 @@ def test_pos_orders_nest_lines_in_order(spark):
     assert six.amount_tax == Decimal("0.00") and six.state == "paid"
 
 
+def test_pos_orders_shuffle_plain_lines(spark):
+    t = make_tables(spark)
+    plan = maintenance.assemble_pos_orders(t.receipts, t.sale_items)._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first: lines are collected after they are shuffled.
+    assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning(sale_id")
+    assert plan.count("Exchange") == 2
+
+
+def test_pos_orders_keep_copies_and_missing_values(spark):
+    price = Decimal("5.00")
+    lines = [(9, 1, 1, 2, price), (9, 1, 1, 2, price), (8, 1, None, None, price), (None, 1, 1, 1, price),
+             (7, 2, 1, None, price), (6, None, 1, 1, price), (5, 77, 1, 1, price)]
+    t = make_tables(spark, heads=[(1, None, None), (2, dt.datetime(2025, 11, 1), None), (2, None, None), (3, None, None)], lines=lines)
+    orders = maintenance.assemble_pos_orders(t.receipts, t.sale_items).collect()
+    assert sorted((r.order_id, r.date_order, r.amount_total) for r in orders if r.date_order) == [(2, "2025-11-01 00:00:00", None)]
+    assert sorted(r.order_id for r in orders) == [1, 2, 2]
+    one = next(r for r in orders if r.order_id == 1)
+    ten = Decimal("10.00")
+    assert one.amount_total == Decimal("25.00")
+    assert [tuple(line) for line in one.lines] == [
+        (None, 1, 1, price, price, price), (8, None, None, price, None, None), (9, 1, 2, price, ten, ten), (9, 1, 2, price, ten, ten)]
+
+
 def test_catalog_sync_creates_missing_only_once(spark):
     cats = spark.createDataFrame([(1, "Dairy"), (2, "Bakery"), (5, "Dairy")],
                                  SCHEMAS["pos_categories"])
