@@ -3,7 +3,8 @@
 A question is answered for each report date in ``[first, last]`` at once, by
 sums over its periods (``operators.running``). Windowed questions read
 ``window_lines`` / ``window_takings``, which hold the dates within reach of the
-report dates; all-history questions read ``lines`` / ``takings``.
+report dates; all-history questions read ``lines`` / ``takings``, or
+``undated_lines`` if they ask for no date.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ class ReportBase:
     history_lines: DataFrame | None = None
     history_takings: DataFrame | None = None
     lookback: int = LOOKBACK_DAYS
+    # All-history lines summed over their dates. Only a base for one report date can have them.
+    summed_lines: DataFrame | None = None
     _dates: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
@@ -57,6 +60,11 @@ class ReportBase:
             raise ValueError("this report base was built without all-history rollups")
         return self.history_lines
 
+    @property
+    def undated_lines(self) -> DataFrame:
+        """Lines for questions that count all history and do not look at the date of sale."""
+        return self.lines if self.summed_lines is None else self.summed_lines
+
     @property
     def takings(self) -> DataFrame:
         if self.history_takings is None:
@@ -85,11 +93,13 @@ class ReportBase:
     @classmethod
     def from_rollups(cls, lines: DataFrame, takings: DataFrame, first: dt.date,
                      last: dt.date | None = None, lookback: int = LOOKBACK_DAYS,
-                     window_lines: DataFrame | None = None) -> "ReportBase":
+                     window_lines: DataFrame | None = None,
+                     summed_lines: DataFrame | None = None) -> "ReportBase":
         """Build from all-history rollups (lines already carry product attributes).
 
         ``window_lines`` may supply the windowed lines precomputed
         (see ``windowed_lines``); otherwise they are derived from ``lines``.
+        ``summed_lines`` may supply the lines summed over their dates.
         """
         first = as_date(first)
         last = as_date(last) if last is not None else first
@@ -97,7 +107,7 @@ class ReportBase:
             window_lines = in_reach(lines, first, last, lookback)
         return cls(first=first, last=last, window_lines=window_lines,
                    window_takings=in_reach(takings, first, last, lookback),
-                   history_lines=lines, history_takings=takings, lookback=lookback)
+                   history_lines=lines, history_takings=takings, lookback=lookback, summed_lines=summed_lines)
 
     @classmethod
     def from_tables(cls, tables: RetailTables, first: dt.date | str,
@@ -143,9 +153,18 @@ def windowed_lines(lines: DataFrame, first: dt.date, last: dt.date,
     Windowed questions never look at the hour, so this is the smallest input
     that answers all of them.
     """
-    keys = ["has_receipt", "known_product", "sale_date", "product_id",
+    return _summed_by(in_reach(lines, first, last, lookback), "sale_date")
+
+
+def lines_without_dates(lines: DataFrame) -> DataFrame:
+    """Lines summed over the date of sale: a row per product and hour, however long the history is."""
+    return _summed_by(lines, "sale_hour")
+
+
+def _summed_by(lines: DataFrame, time: str) -> DataFrame:
+    keys = ["has_receipt", "known_product", time, "product_id",
             "name_en", "category", "unit", "current_stock"]
-    return in_reach(lines, first, last, lookback).groupBy(*keys).agg(
+    return lines.groupBy(*keys).agg(
         F.sum("units").alias("units"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("line_count").alias("line_count"))

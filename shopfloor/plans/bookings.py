@@ -70,14 +70,15 @@ def new_sales(orders: DataFrame, store: BatchStore, products: DataFrame) -> dict
     fresh = judged.where("reject_reason is null").select("order_id", "sale_time", "lines").dropDuplicates(["order_id"]) \
         .join(booked, "order_id", "left_anti")
     receipts, items = store.read("receipts"), store.read("sale_items")
-    top = receipts.agg(F.max("sale_id")).union(items.agg(F.max("sale_id"))).agg(F.max("max(sale_id)")).first()[0] or 0
+    last_line_sale, last_item = items.agg(F.max("sale_id"), F.max("item_id")).first()
+    last_receipt = receipts.agg(F.max("sale_id")).first()[0]
+    top = max((key for key in (last_receipt, last_line_sale) if key is not None), default=0)
     numbered = store_once(with_serial_ids(fresh, ["order_id"], "sale_id", start=top + 1), "booked-orders")
     lines = store_once(checked_lines(numbered, products), "booked-lines")
-    last_item = items.agg(F.max("item_id")).first()[0] or 0
     new_items = store_once(with_serial_ids(
         lines.where("reject_reason is null").select(
             "sale_id", "line_number", "product_id", F.col("qty").alias("quantity"), F.col("price_unit").alias("sold_price")),
-        ["sale_id", "line_number"], "item_id", start=last_item + 1), "booked-items")
+        ["sale_id", "line_number"], "item_id", start=(last_item or 0) + 1), "booked-items")
 
     heads = with_defaults(numbered.select("sale_id", "sale_time"), "receipts")
     new_receipts = heads.join(line_totals(new_items), "sale_id", "left").select(

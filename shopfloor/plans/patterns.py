@@ -69,7 +69,7 @@ def bread_midweek_dip(base: ReportBase) -> DataFrame:
 
 def peak_hour_units(base: ReportBase, selector: Column | None) -> DataFrame:
     """Hour of day with the most units of matching lines over all history."""
-    rows = base.lines.where(joined() & matches(selector) & F.col("sale_hour").isNotNull())
+    rows = base.undated_lines.where(joined() & matches(selector) & F.col("sale_hour").isNotNull())
     per_hour = period_sums(base, rows, {"units": (ever(), F.col("units"))}, ["sale_hour"])
     best = top_k(per_hour, [F.col("units").desc(), F.col("sale_hour").asc()])
     return best.select(AS_OF, F.col("sale_hour").cast("int").alias("peak_hour"),

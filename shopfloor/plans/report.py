@@ -24,7 +24,7 @@ from shopfloor.functions.numbers import money_text
 from shopfloor.functions.periods import AS_OF
 from shopfloor.operators.ranking import top_k
 from shopfloor.operators.facts import line_facts, takings_facts, with_products
-from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date, windowed_lines
+from shopfloor.plans.base import LOOKBACK_DAYS, ReportBase, as_date, lines_without_dates, windowed_lines
 from shopfloor.plans.catalog import QUESTIONS, Question
 from shopfloor.session import path_exists, remove_own_folder
 from shopfloor.sources.tables import RetailTables
@@ -160,7 +160,8 @@ def persist_base(tables: RetailTables, work: str, first: dt.date, last: dt.date
 
     Three small tables are written: all-history lines by (date, hour,
     product), takings by (date, hour), and the windowed lines of the report
-    dates without the hour. Reading them back cuts the lineage, so a lost
+    dates without the hour. For a single report date a fourth one holds the
+    all-history lines without their dates. Reading them back cuts the lineage, so a lost
     executor costs a re-read, not a rescan of the facts. Without
     ``later_sales``, receipts after ``last`` and their lines are left out.
     """
@@ -173,9 +174,13 @@ def persist_base(tables: RetailTables, work: str, first: dt.date, last: dt.date
     stored = spark.read.parquet(os.path.join(work, "lines"))
     windowed_lines(stored, first, last, lookback).write.mode("overwrite") \
         .parquet(os.path.join(work, "windowed"))
+    summed = None
+    if first == last:
+        lines_without_dates(stored).write.mode("overwrite").parquet(os.path.join(work, "undated"))
+        summed = spark.read.parquet(os.path.join(work, "undated"))
     return ReportBase.from_rollups(
         stored, spark.read.parquet(os.path.join(work, "takings")), first, last, lookback,
-        window_lines=spark.read.parquet(os.path.join(work, "windowed")))
+        window_lines=spark.read.parquet(os.path.join(work, "windowed")), summed_lines=summed)
 
 
 def _commits_path(location: str) -> str:

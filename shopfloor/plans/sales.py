@@ -43,7 +43,7 @@ def rank_products(base: ReportBase, *, days_before: int | None = None,
         where = where & (F.col("sale_hour") >= hours[0]) & (F.col("sale_hour") < hours[1])
     units = F.col("units")
     order = [units.asc() if ascending else units.desc(), F.col("name_en").asc()]
-    rows, period = (base.lines, ever()) if days_before is None else (base.window_lines, on_day(days_before))
+    rows, period = (base.undated_lines, ever()) if days_before is None else (base.window_lines, on_day(days_before))
     per_name = period_sums(base, rows.where(where), {"units": (period, units)}, ["name_en"])
     return top_k(per_name, order, k, rank_col)
 

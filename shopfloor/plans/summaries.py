@@ -45,7 +45,7 @@ def worst_day_this_month(base: ReportBase) -> DataFrame:
 
 def revenue_share(base: ReportBase, selector: Column) -> DataFrame:
     """Percent of all-history revenue from matching lines (no receipt join)."""
-    totals = period_sums(base, base.lines.where(with_product()), {
+    totals = period_sums(base, base.undated_lines.where(with_product()), {
         "part": (ever(), F.when(matches(selector), F.col("revenue")).otherwise(0)),
         "whole": (ever(), F.col("revenue"))})
     share = percent_of(F.col("part"), F.col("whole"), 1)
@@ -89,7 +89,7 @@ def dairy_revenue_split(base: ReportBase, category: str = "Dairy") -> DataFrame:
     """
     inside = matches(category_is(category))
     outside = F.col("category").isNotNull() & ~inside
-    totals = period_sums(base, base.lines.where(with_product()), {
+    totals = period_sums(base, base.undated_lines.where(with_product()), {
         "inside": (ever(), F.when(inside, F.col("revenue")).otherwise(0)),
         "outside": (ever(), F.when(outside, F.col("revenue")).otherwise(0)),
         "whole": (ever(), F.col("revenue"))})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from shopfloor import jobs
 from shopfloor.plans import report
 from shopfloor.plans.base import ReportBase
-from shopfloor.plans.catalog import QUESTIONS
-from tests.fixtures import REPORT_DATE, make_tables, write_tables
+from shopfloor.plans.catalog import BY_KEY, QUESTIONS
+from tests.fixtures import REPORT_DATE, make_tables, shop_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +146,17 @@ def test_report_on_a_shop_without_sales(spark, tmp_path):
     assert rows["best_seller_yesterday"] == "None"
     assert rows["today_summary"] == "No sales today"
     assert rows["average_daily_takings"] == "None"
+
+
+def test_undated_questions_read_lines_summed_over_dates(spark, workdir):
+    # Beside the shop's own lines: one without a receipt, one of a missing receipt, one without a product, copies, no price.
+    p, h, lines = shop_rows()
+    lines += [lines[0], (90, None, 1, 3, Decimal("70.00")), (91, 77, 2, 1, Decimal("35.00")),
+              (92, 1, None, 9, Decimal("1.00")), (93, 2, 3, 1, None), (94, 8, 1, 1, Decimal("70.00"))]
+    tables = make_tables(spark, p, [*h, (8, None, None)], lines)
+    stored, plain = report.persist_base(tables, workdir, REPORT_DATE), ReportBase.from_tables(tables, REPORT_DATE)
+    for key in ("top_sellers", "morning_best_seller", "evening_best_seller", "slowest_seller", "eggs_peak_hour",
+                "milk_revenue_share", "eggs_revenue_share", "dairy_revenue_split"):
+        found = BY_KEY[key].compute(stored)
+        assert all("/undated/" in file for file in found.inputFiles()), key
+        assert sorted(found.collect()) == sorted(BY_KEY[key].compute(plain).collect()), key
